@@ -25,3 +25,15 @@ SLICE_MONTH = 1
 
 # Rows shown by a timeline preview.
 PREVIEW_ROWS = 20
+
+# Products listed per category by the best-seller ranking.
+TOP_K = 10
+
+# Years of the category growth series.
+GROWTH_YEARS = tuple(range(2010, 2023))
+
+# Idle time that ends a shopping session, in minutes.
+SESSION_GAP_MINUTES = 30
+
+# Customers two products must share to be reported as a co-purchase pair.
+MIN_PAIR_CUSTOMERS = 3
