@@ -36,7 +36,7 @@ def iso_timestamp(ts: str | Column) -> Column:
     seconds = F.date_part(F.lit("SECOND"), c)
     whole = F.floor(seconds).cast("int")
     millis = F.floor((seconds - whole) * 1000).cast("int")
-    return F.format_string(
+    text = F.format_string(
         "%04d-%02d-%02dT%02d:%02d:%02d.%03dZ",
         F.year(c),
         F.month(c),
@@ -46,6 +46,7 @@ def iso_timestamp(ts: str | Column) -> Column:
         whole,
         millis,
     )
+    return F.when(c.isNotNull(), text)
 
 
 def name_spine(spark: SparkSession, names: Iterable[str], column: str = "product_name") -> DataFrame:
