@@ -37,3 +37,11 @@ SESSION_GAP_MINUTES = 30
 
 # Customers two products must share to be reported as a co-purchase pair.
 MIN_PAIR_CUSTOMERS = 3
+
+# Synthetic order generation: orders per directory customer, seed, error
+# rate and the time range of order times.
+GENERATED_ORDERS_PER_CUSTOMER = 100
+GENERATION_SEED = 42
+ERROR_RATE = 0.15
+GENERATION_START = "2010-01-01 00:00:00.001"
+GENERATION_END = "2023-01-01 00:00:00"
