@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from orderscope.session import ship_by_value
+
+ship_by_value(__name__)
+
 # Java regex class for the Unicode White_Space property.
 WHITE_SPACE = r"\p{IsWhite_Space}"
 

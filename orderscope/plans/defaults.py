@@ -45,3 +45,13 @@ GENERATION_SEED = 42
 ERROR_RATE = 0.15
 GENERATION_START = "2010-01-01 00:00:00.001"
 GENERATION_END = "2023-01-01 00:00:00"
+
+# Heavy-hitter support (share of all units).
+HEAVY_HITTER_SUPPORT = 0.02
+
+# Bernoulli sample of the sampled category report: fraction and seed.
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 42
+
+# PageRank damping of the co-purchase graph.
+RANK_DAMPING = 0.85

@@ -39,3 +39,13 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 def scratch_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the shared folder, unique to this call."""
     return "/".join([shared_dir(spark), "orderscope", "scratch", *parts, uuid.uuid4().hex])
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions by value when Spark sends them to Python
+    workers, so executors need not have this package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
