@@ -49,6 +49,13 @@ def iso_timestamp(ts: str | Column) -> Column:
     return F.when(c.isNotNull(), text)
 
 
+def hour_start(ts: str | Column) -> Column:
+    """The wall-clock timestamp truncated to its hour, as TIMESTAMP_NTZ
+    (``date_trunc`` would go through the session time zone)."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def name_spine(spark: SparkSession, names: Iterable[str], column: str = "product_name") -> DataFrame:
     """A one-column table of the given names (an argument list, not data)."""
     return spark.createDataFrame([(n,) for n in names], f"{column} string")

@@ -55,3 +55,10 @@ SAMPLE_SEED = 42
 
 # PageRank damping of the co-purchase graph.
 RANK_DAMPING = 0.85
+
+# Lateness allowance of the streaming windows, in hours.
+LATENESS_HOURS = 24
+
+# Failure-spike alert: minimum attempts in a storefront-hour and failure rate.
+SPIKE_MIN_ATTEMPTS = 10
+SPIKE_THRESHOLD = 0.5

@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A Spark output folder whose job committed (it holds ``_SUCCESS``)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
