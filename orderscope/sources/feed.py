@@ -86,16 +86,18 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
         F.col("_s").rlike(WELL_FORMED).alias("_ok"),
         F.regexp_extract_all(F.concat(F.lit(","), F.col("_s")), F.lit(FIELD_AFTER_COMMA), 1).alias("_raw"),
     )
-    s = s.select(
-        "file_name",
-        "line_no",
-        "received_at",
-        "_s",
-        "_ok",
+    # Tokenise once per line.  The token arrays come out of a one-row
+    # generator, which predicates (such as a filter on the verdict) cannot be
+    # pushed through, so the regular expressions are not copied into every
+    # expression that reads a field.
+    tokens = F.struct(
+        F.col("_s").alias("_s"),
+        F.col("_ok").alias("_ok"),
         F.size("_raw").alias("_n"),
         F.transform("_raw", _unquote).alias("_f"),
         F.transform("_raw", lambda f: f == F.lit(NULL_TOKEN)).alias("_null"),
     )
+    s = s.select("file_name", "line_no", "received_at", F.inline(F.array(tokens)))
     typed = []
     checks = []
     for i, name in enumerate(ORDER_COLUMNS):
