@@ -47,6 +47,61 @@ def _count(df: DataFrame) -> int:
     return df.count()
 
 
+def draw_timestamp(seed: int, key: str, start: datetime, end: datetime):
+    """``start`` plus a uniform whole number of seconds in 1 .. span-1."""
+    span = int((end - start).total_seconds())
+    if span < 2:
+        raise ValueError("end must be at least two seconds after start")
+    return F.timestamp_add("SECOND", F.lit(1) + draw_index(seed, "datetime", key, span - 1), ntz_literal(start))
+
+
+def draw_customer(draws: DataFrame, customers: DataFrame, seed: int) -> DataFrame:
+    """Add a customer drawn uniformly from the directory, with its name,
+    city and country (looked up by dense member number)."""
+    cust = dense_index(customers.select("customer_id", "customer_name", "city", "country"), "customer_id", "_c")
+    n = _count(customers)
+    picked = draws.withColumn("_c", draw_index(seed, "customer", "order_id", n))
+    return join_dimension(picked, cust, "_c", how="inner").drop("_c")
+
+
+def draw_product(draws: DataFrame, catalog: DataFrame, seed: int) -> DataFrame:
+    """Add a product drawn in two stages: a category uniformly over the
+    catalog's categories, then a product uniformly within it."""
+    cats = dense_index(catalog.select("product_category").distinct(), "product_category", "_k")
+    n_cats = _count(cats)
+    within = Window.partitionBy("product_category").orderBy("slot", "product_id")
+    prods = catalog.withColumn("_p", (F.row_number().over(within) - 1).cast("bigint"))
+    sizes = prods.groupBy("product_category").agg(F.count("*").alias("_size"))
+    cats = cats.join(sizes, "product_category")
+    j = join_dimension(draws.withColumn("_k", draw_index(seed, "category", "order_id", n_cats)), cats, "_k", how="inner")
+    j = j.withColumn("_p", draw_index(seed, "product", "order_id", F.col("_size")))
+    j = join_dimension(
+        j,
+        prods.select("product_category", "_p", "product_id", "product_name", "product_price"),
+        ["product_category", "_p"],
+        how="inner",
+    )
+    return j.drop("_k", "_p", "_size")
+
+
+def draw_payment(draws: DataFrame, hosts: DataFrame, seed: int) -> DataFrame:
+    """Add payment fields: transaction id = order id, a payment type and a
+    storefront host drawn uniformly, outcome Y or N with probability 1/2,
+    and for N a failure reason drawn uniformly (else N/A)."""
+    sites = dense_index(hosts.select("site_id", "host"), "site_id", "_w")
+    n_sites = _count(hosts)
+    success = F.when(uniform01(seed, "txn_success", "order_id") < 0.5, F.lit("Y")).otherwise(F.lit("N"))
+    reason = draw_choice(seed, "failure_reason", "order_id", FAILURE_REASONS)
+    paid = draws.select(
+        "*",
+        draw_choice(seed, "payment_type", "order_id", PAYMENT_TYPES).alias("payment_type"),
+        draw_index(seed, "website", "order_id", n_sites).alias("_w"),
+        F.col("order_id").alias("txn_id"),
+        success.alias("txn_success"),
+    ).withColumn("failure_reason", F.when(F.col("txn_success") == "N", reason).otherwise(F.lit(SUCCESS_REASON)))
+    return join_dimension(paid, sites, "_w", how="inner").withColumnRenamed("host", "website").drop("_w", "site_id")
+
+
 def generate_orders(
     spark: SparkSession,
     n: int,
@@ -64,67 +119,14 @@ def generate_orders(
     ``catalog``: (product_id, product_name, product_category, slot,
     product_price); ``hosts``: (site_id, host).
     """
-    span = int((end - start).total_seconds())
-    if span < 2:
-        raise ValueError("end must be at least two seconds after start")
-
-    cust = dense_index(customers.select("customer_id", "customer_name", "city", "country"), "customer_id", "_c")
-    n_cust = _count(customers)
-    cats = dense_index(catalog.select("product_category").distinct(), "product_category", "_k")
-    n_cats = _count(cats)
-    within = Window.partitionBy("product_category").orderBy("slot", "product_id")
-    prods = catalog.withColumn("_p", (F.row_number().over(within) - 1).cast("bigint"))
-    sizes = prods.groupBy("product_category").agg(F.count("*").alias("_size"))
-    cats = cats.join(sizes, "product_category")
-    sites = dense_index(hosts.select("site_id", "host"), "site_id", "_w")
-    n_sites = _count(hosts)
-
     base = spark.range(1, n + 1, numPartitions=partitions).withColumnRenamed("id", "order_id")
     draws = base.select(
         "order_id",
-        draw_index(seed, "customer", "order_id", n_cust).alias("_c"),
-        draw_index(seed, "category", "order_id", n_cats).alias("_k"),
         draw_int(seed, "qty", "order_id", *QTY_RANGE).cast("int").alias("qty"),
-        F.timestamp_add(
-            "SECOND", F.lit(1) + draw_index(seed, "datetime", "order_id", span - 1), ntz_literal(start)
-        ).alias("datetime"),
-        draw_choice(seed, "payment_type", "order_id", PAYMENT_TYPES).alias("payment_type"),
-        draw_index(seed, "website", "order_id", n_sites).alias("_w"),
-        F.when(uniform01(seed, "txn_success", "order_id") < 0.5, F.lit("Y")).otherwise(F.lit("N")).alias(
-            "txn_success"
-        ),
-        draw_choice(seed, "failure_reason", "order_id", FAILURE_REASONS).alias("_reason"),
-    )
-    j = join_dimension(draws, cust, "_c", how="inner")
-    j = join_dimension(j, cats, "_k", how="inner")
-    j = j.withColumn("_p", draw_index(seed, "product", "order_id", F.col("_size")))
-    j = join_dimension(
-        j,
-        prods.select("product_category", "_p", "product_id", "product_name", "product_price"),
-        ["product_category", "_p"],
-        how="inner",
-    )
-    j = join_dimension(j, sites, "_w", how="inner")
-    return j.select(
-        "order_id",
-        "customer_id",
-        "customer_name",
-        "product_id",
-        "product_name",
-        "product_category",
-        "payment_type",
-        "qty",
-        "product_price",
-        "datetime",
-        "country",
-        "city",
-        F.col("host").alias("website"),
-        F.col("order_id").alias("txn_id"),
-        "txn_success",
-        F.when(F.col("txn_success") == "N", F.col("_reason")).otherwise(F.lit(SUCCESS_REASON)).alias(
-            "failure_reason"
-        ),
+        draw_timestamp(seed, "order_id", start, end).alias("datetime"),
     )
+    orders = draw_payment(draw_product(draw_customer(draws, customers, seed), catalog, seed), hosts, seed)
+    return orders.select(*ORDER_COLUMNS)
 
 
 def cell_error_probability(rate: float, slots: int = 16) -> float:

@@ -51,3 +51,19 @@ def product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def web_storefronts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, WEB_STOREFRONTS).select("site_id", "host")
+
+
+def sql_over_orders(orders: DataFrame, query: str, args: dict | None = None, view: str = "sales") -> DataFrame:
+    """Run Spark SQL over an order DataFrame exposed as a temporary view
+    (view names resolve case-insensitively); ``args`` binds named
+    parameters (``:name``) instead of pasting values into the text."""
+    orders.createOrReplaceTempView(view)
+    return orders.sparkSession.sql(query, args=args)
+
+
+CATALOG_SCHEMA = "product_category string, slot int, product_id bigint, product_name string, product_price double"
+
+
+def catalog_from_rows(spark: SparkSession, rows) -> DataFrame:
+    """A product catalog from literal (category, slot, id, name, price) rows."""
+    return spark.createDataFrame(list(rows), CATALOG_SCHEMA)

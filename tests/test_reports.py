@@ -150,3 +150,22 @@ def test_report_scan_prunes_columns(spark, tables_dir_01):
     plan = plans.category_units(spark, tables_dir_01)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<product_category:string,qty:int,country:string>" in plan or "country" in plan
     assert "customer_name" not in plan
+
+
+def test_sql_over_orders_binds_parameters(golden):
+    from orderscope.sources.tables import sql_over_orders
+
+    got = sql_over_orders(
+        golden, "SELECT SUM(qty) AS q FROM Sales WHERE product_name = :p", args={"p": "Mop"}
+    ).first().q
+    assert got == 124
+
+
+def test_catalog_from_rows_and_attach(spark, golden):
+    from orderscope.operators.dimensions import attach_product
+    from orderscope.sources.tables import catalog_from_rows
+
+    catalog = catalog_from_rows(spark, [("Home", 0, 102, "Mop", 12.0), ("Tech", 0, 201, "Laptop", 599.99)])
+    draws = spark.createDataFrame([(1, "Home", 0), (2, "Tech", 0), (3, "Tech", 5)], "order_id long, product_category string, slot int")
+    got = {r.order_id: r.product_name for r in attach_product(draws, catalog).collect()}
+    assert got == {1: "Mop", 2: "Laptop", 3: None}
