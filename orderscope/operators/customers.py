@@ -79,49 +79,66 @@ def customer_order_sessions(orders: DataFrame, gap_minutes: int = 30) -> DataFra
     ends when more than ``gap_minutes`` pass without an order.
 
     Skew-safe gaps-and-islands in two levels.  Order times are bucketed by
-    hour; the gap to the previous order is computed inside each (customer,
-    hour) window, and the previous order of a bucket's first row comes from
-    a per-customer window over bucket summaries (at most one row per hour of
-    the calendar, however many orders a customer places).  Session starts
-    are carried forward the same way.
+    hour; gaps and session starts are found inside each (customer, hour)
+    window, and what crosses hours - whether an hour's first order starts a
+    session, and which start an hour's early orders belong to - comes from
+    a per-customer window over hour summaries (at most one row per hour of
+    the calendar, however many orders a customer places).
     """
     gap_us = int(gap_minutes) * 60 * 1_000_000
-    rows = distinct_orders(orders, "customer_id", "datetime", "qty").where(
-        _known_customer() & F.col("datetime").isNotNull()
+    bucket = F.datediff(F.col("datetime").cast("date"), F.lit("1970-01-01").cast("date")) * 24 + F.hour(
+        "datetime"
+    )
+    rows = (
+        orders.where(_known_customer() & F.col("datetime").isNotNull())
+        .select("order_id", "customer_id", "datetime", "qty", bucket.cast("bigint").alias("bucket"))
+        # One hash partitioning by (customer, hour) serves the de-duplication,
+        # the per-instant collapse, the in-bucket windows and the bucket
+        # summaries below without further shuffles of order rows.
+        .repartition("customer_id", "bucket")
+        .distinct()
     )
     # Orders at the same instant share a session: collapse them first.
-    points = rows.groupBy("customer_id", "datetime").agg(
+    points = rows.groupBy("customer_id", "bucket", "datetime").agg(
         F.count("*").alias("n"), F.sum("qty").alias("u")
     )
-    bucket = F.datediff(F.col("datetime").cast("date"), F.lit("1970-01-01").cast("date")) * 24 + F.hour(
-        "datetime"
-    )
-    points = points.withColumn("bucket", bucket.cast("bigint"))
 
+    def gap_exceeded(prev: str, cur: str) -> F.Column:
+        return F.expr(f"timestampdiff(MICROSECOND, {prev}, {cur})") > gap_us
+
+    # Inside each (customer, hour): the gap to the previous order, the
+    # sessions that start after the hour's first order, and the latest such
+    # start so far.  Whether the first order starts a session depends on the
+    # previous hour, settled below.
     in_bucket = Window.partitionBy("customer_id", "bucket").orderBy("datetime")
-    points = points.withColumn("prev_in_bucket", F.lag("datetime").over(in_bucket))
+    points = points.withColumn("prev", F.lag("datetime").over(in_bucket))
+    points = points.withColumn(
+        "local_start", F.when(F.col("prev").isNotNull() & gap_exceeded("prev", "datetime"), F.col("datetime"))
+    )
+    points = points.withColumn(
+        "run_start", F.max("local_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
 
-    buckets = points.groupBy("customer_id", "bucket").agg(F.max("datetime").alias("last_t"))
+    # One summary row per (customer, hour), windowed per customer: the first
+    # order starts a session when the customer's previous order (the last of
+    # an earlier hour) is more than the gap before it; the latest start of
+    # earlier hours is carried forward.
     by_bucket = Window.partitionBy("customer_id").orderBy("bucket")
-    buckets = buckets.withColumn("prev_bucket_last", F.lag("last_t").over(by_bucket)).drop("last_t")
-
-    points = points.join(buckets, ["customer_id", "bucket"]).withColumn(
-        "prev", F.coalesce("prev_in_bucket", "prev_bucket_last")
+    summary = points.groupBy("customer_id", "bucket").agg(
+        F.min("datetime").alias("first_t"), F.max("datetime").alias("last_t"), F.max("local_start").alias("last_local")
     )
-    is_start = F.col("prev").isNull() | (F.expr("timestampdiff(MICROSECOND, prev, datetime)") > gap_us)
-    points = points.withColumn("start_t", F.when(is_start, F.col("datetime")))
-    points = points.withColumn(
-        "start_in_bucket",
-        F.max("start_t").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    summary = summary.withColumn("prev_last", F.lag("last_t").over(by_bucket))
+    summary = summary.withColumn("first_start", F.col("prev_last").isNull() | gap_exceeded("prev_last", "first_t"))
+    summary = summary.withColumn(
+        "bucket_last_start", F.coalesce("last_local", F.when(F.col("first_start"), F.col("first_t")))
     )
-    starts = points.groupBy("customer_id", "bucket").agg(F.max("start_t").alias("bucket_start"))
-    starts = starts.withColumn(
-        "carried_start",
-        F.max("bucket_start").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
-    ).drop("bucket_start")
-    points = points.join(starts, ["customer_id", "bucket"])
-    points = points.withColumn("session_start", F.coalesce("start_in_bucket", "carried_start"))
-    return points.groupBy("customer_id", "session_start").agg(
+    summary = summary.withColumn(
+        "carried", F.max("bucket_last_start").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
+    ).select("customer_id", "bucket", "first_t", "first_start", "carried")
+
+    joined = points.join(summary, ["customer_id", "bucket"])
+    session_start = F.coalesce("run_start", F.when(F.col("first_start"), F.col("first_t")), "carried")
+    return joined.groupBy("customer_id", session_start.alias("session_start")).agg(
         F.max("datetime").alias("session_end"),
         F.sum("n").cast("bigint").alias("orders"),
         F.sum("u").cast("bigint").alias("units"),

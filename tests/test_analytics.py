@@ -103,3 +103,34 @@ def test_city_variants(spark):
     got = sorted((r.canonical, r.city) for r in quality.city_variant_groups(df).collect())
     assert [c for _, c in got] == sorted(cities[:4], key=lambda c: c)
     assert {g for g, _ in got} == {"Córdoba"}
+
+
+def test_sessions_random_brute_force(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    rnd = random.Random(7)
+    rows = []
+    oid = 0
+    for cust in (1, 2, 3):
+        t = datetime(2021, 5, 1, 22, 0, 0)
+        for _ in range(300):
+            t += timedelta(minutes=rnd.choice([0, 1, 5, 29, 30, 31, 45, 90, 600]), seconds=rnd.choice([0, 0, 1]))
+            oid += 1
+            rows.append((oid, cust, t, rnd.randint(1, 9)))
+            if rnd.random() < 0.05:
+                rows.append((oid, cust, t, rows[-1][3]))  # an exact repeat
+    df = spark.createDataFrame(rows, "order_id long, customer_id long, datetime timestamp_ntz, qty int")
+    got = sorted(tuple(r) for r in customers.customer_order_sessions(df).collect())
+    want = []
+    for cust in (1, 2, 3):
+        pts = sorted({(r[0], r[2], r[3]) for r in rows if r[1] == cust}, key=lambda x: x[1])
+        sessions = []
+        for _, t, q in pts:
+            if sessions and t - sessions[-1][1] <= timedelta(minutes=30):
+                s = sessions[-1]
+                sessions[-1] = (s[0], t, s[2] + 1, s[3] + q)
+            else:
+                sessions.append((t, t, 1, q))
+        want += [(cust, *s) for s in sessions]
+    assert got == sorted(want)
