@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.periods import month_label
@@ -27,6 +27,22 @@ def _date_spine(spark, start: date, end_inclusive: date, column: str = "day") ->
     )
 
 
+def _zero_filled(agg: DataFrame, period: str, periods: Column, name: str) -> DataFrame:
+    """Per category, one row for every period of ``periods`` with the summed
+    ``_units`` of ``agg`` (0 when absent).  Each category's totals are folded
+    into one map (bounded by the calendar) and the periods exploded from it,
+    so the category list and the values come from the same aggregate and
+    the rows stay grouped by category for the window that follows."""
+    entry = F.when(F.col(period).isNotNull(), F.struct(F.col(period), F.col("_units")))
+    per_category = agg.groupBy("product_category").agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
+    rows = per_category.select("product_category", "_m", F.explode(periods).alias(period))
+    return rows.select(
+        "product_category",
+        period,
+        F.coalesce(F.try_element_at("_m", F.col(period)), F.lit(0)).cast("bigint").alias(name),
+    )
+
+
 def units_by_hour_of_day(orders: DataFrame, year: int) -> DataFrame:
     """(hour, orders, units) for hours 0..23 of the year's orders."""
     agg = (
@@ -89,16 +105,16 @@ def category_yearly_growth(orders: DataFrame, years: Iterable[int]) -> DataFrame
     year_list = sorted(set(int(y) for y in years))
     lo, _ = period_bounds(year_list[0])
     _, hi = period_bounds(year_list[-1])
-    categories = orders.where(F.col("product_category").isNotNull()).select("product_category").distinct()
-    spine = categories.withColumn("year", F.explode(F.array(*[F.lit(y) for y in year_list])))
+    # One aggregate over every row with a category: rows outside the years
+    # (or without a time) land in a NULL year and only contribute the
+    # category itself to the spine.
+    year = F.when(in_range("datetime", lo, hi), F.year("datetime"))
     agg = (
-        orders.where(F.col("product_category").isNotNull() & in_range("datetime", lo, hi))
-        .groupBy("product_category", F.year("datetime").alias("year"))
+        orders.where(F.col("product_category").isNotNull())
+        .groupBy("product_category", year.alias("year"))
         .agg(F.sum("qty").cast("bigint").alias("_units"))
     )
-    filled = spine.join(agg, ["product_category", "year"], "left").withColumn(
-        "units", F.coalesce("_units", F.lit(0)).cast("bigint")
-    )
+    filled = _zero_filled(agg, "year", F.array(*[F.lit(y) for y in year_list]), "units")
     w = Window.partitionBy("product_category").orderBy("year")
     prev = F.lag("units").over(w)
     prev = F.when(F.lag("year").over(w) == F.col("year") - 1, prev)
@@ -121,21 +137,17 @@ def rolling_units_30d(orders: DataFrame, year: int, window_days: int = 30) -> Da
     first = date(year, 1, 1)
     last = date(year, 12, 31)
     lead_in = first - timedelta(days=window_days - 1)
-    categories = orders.where(F.col("product_category").isNotNull()).select("product_category").distinct()
-    spine = categories.withColumn(
-        "day", F.explode(F.sequence(F.lit(lead_in), F.lit(last), F.expr("INTERVAL 1 DAY")))
+    day = F.when(
+        in_range("datetime", datetime(lead_in.year, lead_in.month, lead_in.day), datetime(year + 1, 1, 1)),
+        F.col("datetime").cast("date"),
     )
     daily = (
-        orders.where(
-            F.col("product_category").isNotNull()
-            & in_range("datetime", datetime(lead_in.year, lead_in.month, lead_in.day), datetime(year + 1, 1, 1))
-        )
-        .groupBy("product_category", F.col("datetime").cast("date").alias("day"))
+        orders.where(F.col("product_category").isNotNull())
+        .groupBy("product_category", day.alias("day"))
         .agg(F.sum("qty").cast("bigint").alias("_units"))
     )
-    filled = spine.join(daily, ["product_category", "day"], "left").withColumn(
-        "day_units", F.coalesce("_units", F.lit(0)).cast("bigint")
-    )
+    days = F.sequence(F.lit(lead_in), F.lit(last), F.expr("INTERVAL 1 DAY"))
+    filled = _zero_filled(daily, "day", days, "day_units")
     w = Window.partitionBy("product_category").orderBy("day").rowsBetween(-(window_days - 1), 0)
     out = filled.withColumn("units_30d", F.sum("day_units").over(w).cast("bigint"))
     return out.where(F.col("day") >= F.lit(first)).select("product_category", "day", "day_units", "units_30d")

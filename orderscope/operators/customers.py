@@ -59,15 +59,14 @@ def new_customers_by_month(orders: DataFrame) -> DataFrame:
 def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
     """(cohort, months_since, customers): active customers per first-order
     month cohort and months elapsed.  Activity is first reduced to distinct
-    (customer, month), so the per-customer step sees at most one row per
-    calendar month."""
+    (customer, month), so the per-customer window that finds the cohort sees
+    at most one row per calendar month."""
     active = (
         orders.where(_known_customer() & F.col("datetime").isNotNull())
         .select("customer_id", _month_index("datetime").alias("m"))
         .distinct()
     )
-    cohort = active.groupBy("customer_id").agg(F.min("m").alias("c"))
-    joined = active.join(cohort, "customer_id")
+    joined = active.withColumn("c", F.min("m").over(Window.partitionBy("customer_id")))
     return joined.groupBy(
         _month_of_index(F.col("c")).alias("cohort"),
         (F.col("m") - F.col("c")).cast("int").alias("months_since"),

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderscope.functions.joins import join_dimension
 from orderscope.schema import ORDER_COLUMNS
+from orderscope.session import shared_dir
 from orderscope.sources.feed import valid_feed_rows
 
 
@@ -127,9 +129,16 @@ def late_feed_rows(parsed: DataFrame, allowance_hours: int = 24) -> DataFrame:
     across days, over one summary row per day.
     """
     rows = valid_feed_rows(parsed).where(F.col("datetime").isNotNull())
-    files = parsed.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    file_max = rows.groupBy("file_name").agg(F.max("datetime").alias("fmax"))
-    files = files.join(file_max, "file_name", "left").withColumn("day", F.col("received_at").cast("date"))
+    # Files without a valid timed row neither move the watermark nor have
+    # rows to judge, so the file table comes from the rows themselves: one
+    # row per file, materialised once in the shared folder.
+    shared_dir(parsed.sparkSession)
+    files = (
+        rows.groupBy("file_name")
+        .agg(F.min("received_at").alias("received_at"), F.max("datetime").alias("fmax"))
+        .withColumn("day", F.col("received_at").cast("date"))
+        .checkpoint()
+    )
     in_day = Window.partitionBy("day").orderBy("received_at", "file_name").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -143,7 +152,7 @@ def late_feed_rows(parsed: DataFrame, allowance_hours: int = 24) -> DataFrame:
             "HOUR", F.lit(-allowance_hours), F.greatest("prev_in_day", "prev_days")
         ).alias("watermark"),
     )
-    j = rows.join(files, "file_name")
+    j = join_dimension(rows, files, "file_name", how="inner")
     return j.where(F.col("watermark").isNotNull() & (F.col("datetime") < F.col("watermark"))).select(
         "file_name", "line_no", "order_id", "datetime", "watermark"
     )

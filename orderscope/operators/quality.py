@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderscope.functions.predicates import in_period, not_denied
 from orderscope.functions.text import nfc, one_deletions, strip_white_space
+from orderscope.session import shared_dir
 from orderscope.schema import CORRUPTIBLE_COLUMNS, ORDER_COLUMNS, SENTINEL_COLUMNS, SENTINEL_ID
 
 
@@ -141,7 +142,12 @@ def country_typo_candidates(orders: DataFrame) -> DataFrame:
     both strings the same deletion at i, and an insertion or deletion makes
     one string a deletion of the other.
     """
-    counts = orders.where(F.col("country").isNotNull()).groupBy("country").agg(F.count("*").alias("rows"))
+    # One row per distinct country: materialised once in the shared folder,
+    # since every join below reads it.
+    shared_dir(orders.sparkSession)
+    counts = (
+        orders.where(F.col("country").isNotNull()).groupBy("country").agg(F.count("*").alias("rows")).checkpoint()
+    )
     dels = counts.select(
         F.col("country").alias("v"), F.explode(one_deletions("country")).alias("d")
     ).select("v", F.col("d.pos").alias("pos"), F.col("d.text").alias("text"))

@@ -32,10 +32,9 @@ def top_city_per_category(orders: DataFrame, denylist: Iterable[str]) -> DataFra
     """(product_category, city, quantity): every city whose units equal its
     category's maximum under the by-city report's filters."""
     per_city = city_category_units(orders, denylist)
-    best = per_city.groupBy("product_category").agg(F.max("quantity").alias("quantity"))
-    return per_city.join(best, ["product_category", "quantity"], "inner").select(
-        "product_category", "city", "quantity"
-    )
+    best = F.max("quantity").over(Window.partitionBy("product_category"))
+    ranked = per_city.withColumn("_best", best)
+    return ranked.where(F.col("quantity") == F.col("_best")).select("product_category", "city", "quantity")
 
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = """
