@@ -50,12 +50,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created earlier in the same run."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
 def key_of(text: str) -> str:
     """A short stable name for an input location."""
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]

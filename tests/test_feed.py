@@ -4,10 +4,10 @@ from pyspark.sql import functions as F
 from orderscope.schema import ORDER_COLUMNS
 from orderscope.sources import feed
 from orderscope.sources.tables import order_feed_lines
-from tests.feed_reference import check_line
+from tests.feed_rules import check_line
 
 
-def _compare_with_reference(spark, tables_dir):
+def _compare_with_rules(spark, tables_dir):
     lines = order_feed_lines(spark, tables_dir)
     raw = {(r.file_name, r.line_no): r.line for r in lines.collect()}
     parsed = {(r.file_name, r.line_no): r for r in feed.parse_feed_lines(lines).collect()}
@@ -21,8 +21,8 @@ def _compare_with_reference(spark, tables_dir):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_parser_matches_reference(spark, data_root, folder):
-    _compare_with_reference(spark, f"{data_root}/{folder}")
+def test_parser_matches_plain_python_rules(spark, data_root, folder):
+    _compare_with_rules(spark, f"{data_root}/{folder}")
 
 
 def test_parser_edge_lines(spark):

@@ -12,7 +12,7 @@ from orderscope.session import scratch_dir
 from orderscope.sources import feed
 from orderscope.sources.csv_io import order_csv_lines, read_order_csv, write_order_csv
 from orderscope.sources.tables import order_feed_lines, order_records
-from tests.feed_reference import check_line
+from tests.feed_rules import check_line
 from tests.oracle import rows_equal
 
 
@@ -35,7 +35,7 @@ def test_load_and_rejects_cover_every_line(spark, tables_dir_01):
     assert [f.name for f in loaded.schema.fields] == [*ORDER_COLUMNS, "file_name", "line_no", "received_at"]
 
 
-def _reference_valid(spark, tables_dir):
+def _rules_valid(spark, tables_dir):
     out = []
     for r in order_feed_lines(spark, tables_dir).collect():
         reason, _, values = check_line(r.line)
@@ -68,7 +68,7 @@ def test_manifest_brute_force(spark, tables_dir_01):
 
 
 def test_lag_profile_brute_force(spark, tables_dir_01):
-    rows = [v for v in _reference_valid(spark, tables_dir_01) if v[9] is not None]
+    rows = [v for v in _rules_valid(spark, tables_dir_01) if v[9] is not None]
     bounds = [("30d+", 720), ("7-30d", 168), ("1-7d", 24), ("6-24h", 6), ("1-6h", 1), ("0-1h", 0)]
     counts = {b: 0 for b, _ in feed_ops.LAG_BUCKETS}
     for v in rows:
@@ -85,7 +85,7 @@ def test_lag_profile_brute_force(spark, tables_dir_01):
 
 
 def test_late_rows_brute_force(spark, tables_dir_01):
-    rows = [v for v in _reference_valid(spark, tables_dir_01) if v[9] is not None]
+    rows = [v for v in _rules_valid(spark, tables_dir_01) if v[9] is not None]
     files = {}
     for r in order_feed_lines(spark, tables_dir_01).collect():
         files.setdefault(r.file_name, r.received_at)
@@ -111,7 +111,7 @@ def test_versions_and_upsert(spark, tables_dir_01):
     for r in order_records(spark, tables_dir_01).collect():
         recs.setdefault(r.order_id, set()).add(tuple(r))
     fe = {}
-    for v in _reference_valid(spark, tables_dir_01):
+    for v in _rules_valid(spark, tables_dir_01):
         fe.setdefault(v[0], []).append(v)
     want = {}
     for oid, vs in fe.items():
@@ -168,6 +168,7 @@ def test_csv_round_trip(spark, tables_dir_01):
 
 
 def test_csv_line_format(spark):
+    # An order row made up for the test: quoting, the null token and an empty city.
     row = (1, -1, None, 3, 'Notebook, A5 "dot grid"', "null", "card", 7, 12.0, None, "Kenya", "", "a.example", None, "N", "Declined, retry later")
     df = spark.createDataFrame(
         [row],
