@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderscope.functions.periods import month_label
 from orderscope.operators.orders import distinct_orders
 from orderscope.schema import SENTINEL_ID
+from orderscope.session import shared_dir
 
 
 def _known_customer() -> F.Column:
@@ -97,9 +98,16 @@ def customer_order_sessions(orders: DataFrame, gap_minutes: int = 30) -> DataFra
         .repartition("customer_id", "bucket")
         .distinct()
     )
-    # Orders at the same instant share a session: collapse them first.
-    points = rows.groupBy("customer_id", "bucket", "datetime").agg(
-        F.count("*").alias("n"), F.sum("qty").alias("u")
+    # Orders at the same instant share a session: collapse them first.  The
+    # collapsed table is read twice below (hour summaries and the final
+    # join), so it is checkpointed to the shared folder: the order rows are
+    # scanned and shuffled once, the (customer, hour) partitioning is kept,
+    # and a lost executor recomputes from here.
+    shared_dir(orders.sparkSession)
+    points = (
+        rows.groupBy("customer_id", "bucket", "datetime")
+        .agg(F.count("*").alias("n"), F.sum("qty").alias("u"))
+        .checkpoint()
     )
 
     def gap_exceeded(prev: str, cur: str) -> F.Column:

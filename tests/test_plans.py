@@ -58,6 +58,7 @@ def test_no_python_in_jvm_jobs(spark, tables_dir, job):
     assert not any(node in plan for node in PYTHON_NODES), job.__name__
 
 
-def test_sessions_shuffle_order_rows_once(spark, tables_dir):
+def test_sessions_read_order_rows_once(spark, tables_dir):
+    # The per-instant table is checkpointed; the final plan reads it, not the orders.
     plan = _plan(analytics.customer_order_sessions(spark, tables_dir))
-    assert _scans(plan, "order_records") == 1
+    assert _scans(plan, "order_records") == 0
