@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.functions.periods import iso_timestamp
-from orderscope.schema import ORDER_COLUMNS, ORDER_TYPES
+from orderscope.schema import ORDER_COLUMNS, ORDER_SCHEMA, ORDER_TYPES
 from orderscope.sources.feed import NULL_TOKEN, load_order_feed
 
 
@@ -69,3 +69,28 @@ def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("received_at"),
     )
     return load_order_feed(lines).select(*ORDER_COLUMNS)
+
+
+ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+
+
+def csv_scan(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Headerless order CSV through Spark's CSV reader, columns named by
+    position.  By default with the declared schema (no inference pass;
+    ``null`` and unparseable values read as NULL); with ``infer=True`` the
+    types are inferred from the text, as a quick look at unknown files.
+
+    Spark's reader returns an unquoted empty field as NULL, so an empty
+    text value does not survive it; ``read_order_csv`` applies the feed's
+    exact rules instead."""
+    reader = spark.read.options(
+        header=False,
+        nullValue=NULL_TOKEN,
+        quote='"',
+        escape='"',
+        timestampNTZFormat=ISO_MILLIS_FORMAT,
+        mode="PERMISSIVE",
+    )
+    if infer:
+        return reader.option("inferSchema", True).csv(path).toDF(*ORDER_COLUMNS)
+    return reader.schema(ORDER_SCHEMA).csv(path)

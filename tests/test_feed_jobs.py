@@ -167,6 +167,19 @@ def test_csv_round_trip(spark, tables_dir_01):
     assert _rows(back) == _rows(orders)
 
 
+def test_spark_csv_reader_round_trip(spark, tables_dir):
+    from orderscope.sources.csv_io import csv_scan
+
+    orders = order_records(spark, tables_dir)
+    path = scratch_dir(spark, "csv-spark")
+    write_order_csv(orders, path)
+    def blank_as_missing(rows):
+        return [tuple(None if v == "" else v for v in r) for r in rows]
+
+    assert blank_as_missing(_rows(csv_scan(spark, path))) == blank_as_missing(_rows(orders))
+    assert csv_scan(spark, path, infer=True).columns == list(ORDER_COLUMNS)
+
+
 def test_csv_line_format(spark):
     # An order row made up for the test: quoting, the null token and an empty city.
     row = (1, -1, None, 3, 'Notebook, A5 "dot grid"', "null", "card", 7, 12.0, None, "Kenya", "", "a.example", None, "N", "Declined, retry later")
