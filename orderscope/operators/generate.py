@@ -40,6 +40,9 @@ FAILURE_REASONS = (
 )
 
 SUCCESS_REASON = "N/A"
+
+# Generated orders per task: keeps tasks short however many orders are asked for.
+ROWS_PER_PARTITION = 2_000_000
 QTY_RANGE = (1, 90)
 
 
@@ -119,6 +122,8 @@ def generate_orders(
     ``catalog``: (product_id, product_name, product_category, slot,
     product_price); ``hosts``: (site_id, host).
     """
+    if partitions is None:
+        partitions = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION))
     base = spark.range(1, n + 1, numPartitions=partitions).withColumnRenamed("id", "order_id")
     draws = base.select(
         "order_id",

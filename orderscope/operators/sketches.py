@@ -51,8 +51,10 @@ def heavy_hitter_products(orders: DataFrame, support: float = 0.02) -> DataFrame
     """(product_id, units) of products holding at least ``support`` of all
     units; units are exact, so any error bound holds."""
     rows = orders.where(F.col("product_id") != F.lit(SENTINEL_ID)).select("product_id", "qty")
-    total = rows.agg(F.sum("qty")).scalar()
     per_product = rows.groupBy("product_id").agg(F.sum("qty").cast("bigint").alias("units"))
+    # The total is summed from the per-product table, so both uses share
+    # one aggregation of the order rows.
+    total = per_product.agg(F.sum("units")).scalar()
     return per_product.where(F.col("units") >= F.lit(support) * total)
 
 

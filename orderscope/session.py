@@ -49,3 +49,24 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings for a job reading about ``input_bytes``.
+
+    Shuffle partitions are sized so each holds about
+    ``target_partition_bytes`` before adaptive execution coalesces small
+    ones; adaptive skew handling splits partitions of hot keys in joins;
+    scans split files into ``target_partition_bytes`` pieces.  Apply with
+    ``SparkSession.builder.config(map=...)`` or ``spark.conf.set``.
+    """
+    partitions = max(200, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.parquet.filterPushdown": "true",
+    }

@@ -62,3 +62,12 @@ def test_sessions_read_order_rows_once(spark, tables_dir):
     # The per-instant table is checkpointed; the final plan reads it, not the orders.
     plan = _plan(analytics.customer_order_sessions(spark, tables_dir))
     assert _scans(plan, "order_records") == 0
+
+
+def test_scale_settings():
+    from orderscope.session import scale_settings
+
+    conf = scale_settings(100 * 2**40)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_settings(1)["spark.sql.shuffle.partitions"] == "200"
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
