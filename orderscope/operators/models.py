@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from orderscope.operators.orders import distinct_orders
 from orderscope.schema import SENTINEL_ID
-from orderscope.session import ship_by_value
+from orderscope.session import shared_dir, ship_by_value
 
 ship_by_value(__name__)
 
@@ -52,11 +52,13 @@ def _failure_features(orders: DataFrame) -> DataFrame:
 
 
 def failure_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in FAILURE_CATEGORICAL]
+    idx = StringIndexer(
+        inputCols=list(FAILURE_CATEGORICAL), outputCols=[f"{c}_i" for c in FAILURE_CATEGORICAL], handleInvalid="keep"
+    )
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in FAILURE_CATEGORICAL], outputCols=[f"{c}_v" for c in FAILURE_CATEGORICAL])
     asm = VectorAssembler(inputCols=[f"{c}_v" for c in FAILURE_CATEGORICAL] + list(FAILURE_NUMERIC), outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4)
-    return Pipeline(stages=[*idx, enc, asm, lr])
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, tol=1e-5, regParam=1e-4)
+    return Pipeline(stages=[idx, enc, asm, lr])
 
 
 def payment_failure_model(orders: DataFrame, holdout_every: int = 5) -> DataFrame:
@@ -95,12 +97,15 @@ def customer_features(orders: DataFrame) -> DataFrame:
 def customer_segments(orders: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """(customer_id, segment, orders, units, spend, failure_rate): k-means
     on standardised log order count, log units, log spend and failure rate."""
+    # One row per customer, read by the scaler, k-means and the final
+    # assignment: checkpointed once instead of re-aggregating the orders.
+    shared_dir(orders.sparkSession)
     feats = customer_features(orders).select(
         "*",
         F.log1p("orders").alias("log_orders"),
         F.log1p("units").alias("log_units"),
         F.log1p("spend").alias("log_spend"),
-    )
+    ).checkpoint()
     asm = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     km = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed)
