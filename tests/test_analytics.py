@@ -134,3 +134,43 @@ def test_sessions_random_brute_force(spark):
                 sessions.append((t, t, 1, q))
         want += [(cust, *s) for s in sessions]
     assert got == sorted(want)
+
+
+WHITE_SPACE = "".join(
+    chr(c) for c in [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_value_checks_brute_force_on_tables(spark, data_root, folder):
+    import unicodedata
+    from collections import Counter
+
+    from orderscope.sources.tables import order_records
+
+    tables = f"{data_root}/{folder}"
+    rows = order_records(spark, tables).select("country", "city").collect()
+
+    cities = Counter(r.city for r in rows if r.city is not None)
+    canon = {c: unicodedata.normalize("NFC", c).strip(WHITE_SPACE) for c in cities}
+    groups = Counter(canon.values())
+    want = sorted((canon[c], c, n) for c, n in cities.items() if groups[canon[c]] >= 2)
+    got = sorted(tuple(r) for r in quality_jobs.city_variant_groups(spark, tables).collect())
+    assert got == want
+
+    countries = Counter(r.country for r in rows if r.country is not None)
+
+    def one_edit(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        s, t = sorted((a, b), key=len)
+        return len(t) == len(s) + 1 and any(t[:i] + t[i + 1 :] == s for i in range(len(t)))
+
+    want = {}
+    for v, n in countries.items():
+        better = sorted((-m, w) for w, m in countries.items() if m > n and one_edit(v, w))
+        if better:
+            want[v] = (n, better[0][1], -better[0][0])
+    got = {r.country: (r.rows, r.suggestion, r.suggestion_rows) for r in quality_jobs.country_typo_candidates(spark, tables).collect()}
+    assert got == want
+    assert folder != "sf0.01" or "enya" in got
