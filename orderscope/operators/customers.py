@@ -152,6 +152,31 @@ def customer_order_sessions(orders: DataFrame, gap_minutes: int = 30) -> DataFra
     )
 
 
+def customer_lifetime_value(orders: DataFrame) -> DataFrame:
+    """(cohort, months_since, cohort_customers, revenue, cumulative_revenue):
+    paid revenue of each first-order-month cohort by months since its first
+    month, and its running total.  Distinct orders of known customers with a
+    time; revenue is qty x price of payments with outcome 'Y'."""
+    rows = distinct_orders(orders, "customer_id", "datetime", "qty", "product_price", "txn_success").where(
+        _known_customer() & F.col("datetime").isNotNull()
+    )
+    paid = F.when(F.col("txn_success") == "Y", F.col("qty") * F.col("product_price")).otherwise(F.lit(0.0))
+    monthly = rows.groupBy("customer_id", _month_index("datetime").alias("m")).agg(F.sum(paid).alias("rev"))
+    monthly = monthly.withColumn("c", F.min("m").over(Window.partitionBy("customer_id")))
+    by_age = monthly.groupBy("c", (F.col("m") - F.col("c")).cast("int").alias("months_since")).agg(
+        F.sum("rev").alias("revenue")
+    )
+    sizes = monthly.where(F.col("m") == F.col("c")).groupBy("c").agg(F.count("*").alias("cohort_customers"))
+    w = Window.partitionBy("c").orderBy("months_since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return by_age.join(sizes, "c").select(
+        _month_of_index(F.col("c")).alias("cohort"),
+        "months_since",
+        "cohort_customers",
+        "revenue",
+        F.sum("revenue").over(w).alias("cumulative_revenue"),
+    )
+
+
 CUSTOMER_ORDER_SUMMARY_SQL = """
 WITH d AS (SELECT DISTINCT * FROM order_records)
 SELECT customer_id, COUNT(DISTINCT order_id) AS orders, CAST(SUM(qty) AS BIGINT) AS units,
@@ -192,3 +217,20 @@ SELECT customer_id, MIN(datetime) AS session_start, MAX(datetime) AS session_end
        COUNT(*) AS orders, CAST(SUM(qty) AS BIGINT) AS units
 FROM s GROUP BY customer_id, sid
 """
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_records WHERE customer_id <> -1 AND datetime IS NOT NULL),
+m AS (
+  SELECT customer_id, year(datetime) * 12 + month(datetime) - 1 AS m,
+         SUM(CASE WHEN txn_success = 'Y' THEN qty * product_price ELSE 0.0 END) AS rev
+  FROM d GROUP BY 1, 2
+), c AS (SELECT customer_id, MIN(m) AS c FROM m GROUP BY 1),
+a AS (
+  SELECT c.c, CAST(m.m - c.c AS INTEGER) AS months_since, SUM(m.rev) AS revenue
+  FROM m JOIN c USING (customer_id) GROUP BY 1, 2
+), s AS (SELECT c, COUNT(*) AS cohort_customers FROM c GROUP BY 1)
+SELECT printf('%04d-%02d', a.c // 12, a.c % 12 + 1) AS cohort, a.months_since, s.cohort_customers, a.revenue,
+       SUM(a.revenue) OVER (PARTITION BY a.c ORDER BY a.months_since ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS cumulative_revenue
+FROM a JOIN s USING (c)
+"""

@@ -156,3 +156,40 @@ def late_feed_rows(parsed: DataFrame, allowance_hours: int = 24) -> DataFrame:
     return j.where(F.col("watermark").isNotNull() & (F.col("datetime") < F.col("watermark"))).select(
         "file_name", "line_no", "order_id", "datetime", "watermark"
     )
+
+
+def storefront_outage_windows(parsed: DataFrame, min_attempts: int = 10, threshold: float = 0.5) -> DataFrame:
+    """(website, start, end, hours, attempts, failures): runs of consecutive
+    storefront-hours whose payment failure rate reaches ``threshold`` over at
+    least ``min_attempts`` attempts, merged into incidents; ``end`` is the
+    first hour after the run.  Valid feed rows with a time, a storefront and
+    outcome Y or N count.  Runs are found with a per-storefront window over
+    failing hours (bounded by the calendar): an hour's index minus its rank
+    is constant along a run."""
+    rows = valid_feed_rows(parsed).where(
+        F.col("datetime").isNotNull() & F.col("website").isNotNull() & F.col("txn_success").isin("Y", "N")
+    )
+    hour_index = F.datediff(F.col("datetime").cast("date"), F.lit("1970-01-01").cast("date")) * 24 + F.hour("datetime")
+    hours = rows.groupBy("website", hour_index.cast("bigint").alias("h")).agg(
+        F.count("*").alias("attempts"), F.count(F.when(F.col("txn_success") == "N", 1)).alias("failures")
+    )
+    failing = hours.where(
+        (F.col("attempts") >= min_attempts) & (F.col("failures") / F.col("attempts") >= threshold)
+    )
+    run = F.col("h") - F.row_number().over(Window.partitionBy("website").orderBy("h"))
+    runs = failing.withColumn("_run", run).groupBy("website", "_run").agg(
+        F.min("h").alias("h0"),
+        F.max("h").alias("h1"),
+        F.count("*").alias("hours"),
+        F.sum("attempts").alias("attempts"),
+        F.sum("failures").alias("failures"),
+    )
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return runs.select(
+        "website",
+        F.timestamp_add("HOUR", F.col("h0"), epoch).alias("start"),
+        F.timestamp_add("HOUR", F.col("h1") + 1, epoch).alias("end"),
+        "hours",
+        F.col("attempts").cast("bigint").alias("attempts"),
+        F.col("failures").cast("bigint").alias("failures"),
+    )

@@ -47,6 +47,30 @@ def failure_reason_counts(orders: DataFrame) -> DataFrame:
     )
 
 
+# Lower edges of the order-value bands (qty x unit price), ascending.
+VALUE_BAND_EDGES = (0, 10, 25, 50, 100, 250, 500, 1000, 2500)
+
+
+def value_band(value: F.Column) -> F.Column:
+    """Label of the band holding an order value: '[lo, hi)' or '[lo, inf)'."""
+    label = F.lit(f"[{VALUE_BAND_EDGES[-1]}, inf)")
+    for lo, hi in reversed(list(zip(VALUE_BAND_EDGES, VALUE_BAND_EDGES[1:]))):
+        label = F.when(value < hi, F.lit(f"[{lo}, {hi})")).otherwise(label)
+    return label
+
+
+def order_value_distribution(orders: DataFrame) -> DataFrame:
+    """(year, product_category, band, orders, value): distinct orders with a
+    category and a time, by year, category and order-value band."""
+    rows = distinct_orders(orders, "product_category", "datetime", "qty", "product_price").where(
+        present("product_category", "datetime")
+    )
+    value = F.col("qty") * F.col("product_price")
+    return rows.groupBy(F.year("datetime").alias("year"), "product_category", value_band(value).alias("band")).agg(
+        F.count("*").alias("orders"), F.sum(value).alias("value")
+    )
+
+
 MONTHLY_REVENUE_BY_CATEGORY_SQL = """
 WITH d AS (SELECT DISTINCT * FROM order_records)
 SELECT strftime(datetime, '%Y-%m') AS period, product_category, SUM(qty * product_price) AS revenue,
@@ -70,3 +94,14 @@ SELECT CAST(year(datetime) AS INTEGER) AS year, failure_reason, COUNT(*) AS fail
 FROM d WHERE txn_success = 'N' AND failure_reason IS NOT NULL AND datetime IS NOT NULL
 GROUP BY 1, 2
 """
+
+ORDER_VALUE_DISTRIBUTION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_records WHERE product_category IS NOT NULL AND datetime IS NOT NULL),
+v AS (SELECT year(datetime)::INTEGER AS year, product_category, qty * product_price AS value FROM d)
+SELECT year, product_category,
+       CASE WHEN value < 10 THEN '[0, 10)' WHEN value < 25 THEN '[10, 25)' WHEN value < 50 THEN '[25, 50)'
+            WHEN value < 100 THEN '[50, 100)' WHEN value < 250 THEN '[100, 250)' WHEN value < 500 THEN '[250, 500)'
+            WHEN value < 1000 THEN '[500, 1000)' WHEN value < 2500 THEN '[1000, 2500)' ELSE '[2500, inf)' END AS band,
+       COUNT(*) AS orders, SUM(value) AS value
+FROM v GROUP BY 1, 2, 3
+"""

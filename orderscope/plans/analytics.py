@@ -67,3 +67,11 @@ def payment_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def failure_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.failure_reason_counts(order_records(spark, tables_dir))
+
+
+def order_value_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payments.order_value_distribution(order_records(spark, tables_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_lifetime_value(order_records(spark, tables_dir))

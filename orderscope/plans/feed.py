@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.operators import feed_ops
+from orderscope.plans import defaults as d
 from orderscope.plans import storage
 from orderscope.schema import LINEAGE_COLUMNS, ORDER_COLUMNS
 from orderscope.session import output_dir
@@ -175,6 +176,10 @@ def late_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.late_feed_rows(_parsed(spark, tables_dir))
 
 
+def storefront_outage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_ops.storefront_outage_windows(_parsed(spark, tables_dir), d.SPIKE_MIN_ATTEMPTS, d.SPIKE_THRESHOLD)
+
+
 def upsert_feed_into_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed into a managed copy of the order table: the copy is
     seeded from the order table once, each run commits a new version."""

@@ -174,3 +174,10 @@ def test_value_checks_brute_force_on_tables(spark, data_root, folder):
     got = {r.country: (r.rows, r.suggestion, r.suggestion_rows) for r in quality_jobs.country_typo_candidates(spark, tables).collect()}
     assert got == want
     assert folder != "sf0.01" or "enya" in got
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_added_queries_match_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    assert_same(analytics.order_value_distribution(spark, tables), tables, payments.ORDER_VALUE_DISTRIBUTION_SQL)
+    assert_same(analytics.customer_lifetime_value(spark, tables), tables, customers.CUSTOMER_LIFETIME_VALUE_SQL)

@@ -213,3 +213,26 @@ def test_run_all_reports_resumes(spark, tables_dir):
     built = run_reports.build_reports(orders)
     for name in run_reports.REPORTS:
         assert manifest[name] == built[name].count()
+
+
+def test_outage_windows_brute_force(spark, data_root):
+    from collections import defaultdict
+    from datetime import timedelta
+
+    tables = f"{data_root}/sf0.1"
+    per_hour = defaultdict(lambda: [0, 0])
+    for v in _rules_valid(spark, tables):
+        if v[9] is not None and v[12] is not None and v[14] in ("Y", "N"):
+            k = (v[12], v[9].replace(minute=0, second=0, microsecond=0))
+            per_hour[k][0] += 1
+            per_hour[k][1] += v[14] == "N"
+    failing = sorted(k for k, (a, f) in per_hour.items() if a >= 10 and f / a >= 0.5)
+    want = []
+    for site, hour in failing:
+        if want and want[-1][0] == site and want[-1][2] == hour:
+            w = want[-1]
+            want[-1] = (site, w[1], hour + timedelta(hours=1), w[3] + 1, w[4] + per_hour[(site, hour)][0], w[5] + per_hour[(site, hour)][1])
+        else:
+            want.append((site, hour, hour + timedelta(hours=1), 1, *per_hour[(site, hour)]))
+    got = sorted(tuple(r) for r in feed_jobs.storefront_outage_windows(spark, tables).collect())
+    assert got == sorted(want)
