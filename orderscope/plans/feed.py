@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderscope.operators import feed_ops
 from orderscope.plans import defaults as d
 from orderscope.plans import storage
-from orderscope.schema import LINEAGE_COLUMNS, ORDER_COLUMNS
+from orderscope.schema import FEED_ROW_SCHEMA, LINEAGE_COLUMNS, ORDER_COLUMNS
 from orderscope.session import output_dir
 from orderscope.sources import feed
 from orderscope.sources.tables import order_feed_lines, order_records
@@ -129,18 +129,12 @@ def read_resumed_orders(spark: SparkSession, root: str) -> DataFrame:
     """Loaded rows of every batch recorded in the ledger."""
     ledger = loaded_ledger(spark, root)
     if ledger is None:
-        return spark.createDataFrame([], feed_schema())
+        return spark.createDataFrame([], FEED_ROW_SCHEMA)
     batches = ledger.select("batch").distinct()
     rows = spark.read.option("basePath", _loaded_path(root)).parquet(_loaded_path(root))
     return rows.join(F.broadcast(batches), "batch", "left_semi").select(*FEED_ROW_COLUMNS)
 
 
-def feed_schema():
-    from orderscope.schema import FEED_ROW_SCHEMA
-
-    return FEED_ROW_SCHEMA
-
-
 # --- jobs over a table folder --------------------------------------------------
 
 

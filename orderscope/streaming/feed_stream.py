@@ -25,12 +25,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from orderscope.functions.periods import hour_start
 from orderscope.functions.predicates import ntz_literal
 from orderscope.operators.reports import country_report_rows
 from orderscope.plans import storage
-from orderscope.schema import ORDER_COLUMNS
+from orderscope.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderscope.sources.feed import parse_feed_lines, valid_feed_rows
 
 FEED_LINE_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp_ntz"
@@ -96,6 +97,7 @@ def read_category_totals(spark: SparkSession, out: str) -> DataFrame:
 # --- first version of each order -----------------------------------------------
 
 _FIRST_COLUMNS = (*ORDER_COLUMNS, "received_at")
+FIRST_VERSION_SCHEMA = StructType([*ORDER_SCHEMA.fields, StructField("received_at", TimestampNTZType(), True)])
 
 
 def run_first_versions(spark: SparkSession, landing: str, out: str, files_per_trigger: int | None = None) -> None:
@@ -125,11 +127,7 @@ def read_first_versions(spark: SparkSession, out: str) -> DataFrame:
     path = f"{out}/rows"
     eps = _epochs(spark, path)
     if not eps:
-        return spark.createDataFrame([], ", ".join(
-            [f"{c} {t}" for c, t in zip(_FIRST_COLUMNS, ["bigint", "bigint", "string", "bigint", "string", "string",
-                                                         "string", "int", "double", "timestamp_ntz", "string",
-                                                         "string", "string", "bigint", "string", "string",
-                                                         "timestamp_ntz"])]))
+        return spark.createDataFrame([], FIRST_VERSION_SCHEMA)
     return spark.read.parquet(*[f"{path}/epoch={e}" for e in eps]).select(*_FIRST_COLUMNS)
 
 
