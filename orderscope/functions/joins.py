@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim``."""
-    n = dim.limit(max_rows + 1).count()
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
+    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim``.
+    ``rows`` is the dimension's row count when the caller already knows it."""
+    n = rows if rows is not None else dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
 
 
 def join_dimension(
-    fact: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS
+    fact: DataFrame,
+    dim: DataFrame,
+    on,
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+    rows: int | None = None,
 ) -> DataFrame:
-    return fact.join(bounded_broadcast(dim, max_rows), on, how)
+    return fact.join(bounded_broadcast(dim, max_rows, rows), on, how)

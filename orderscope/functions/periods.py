@@ -29,6 +29,10 @@ def year_label(year: Column) -> Column:
     return F.format_string("%04d", year)
 
 
+def _digits(c: Column, n: int) -> Column:
+    return F.lpad(c.cast("string"), n, "0")
+
+
 def iso_timestamp(ts: str | Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSSZ`` of a wall-clock UTC timestamp, built from
     its fields so that the session time zone never shifts it."""
@@ -36,15 +40,10 @@ def iso_timestamp(ts: str | Column) -> Column:
     seconds = F.date_part(F.lit("SECOND"), c)
     whole = F.floor(seconds).cast("int")
     millis = F.floor((seconds - whole) * 1000).cast("int")
-    text = F.format_string(
-        "%04d-%02d-%02dT%02d:%02d:%02d.%03dZ",
-        F.year(c),
-        F.month(c),
-        F.dayofmonth(c),
-        F.hour(c),
-        F.minute(c),
-        whole,
-        millis,
+    text = F.concat(
+        _digits(F.year(c), 4), F.lit("-"), _digits(F.month(c), 2), F.lit("-"), _digits(F.dayofmonth(c), 2),
+        F.lit("T"), _digits(F.hour(c), 2), F.lit(":"), _digits(F.minute(c), 2), F.lit(":"), _digits(whole, 2),
+        F.lit("."), _digits(millis, 3), F.lit("Z"),
     )
     return F.when(c.isNotNull(), text)
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from orderscope.functions.draws import dense_index, draw_choice, draw_index, draw_int, uniform01
 from orderscope.functions.joins import join_dimension
 from orderscope.functions.predicates import ntz_literal
+from orderscope.session import shared_dir
 from orderscope.schema import CORRUPTIBLE_COLUMNS, ORDER_COLUMNS, SENTINEL_COLUMNS, SENTINEL_ID
 
 # Payment types offered at checkout.
@@ -50,6 +51,13 @@ def _count(df: DataFrame) -> int:
     return df.count()
 
 
+def _numbered(dim: DataFrame, key: str, name: str) -> DataFrame:
+    """A dimension with dense member numbers, checkpointed to the shared
+    folder so the numbering runs once however often it is read."""
+    shared_dir(dim.sparkSession)
+    return dense_index(dim, key, name).checkpoint()
+
+
 def draw_timestamp(seed: int, key: str, start: datetime, end: datetime):
     """``start`` plus a uniform whole number of seconds in 1 .. span-1."""
     span = int((end - start).total_seconds())
@@ -61,29 +69,29 @@ def draw_timestamp(seed: int, key: str, start: datetime, end: datetime):
 def draw_customer(draws: DataFrame, customers: DataFrame, seed: int) -> DataFrame:
     """Add a customer drawn uniformly from the directory, with its name,
     city and country (looked up by dense member number)."""
-    cust = dense_index(customers.select("customer_id", "customer_name", "city", "country"), "customer_id", "_c")
-    n = _count(customers)
+    cust = _numbered(customers.select("customer_id", "customer_name", "city", "country"), "customer_id", "_c")
+    n = _count(cust)
     picked = draws.withColumn("_c", draw_index(seed, "customer", "order_id", n))
-    return join_dimension(picked, cust, "_c", how="inner").drop("_c")
+    return join_dimension(picked, cust, "_c", how="inner", rows=n).drop("_c")
 
 
 def draw_product(draws: DataFrame, catalog: DataFrame, seed: int) -> DataFrame:
     """Add a product drawn in two stages: a category uniformly over the
     catalog's categories, then a product uniformly within it."""
-    cats = dense_index(catalog.select("product_category").distinct(), "product_category", "_k")
-    n_cats = _count(cats)
     within = Window.partitionBy("product_category").orderBy("slot", "product_id")
-    prods = catalog.withColumn("_p", (F.row_number().over(within) - 1).cast("bigint"))
+    prods = catalog.select(
+        "product_category", "product_id", "product_name", "product_price",
+        (F.row_number().over(within) - 1).cast("bigint").alias("_p"),
+    ).checkpoint()
+    n_prods = _count(prods)
     sizes = prods.groupBy("product_category").agg(F.count("*").alias("_size"))
-    cats = cats.join(sizes, "product_category")
-    j = join_dimension(draws.withColumn("_k", draw_index(seed, "category", "order_id", n_cats)), cats, "_k", how="inner")
-    j = j.withColumn("_p", draw_index(seed, "product", "order_id", F.col("_size")))
+    cats = _numbered(sizes, "product_category", "_k")
+    n_cats = _count(cats)
     j = join_dimension(
-        j,
-        prods.select("product_category", "_p", "product_id", "product_name", "product_price"),
-        ["product_category", "_p"],
-        how="inner",
+        draws.withColumn("_k", draw_index(seed, "category", "order_id", n_cats)), cats, "_k", how="inner", rows=n_cats
     )
+    j = j.withColumn("_p", draw_index(seed, "product", "order_id", F.col("_size")))
+    j = join_dimension(j, prods, ["product_category", "_p"], how="inner", rows=n_prods)
     return j.drop("_k", "_p", "_size")
 
 
@@ -91,8 +99,8 @@ def draw_payment(draws: DataFrame, hosts: DataFrame, seed: int) -> DataFrame:
     """Add payment fields: transaction id = order id, a payment type and a
     storefront host drawn uniformly, outcome Y or N with probability 1/2,
     and for N a failure reason drawn uniformly (else N/A)."""
-    sites = dense_index(hosts.select("site_id", "host"), "site_id", "_w")
-    n_sites = _count(hosts)
+    sites = _numbered(hosts.select("site_id", "host"), "site_id", "_w")
+    n_sites = _count(sites)
     success = F.when(uniform01(seed, "txn_success", "order_id") < 0.5, F.lit("Y")).otherwise(F.lit("N"))
     reason = draw_choice(seed, "failure_reason", "order_id", FAILURE_REASONS)
     paid = draws.select(
@@ -102,7 +110,11 @@ def draw_payment(draws: DataFrame, hosts: DataFrame, seed: int) -> DataFrame:
         F.col("order_id").alias("txn_id"),
         success.alias("txn_success"),
     ).withColumn("failure_reason", F.when(F.col("txn_success") == "N", reason).otherwise(F.lit(SUCCESS_REASON)))
-    return join_dimension(paid, sites, "_w", how="inner").withColumnRenamed("host", "website").drop("_w", "site_id")
+    return (
+        join_dimension(paid, sites, "_w", how="inner", rows=n_sites)
+        .withColumnRenamed("host", "website")
+        .drop("_w", "site_id")
+    )
 
 
 def generate_orders(

@@ -30,7 +30,9 @@ def _price_text(c: Column) -> Column:
 
 
 def _text_field(c: Column) -> Column:
-    needs_quotes = c.rlike('[,"\r\n]') | (c == F.lit(NULL_TOKEN))
+    needs_quotes = (
+        c.contains(",") | c.contains('"') | c.contains("\r") | c.contains("\n") | (c == F.lit(NULL_TOKEN))
+    )
     quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(needs_quotes, quoted).otherwise(c)
 

@@ -45,8 +45,8 @@ _LONG_COLUMNS = {c for c, t in ORDER_TYPES.items() if t.typeName() == "long"}
 
 def strip_line(line: Column) -> Column:
     """Drop one leading U+FEFF and one trailing carriage return."""
-    no_bom = F.regexp_replace(line, "\\A\ufeff", "")
-    return F.regexp_replace(no_bom, "\r\\z", "")
+    no_bom = F.when(line.startswith("\ufeff"), F.substring(line, 2, 1 << 30)).otherwise(line)
+    return F.when(no_bom.endswith("\r"), F.substring(no_bom, F.lit(1), F.char_length(no_bom) - 1)).otherwise(no_bom)
 
 
 def _unquote(f: Column) -> Column:
@@ -90,19 +90,21 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     # generator, which predicates (such as a filter on the verdict) cannot be
     # pushed through, so the regular expressions are not copied into every
     # expression that reads a field.
+    n = len(ORDER_COLUMNS)
+    raw = [F.get(F.col("_raw"), i) for i in range(n)]
     tokens = F.struct(
         F.col("_s").alias("_s"),
         F.col("_ok").alias("_ok"),
         F.size("_raw").alias("_n"),
-        F.transform("_raw", _unquote).alias("_f"),
-        F.transform("_raw", lambda f: f == F.lit(NULL_TOKEN)).alias("_null"),
+        *[_unquote(r).alias(f"_t{i}") for i, r in enumerate(raw)],
+        *[F.coalesce(r == F.lit(NULL_TOKEN), F.lit(False)).alias(f"_z{i}") for i, r in enumerate(raw)],
     )
     s = s.select("file_name", "line_no", "received_at", F.inline(F.array(tokens)))
     typed = []
     checks = []
     for i, name in enumerate(ORDER_COLUMNS):
-        text = F.get(F.col("_f"), i)
-        is_null = F.coalesce(F.get(F.col("_null"), i), F.lit(False))
+        text = F.col(f"_t{i}")
+        is_null = F.col(f"_z{i}")
         value = _convert(name, text)
         typed.append(F.when(~is_null, value).alias(name))
         bad = ~is_null & value.isNull()
@@ -112,15 +114,14 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
                 is_null, F.struct(F.lit("missing_required").alias("r"), F.lit(name).alias("c"))
             )
         checks.append(check)
-    header = F.array(*[F.lit(c) for c in ORDER_COLUMNS])
+    is_header = F.col("_ok") & (F.col("_n") == n)
+    for i, name in enumerate(ORDER_COLUMNS):
+        is_header = is_header & (F.col(f"_t{i}") == F.lit(name))
     structural = (
         F.when(F.col("_s") == "", F.struct(F.lit("empty").alias("r"), F.lit(None).cast("string").alias("c")))
+        .when(is_header, F.struct(F.lit("header").alias("r"), F.lit(None).cast("string").alias("c")))
         .when(
-            F.col("_ok") & (F.col("_n") == 16) & (F.col("_f") == header),
-            F.struct(F.lit("header").alias("r"), F.lit(None).cast("string").alias("c")),
-        )
-        .when(
-            ~F.col("_ok") | (F.col("_n") != 16),
+            ~F.col("_ok") | (F.col("_n") != n),
             F.struct(F.lit("field_count").alias("r"), F.lit(None).cast("string").alias("c")),
         )
     )
