@@ -180,3 +180,14 @@ SELECT s1.order_id, s1.customer_id, COALESCE(s1.customer_name, s1.n) AS customer
        s1.txn_success, s1.failure_reason
 FROM s1 LEFT JOIN product_catalog c ON c.product_id = s1.pid2
 """
+
+ATTACH_CUSTOMER_SQL = """
+WITH p AS (
+  SELECT customer_id, string_split(entry, ',')[1] AS customer_name,
+         CASE WHEN len(string_split(entry, ',')) >= 2 THEN string_split(entry, ',')[2] END AS city,
+         CASE WHEN len(string_split(entry, ',')) >= 3 THEN string_split(entry, ',')[3] END AS country
+  FROM customer_directory
+)
+SELECT o.customer_id, o.order_id, p.customer_name, p.city, p.country
+FROM order_records o LEFT JOIN p ON p.customer_id = o.customer_id
+"""

@@ -142,3 +142,13 @@ SELECT 'country', country, NULL, CAST(SUM(qty) AS BIGINT) FROM kept GROUP BY cou
 UNION ALL
 SELECT 'total', NULL, NULL, CAST(SUM(qty) AS BIGINT) FROM kept
 """
+
+CATEGORY_UNITS_RAW_SQL = """
+SELECT product_category AS category, CAST(SUM(qty) AS BIGINT) AS products_sold
+FROM order_records GROUP BY product_category
+"""
+
+COUNTRY_CATEGORY_UNITS_RAW_SQL = """
+SELECT country, product_category AS category, CAST(SUM(qty) AS BIGINT) AS products_sold
+FROM order_records GROUP BY country, product_category
+"""

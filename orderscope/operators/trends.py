@@ -152,3 +152,24 @@ a AS (
 SELECT p.product_name, printf('2021-%02d', m.month) AS period, COALESCE(a.avg_qty, 0.0)::DOUBLE AS avg_qty
 FROM p CROSS JOIN m LEFT JOIN a ON a.product_name = p.product_name AND a.month = m.month
 """
+
+MONTHLY_AVG_QTY_SQL = """
+WITH m AS (SELECT UNNEST(range(1, 13)) AS month),
+a AS (
+  SELECT month(datetime) AS month, AVG(qty) AS avg_qty FROM order_records
+  WHERE product_name = 'Mop' AND datetime >= TIMESTAMP '2021-01-01' AND datetime < TIMESTAMP '2022-01-01'
+  GROUP BY 1
+)
+SELECT printf('2021-%02d', m.month) AS period, COALESCE(a.avg_qty, 0.0)::DOUBLE AS avg_qty
+FROM m LEFT JOIN a ON a.month = m.month
+"""
+
+YEARLY_AVG_QTY_SQL = """
+WITH y AS (SELECT UNNEST(range(2010, 2023)) AS year),
+a AS (
+  SELECT year(datetime) AS year, AVG(qty) AS avg_qty FROM order_records
+  WHERE product_name = 'Mop' AND datetime IS NOT NULL GROUP BY 1
+)
+SELECT CAST(y.year AS VARCHAR) AS period, COALESCE(a.avg_qty, 0.0)::DOUBLE AS avg_qty
+FROM y LEFT JOIN a ON a.year = y.year WHERE y.year <> 2020
+"""

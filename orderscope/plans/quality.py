@@ -58,3 +58,10 @@ def order_directory_mismatches(spark: SparkSession, tables_dir: str) -> DataFram
     return dimensions.order_directory_mismatches(
         order_records(spark, tables_dir), customer_directory(spark, tables_dir)
     )
+
+
+def attach_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's customer id with the directory's name, city and country."""
+    orders = order_records(spark, tables_dir).select("order_id", "customer_id")
+    customers = directory.parse_customer_directory(customer_directory(spark, tables_dir))
+    return dimensions.attach_customer(orders, customers)

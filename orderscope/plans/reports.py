@@ -68,3 +68,19 @@ def timeline_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timelines.timeline_head(
         timelines.sales_timeline(order_records(spark, tables_dir), d.REPORT_YEAR), d.PREVIEW_ROWS
     )
+
+
+def category_units_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.category_units_raw(order_records(spark, tables_dir))
+
+
+def country_category_units_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.country_category_units_raw(order_records(spark, tables_dir))
+
+
+def monthly_avg_qty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_avg_qty(order_records(spark, tables_dir), d.SLICE_PRODUCT, d.REPORT_YEAR)
+
+
+def yearly_avg_qty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.yearly_avg_qty(order_records(spark, tables_dir), d.SLICE_PRODUCT, d.TREND_YEARS)

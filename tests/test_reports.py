@@ -169,3 +169,24 @@ def test_catalog_from_rows_and_attach(spark, golden):
     draws = spark.createDataFrame([(1, "Home", 0), (2, "Tech", 0), (3, "Tech", 5)], "order_id long, product_category string, slot int")
     got = {r.order_id: r.product_name for r in attach_product(draws, catalog).collect()}
     assert got == {1: "Mop", 2: "Laptop", 3: None}
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (plans.category_units_raw, reports.CATEGORY_UNITS_RAW_SQL),
+        (plans.country_category_units_raw, reports.COUNTRY_CATEGORY_UNITS_RAW_SQL),
+        (plans.monthly_avg_qty, trends.MONTHLY_AVG_QTY_SQL),
+        (plans.yearly_avg_qty, trends.YEARLY_AVG_QTY_SQL),
+    ],
+)
+def test_building_blocks_match_sql(spark, tables_dir_01, job, sql):
+    assert_same(job(spark, tables_dir_01), tables_dir_01, sql)
+
+
+def test_attach_customer_matches_sql(spark, tables_dir_01):
+    from orderscope.operators import dimensions
+    from orderscope.plans import quality
+
+    df = quality.attach_customer(spark, tables_dir_01).select("customer_id", "order_id", "customer_name", "city", "country")
+    assert_same(df, tables_dir_01, dimensions.ATTACH_CUSTOMER_SQL)
