@@ -56,8 +56,19 @@ def hour_start(ts: str | Column) -> Column:
 
 
 def name_spine(spark: SparkSession, names: Iterable[str], column: str = "product_name") -> DataFrame:
-    """A one-column table of the given names (an argument list, not data)."""
-    return spark.createDataFrame([(n,) for n in names], f"{column} string")
+    """A one-column table of the given names (an argument list, not data),
+    built from a literal array so it stays inside the plan."""
+    values = [F.lit(n) for n in names]
+    arr = F.array(*values) if values else F.array().cast("array<string>")
+    return spark.range(1).select(F.explode(arr).alias(column))
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], names: Iterable[str]) -> DataFrame:
+    """A small table of literal rows (argument lists such as report and
+    reason names), built from a literal array of structs."""
+    names = list(names)
+    structs = [F.struct(*[F.lit(v).alias(n) for v, n in zip(r, names)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
 
 
 def with_months(df: DataFrame, column: str = "month") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.joins import join_dimension
+from orderscope.functions.periods import literal_rows
 from orderscope.schema import ORDER_COLUMNS
 from orderscope.session import shared_dir
 from orderscope.sources.feed import valid_feed_rows
@@ -59,7 +60,7 @@ def arrival_lag_profile(parsed: DataFrame) -> DataFrame:
     for name, lo in LAG_BUCKETS[1:]:
         bucket = F.when(lag_us >= F.lit(lo * hour_us), F.lit(name)).otherwise(bucket)
     counts = rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n"))
-    spine = parsed.sparkSession.createDataFrame([(b, i) for i, (b, _) in enumerate(LAG_BUCKETS)], "bucket string, ord int")
+    spine = literal_rows(parsed.sparkSession, [(b, i) for i, (b, _) in enumerate(LAG_BUCKETS)], ["bucket", "ord"])
     filled = spine.join(counts, "bucket", "left").select(
         "bucket", "ord", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows")
     )

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderscope.functions.periods import literal_rows
 from orderscope.functions.predicates import in_period, not_denied
 from orderscope.functions.text import nfc, one_deletions, strip_white_space
 from orderscope.session import shared_dir
@@ -111,9 +112,8 @@ def report_filter_audit(orders: DataFrame, denylist: Iterable[str], year: int) -
     ).select("x.*")
     counts = exploded.groupBy("report", "reason").agg(F.sum("n").alias("n"))
     spark = orders.sparkSession
-    spine = spark.createDataFrame(
-        [(name, reason) for name, tests in AUDITED_REPORTS for reason in (*tests, "kept")],
-        "report string, reason string",
+    spine = literal_rows(
+        spark, [(name, reason) for name, tests in AUDITED_REPORTS for reason in (*tests, "kept")], ["report", "reason"]
     )
     return spine.join(counts, ["report", "reason"], "left").select(
         "report", "reason", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows")
