@@ -9,7 +9,6 @@ which is bounded by the calendar, in ``applyInPandas``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.functions.periods import month_label_of, name_spine, with_months, with_values, year_label
-from orderscope.functions.predicates import in_period, in_range, ntz_literal, period_bounds
+from orderscope.functions.predicates import in_period, in_range, period_bounds
 
 
 def avg_qty_or_zero(orders: DataFrame, product: str, year: int, month: int) -> DataFrame:

@@ -3,7 +3,6 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from orderscope.operators import copurchase, sketches

@@ -1,6 +1,4 @@
-import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from orderscope.operators import feed_ops

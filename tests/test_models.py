@@ -1,5 +1,4 @@
 import numpy as np
-from pyspark.sql import functions as F
 
 from orderscope.operators import models
 from orderscope.plans import models as model_jobs

@@ -1,6 +1,5 @@
 import time
 from collections import defaultdict
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
