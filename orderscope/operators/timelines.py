@@ -21,9 +21,18 @@ def filter_period(orders: DataFrame, year: int, month: int | None = None) -> Dat
     return orders.where(in_period("datetime", year, month))
 
 
+def _spread(df: DataFrame) -> F.Column:
+    """A last sort key that splits runs of rows tied on the output columns
+    across range partitions.  Tied rows are interchangeable in the result,
+    so the stated order is kept, while a busy instant (a bulk import at one
+    timestamp) no longer lands in a single sort task."""
+    return F.xxhash64("order_id") if "order_id" in df.columns else F.lit(0)
+
+
 def sales_timeline(orders: DataFrame, year: int) -> DataFrame:
     """(datetime, qty) of every order of the year, by time then qty."""
-    return filter_period(orders, year).select("datetime", "qty").orderBy("datetime", "qty")
+    rows = filter_period(orders, year)
+    return rows.orderBy("datetime", "qty", _spread(rows)).select("datetime", "qty")
 
 
 def country_sales_timeline(orders: DataFrame, year: int, denylist: Iterable[str]) -> DataFrame:
@@ -32,7 +41,7 @@ def country_sales_timeline(orders: DataFrame, year: int, denylist: Iterable[str]
     rows = filter_period(orders, year).where(
         F.col("country").isNotNull() & not_denied("country", denylist)
     )
-    return rows.select("datetime", "qty", "country").orderBy("datetime", "qty", "country")
+    return rows.orderBy("datetime", "qty", "country", _spread(rows)).select("datetime", "qty", "country")
 
 
 def timeline_head(timeline: DataFrame, n: int = 20) -> DataFrame:

@@ -36,13 +36,18 @@ from orderscope.sources.feed import parse_feed_lines, valid_feed_rows
 
 FEED_LINE_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp_ntz"
 
+# Landed files per micro-batch unless a job asks otherwise: bounds the
+# per-batch work (and the per-batch file window of the lateness rule) when a
+# backlog of files is waiting.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 def landing_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Feed lines of a landing folder (or glob) as a stream.  A single file
     is streamed from its folder with a file-name filter."""
-    reader = spark.readStream.schema(FEED_LINE_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(FEED_LINE_SCHEMA).option(
+        "maxFilesPerTrigger", files_per_trigger or DEFAULT_FILES_PER_TRIGGER
+    )
     if storage.is_file(spark, landing):
         folder, name = landing.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -71,3 +71,29 @@ def test_scale_settings():
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert scale_settings(1)["spark.sql.shuffle.partitions"] == "200"
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_hot_instant_spreads_over_sort_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from orderscope.operators.timelines import sales_timeline
+
+    # Made-up orders: half of them at one instant with the same quantity.
+    df = spark.range(20000).select(
+        F.col("id").alias("order_id"),
+        F.when(F.col("id") % 2 == 0, F.lit("2021-06-01 00:00:00"))
+        .otherwise(F.format_string("2021-07-%02d 10:00:00", (F.col("id") % 28 + 1).cast("int")))
+        .cast("timestamp_ntz")
+        .alias("datetime"),
+        F.lit(1).alias("qty"),
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = sales_timeline(df, 2021)
+        sizes = [n for n in out.withColumn("_p", F.spark_partition_id()).groupBy("_p").count().collect()]
+        hot = out.where(F.col("datetime") == F.lit("2021-06-01 00:00:00").cast("timestamp_ntz"))
+        hot_parts = hot.withColumn("_p", F.spark_partition_id()).select("_p").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert hot_parts > 1
+    assert max(r["count"] for r in sizes) < 10000
