@@ -29,7 +29,7 @@ def streaming_category_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_order_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landing, out = _paths(spark, tables_dir, "order_dedup")
+    landing, out = _paths(spark, tables_dir, "first_versions")
     feed_stream.run_first_versions(spark, landing, out)
     return feed_stream.read_first_versions(spark, out)
 

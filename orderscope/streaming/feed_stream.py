@@ -108,24 +108,45 @@ FIRST_VERSION_SCHEMA = StructType([*ORDER_SCHEMA.fields, StructField("received_a
 def run_first_versions(spark: SparkSession, landing: str, out: str, files_per_trigger: int | None = None) -> None:
     """Append each order id once, as its first-arriving valid line.
 
-    Per micro-batch: the earliest line per id in the batch (``min_by`` on
-    (received_at, file_name, line_no)), minus ids already emitted by earlier
-    epochs (an anti-join on the order_id column of the output, the
-    insert-if-absent merge), appended as this epoch."""
+    A streaming aggregation per order id keeps, in the checkpointed state
+    store, the earliest line (``min_by`` on received_at, file_name,
+    line_no) and the first and last arrival keys seen for the id.  Files are
+    consumed in arrival order, so an id is new in a micro-batch exactly when
+    its first arrival key is later than every line of earlier batches; each
+    batch appends only those ids and records the latest arrival key it saw
+    in ``state``.  Per batch, only the ids of that batch are looked up."""
     lines = landing_stream(spark, landing, files_per_trigger)
     valid = valid_feed_rows(parse_feed_lines(lines))
+    key = F.struct("received_at", "file_name", "line_no")
+    firsts = valid.groupBy("order_id").agg(
+        F.min_by(F.struct(*_FIRST_COLUMNS), key).alias("r"),
+        F.min(key).alias("first_key"),
+        F.max(key).alias("last_key"),
+    )
     rows_path = f"{out}/rows"
+    state_path = f"{out}/state"
 
     def emit(batch: DataFrame, epoch: int) -> None:
-        key = F.struct("received_at", "file_name", "line_no")
-        first = batch.groupBy("order_id").agg(F.min_by(F.struct(*_FIRST_COLUMNS), key).alias("r")).select("r.*")
-        earlier = [e for e in _epochs(spark, rows_path) if e < epoch]
-        if earlier:
-            seen = spark.read.parquet(*[f"{rows_path}/epoch={e}" for e in earlier]).select("order_id")
-            first = first.join(seen, "order_id", "left_anti")
-        first.write.mode("overwrite").parquet(f"{rows_path}/epoch={epoch}")
-
-    _run(valid.writeStream.foreachBatch(emit), f"{out}/_checkpoint")
+        state = _latest(spark, state_path, before=epoch)
+        seen = spark.read.parquet(state).first() if state else None
+        new = batch
+        if seen is not None and seen.received_at is not None:
+            high = F.struct(
+                ntz_literal(seen.received_at).alias("received_at"),
+                F.lit(seen.file_name).alias("file_name"),
+                F.lit(seen.line_no).cast("bigint").alias("line_no"),
+            )
+            new = batch.where(F.col("first_key") > high)
+        new.select("r.*").write.mode("overwrite").parquet(f"{rows_path}/epoch={epoch}")
+        latest = batch.agg(F.max("last_key").alias("k")).first().k
+        if seen is not None and seen.received_at is not None and (latest is None or tuple(latest) < tuple(seen)):
+            latest = seen
+        row = tuple(latest) if latest is not None else (None, None, None)
+        spark.createDataFrame([row], "received_at timestamp_ntz, file_name string, line_no bigint").write.mode(
+            "overwrite"
+        ).parquet(f"{state_path}/epoch={epoch}")
+
+    _run(firsts.writeStream.outputMode("update").foreachBatch(emit), f"{out}/_checkpoint")
 
 
 def read_first_versions(spark: SparkSession, out: str) -> DataFrame:

@@ -60,6 +60,9 @@ def test_first_versions(spark, tables_dir_01, landing, per_trigger):
     for oid, (_, r) in want.items():
         assert tuple(got[oid]) == tuple(r[c] for c in got[oid].__fields__)
     assert len(got) == feed_stream.read_first_versions(spark, out).count()
+    # A restart over the same files emits nothing new.
+    feed_stream.run_first_versions(spark, landing, out, per_trigger)
+    assert feed_stream.read_first_versions(spark, out).count() == len(got)
 
 
 def _not_late(spark, tables_dir):
