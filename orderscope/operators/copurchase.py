@@ -96,6 +96,7 @@ def copurchase_product_rank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_iterations: int = 1000,
+    check_every: int = 5,
 ) -> DataFrame:
     """(product_id, rank): PageRank of catalog products in the co-purchase
     graph, edges weighted by shared customers, iterated to convergence.
@@ -105,8 +106,9 @@ def copurchase_product_rank(
     is a scalar subquery spread evenly.  Every iterate (one row per
     product) is checkpointed to the shared folder before the next is
     planned: plans stay the same size, lineage is cut, and a lost executor
-    costs at most one iteration.  Iteration stops when no rank changes by
-    more than ``tolerance`` relatively.
+    costs at most one iteration.  Every ``check_every`` iterations, the run
+    stops when no rank changed by more than ``tolerance`` relatively in the
+    last iteration.
     """
     spark = orders.sparkSession
     shared_dir(spark)
@@ -127,7 +129,7 @@ def copurchase_product_rank(
 
     base = (1.0 - damping) / n
     rank = nodes.select("product_id", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_iterations):
+    for i in range(1, max_iterations + 1):
         mass = rank.join(dangling, "product_id", "left_semi").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = (
             rank.join(trans, rank.product_id == trans.src)
@@ -140,6 +142,9 @@ def copurchase_product_rank(
             (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0)) + F.lit(damping / n) * mass).alias("rank"),
         )
         new = new.checkpoint()
+        if i % check_every and i < max_iterations:
+            rank = new
+            continue
         change = (
             new.alias("new")
             .join(rank.alias("old"), "product_id")
