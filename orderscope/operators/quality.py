@@ -41,7 +41,12 @@ def column_quality_profile(orders: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(is_sentinel, F.col("n"))), F.lit(0)).cast("bigint").alias("sentinel"),
         F.count("value").alias("distinct_values"),
     )
-    return prof.select("column_name", "rows", "missing", "sentinel", "distinct_values")
+    # Every column gets a row, also for an empty table.
+    names = literal_rows(orders.sparkSession, [(c,) for c in ORDER_COLUMNS], ["column_name"])
+    return names.join(prof, "column_name", "left").select(
+        "column_name",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "missing", "sentinel", "distinct_values")],
+    )
 
 
 def dirty_flag() -> F.Column:
