@@ -22,6 +22,7 @@ not depend on how files are grouped into micro-batches.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -187,11 +188,14 @@ def run_hourly_totals(
     measures: dict,
     allowance_hours: int = 24,
     files_per_trigger: int | None = None,
+    on_close=None,
 ) -> None:
     """Totals per (window_start hour, keys) of non-late valid rows that pass
     ``row_filter``; ``measures`` maps output names to per-row values that
     are summed.  Each micro-batch adds its totals to the previous epoch's
-    and records the latest order time seen in ``state``."""
+    and records the latest order time seen in ``state``.  ``on_close``, if
+    given, is called with (totals, previous watermark, new watermark,
+    epoch) so windows that the batch closed can be acted on."""
     lines = landing_stream(spark, landing, files_per_trigger)
     valid = valid_feed_rows(parse_feed_lines(lines)).where(F.col("datetime").isNotNull())
     totals_path = f"{out}/totals"
@@ -215,6 +219,11 @@ def run_hourly_totals(
         batch_totals.write.mode("overwrite").parquet(f"{totals_path}/epoch={epoch}")
         seen = batch.agg(F.max("datetime")).first()[0]
         latest = max([t for t in (carried, seen) if t is not None], default=None)
+        if on_close is not None:
+            allowance = timedelta(hours=allowance_hours)
+            before = carried - allowance if carried is not None else None
+            after = latest - allowance if latest is not None else None
+            on_close(spark.read.parquet(f"{totals_path}/epoch={epoch}"), before, after, epoch)
         spark.createDataFrame([(latest,)], "max_datetime timestamp_ntz").write.mode("overwrite").parquet(
             f"{state_path}/epoch={epoch}"
         )
@@ -241,12 +250,47 @@ def read_hourly_category_units(spark: SparkSession, out: str) -> DataFrame:
     return t.select("window_start", "product_category", "units", "orders")
 
 
-def run_hourly_failures(spark: SparkSession, landing: str, out: str, allowance_hours: int = 24, files_per_trigger: int | None = None) -> None:
+def run_hourly_failures(
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    allowance_hours: int = 24,
+    files_per_trigger: int | None = None,
+    min_attempts: int = 10,
+    threshold: float = 0.5,
+) -> None:
+    """Hourly attempts and failures per storefront; each micro-batch also
+    appends to ``alerts`` the spiking storefront-hours whose window it
+    closed (window end at or before the new watermark, after the old one)."""
+
+    def alert(totals: DataFrame, before, after, epoch: int) -> None:
+        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+        closed = F.lit(False) if after is None else end <= ntz_literal(after)
+        if before is not None:
+            closed = closed & (end > ntz_literal(before))
+        failure_spikes(totals.where(closed), min_attempts, threshold).write.mode("overwrite").parquet(
+            f"{out}/alerts/epoch={epoch}"
+        )
+
     run_hourly_totals(
         spark, landing, out, ["website"],
         F.col("website").isNotNull() & F.col("txn_success").isin("Y", "N"),
         {"attempts": F.lit(1), "failures": F.when(F.col("txn_success") == "N", 1).otherwise(0)},
-        allowance_hours, files_per_trigger,
+        allowance_hours, files_per_trigger, on_close=alert,
+    )
+
+
+def read_failure_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """Alerts emitted so far, one row per spiking storefront-hour, with the
+    epoch (micro-batch) that closed its window."""
+    path = f"{out}/alerts"
+    eps = _epochs(spark, path)
+    if not eps:
+        return spark.createDataFrame(
+            [], "website string, window_start timestamp_ntz, attempts bigint, failures bigint, failure_rate double, epoch int"
+        )
+    return spark.read.parquet(*[f"{path}/epoch={e}" for e in eps]).withColumn(
+        "epoch", F.regexp_extract(F.input_file_name(), r"epoch=(\d+)", 1).cast("int")
     )
 
 

@@ -101,3 +101,15 @@ def test_jobs_over_table(spark, tables_dir_01):
     got = _rows(streams.streaming_category_units(spark, tables_dir_01))
     assert got == _rows(category_units(_valid(spark, tables_dir_01), ["enya"]))
     assert streams.streaming_order_dedup(spark, tables_dir_01).count() == _valid(spark, tables_dir_01).select("order_id").distinct().count()
+
+
+def test_failure_alerts_emitted_as_windows_close(spark, tables_dir_01, landing):
+    out = scratch_dir(spark, "stream-alerts")
+    feed_stream.run_hourly_failures(spark, landing, out, 24, 1, min_attempts=2, threshold=0.5)
+    alerts = feed_stream.read_failure_alerts(spark, out).collect()
+    final = {(r.website, r.window_start) for r in feed_stream.failure_spikes(feed_stream.read_hourly_totals(spark, out), 2, 0.5).collect()}
+    keys = [(r.website, r.window_start) for r in alerts]
+    # Each alert names a spiking window once, and only windows the watermark has passed.
+    assert len(keys) == len(set(keys))
+    assert set(keys) <= final
+    assert alerts
