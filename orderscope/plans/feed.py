@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderscope.functions.joins import join_dimension
 from orderscope.operators import feed_ops
 from orderscope.plans import defaults as d
 from orderscope.plans import storage
@@ -132,7 +133,7 @@ def read_resumed_orders(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], FEED_ROW_SCHEMA)
     batches = ledger.select("batch").distinct()
     rows = spark.read.option("basePath", _loaded_path(root)).parquet(_loaded_path(root))
-    return rows.join(F.broadcast(batches), "batch", "left_semi").select(*FEED_ROW_COLUMNS)
+    return join_dimension(rows, batches, "batch", how="left_semi").select(*FEED_ROW_COLUMNS)
 
 
 # --- jobs over a table folder --------------------------------------------------
