@@ -63,6 +63,7 @@ def dense_index(df: DataFrame, key: str, name: str = "idx", partitions: int | No
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("_pid", "_off")
     return (
+        # One row per partition: bounded by the partition count.
         ordered.join(F.broadcast(offsets), "_pid")
         .withColumn(name, (F.col("_off") + F.col("_pos")).cast("bigint"))
         .drop("_mid", "_pid", "_pos", "_off")

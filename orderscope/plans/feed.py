@@ -117,6 +117,7 @@ def resume_feed_load(
             break
         batch = 1 + (0 if ledger is None else ledger.agg(F.max("batch")).first()[0])
         names = spark.createDataFrame([(r.file_name, r.received_at) for r in next_files], "file_name string, received_at timestamp_ntz")
+        # At most files_per_batch names: a bounded broadcast.
         batch_lines = lines.join(F.broadcast(names.select("file_name")), "file_name", "left_semi")
         parsed = feed.parse_feed_lines(batch_lines)
         feed.valid_feed_rows(parsed).write.mode("overwrite").parquet(f"{_loaded_path(root)}/batch={batch}")

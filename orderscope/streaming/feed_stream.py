@@ -175,6 +175,7 @@ def mark_late(rows: DataFrame, carried_max, allowance_hours: int) -> DataFrame:
         "file_name",
         F.timestamp_add("HOUR", F.lit(-allowance_hours), F.greatest("_prev", carried)).alias("watermark"),
     )
+    # One row per file of the micro-batch, bounded by maxFilesPerTrigger.
     j = rows.join(F.broadcast(files), "file_name")
     return j.withColumn("late", F.coalesce(F.col("datetime") < F.col("watermark"), F.lit(False)))
 
