@@ -152,6 +152,50 @@ def customer_order_sessions(orders: DataFrame, gap_minutes: int = 30) -> DataFra
     )
 
 
+# Bands of days between consecutive orders: (label, lower bound in days).
+INTERVAL_BANDS = (("0d", 0), ("1d", 1), ("2-6d", 2), ("7-13d", 7), ("14-29d", 14), ("30-89d", 30), ("90d+", 90))
+
+
+def repeat_purchase_intervals(orders: DataFrame) -> DataFrame:
+    """(product_category, band, intervals): days from each distinct order of
+    a known customer to that customer's previous order (by time, then order
+    id; the first order has none), counted per category of the later order
+    and band of whole days.
+
+    The previous order is found as in ``customer_order_sessions``: inside
+    (customer, hour) windows, and for an hour's first order from a
+    per-customer window over hour summaries, so no task holds all of one
+    customer's orders.
+    """
+    hour = F.datediff(F.col("datetime").cast("date"), F.lit("1970-01-01").cast("date")) * 24 + F.hour("datetime")
+    shared_dir(orders.sparkSession)
+    rows = (
+        distinct_orders(orders, "customer_id", "datetime", "product_category")
+        .where(_known_customer() & F.col("datetime").isNotNull())
+        .withColumn("bucket", hour.cast("bigint"))
+        .repartition("customer_id", "bucket")
+        .checkpoint()
+    )
+    in_bucket = Window.partitionBy("customer_id", "bucket").orderBy("datetime", "order_id")
+    rows = rows.withColumn("prev", F.lag("datetime").over(in_bucket))
+    summary = rows.groupBy("customer_id", "bucket").agg(F.max("datetime").alias("last_t"))
+    summary = summary.withColumn(
+        "prev_bucket_last", F.lag("last_t").over(Window.partitionBy("customer_id").orderBy("bucket"))
+    ).drop("last_t")
+    joined = rows.join(summary, ["customer_id", "bucket"]).withColumn(
+        "prev", F.coalesce("prev", "prev_bucket_last")
+    )
+    days = F.floor(F.expr("timestampdiff(SECOND, prev, datetime)") / 86400)
+    band = F.lit(INTERVAL_BANDS[0][0])
+    for label, lo in INTERVAL_BANDS[1:]:
+        band = F.when(days >= lo, F.lit(label)).otherwise(band)
+    return (
+        joined.where(F.col("prev").isNotNull() & F.col("product_category").isNotNull())
+        .groupBy("product_category", band.alias("band"))
+        .agg(F.count("*").alias("intervals"))
+    )
+
+
 def customer_lifetime_value(orders: DataFrame) -> DataFrame:
     """(cohort, months_since, cohort_customers, revenue, cumulative_revenue):
     paid revenue of each first-order-month cohort by months since its first
@@ -234,3 +278,16 @@ SELECT printf('%04d-%02d', a.c // 12, a.c % 12 + 1) AS cohort, a.months_since, s
          AS cumulative_revenue
 FROM a JOIN s USING (c)
 """
+
+REPEAT_PURCHASE_INTERVALS_SQL = """
+WITH d AS (SELECT DISTINCT order_id, customer_id, datetime, product_category FROM order_records
+           WHERE customer_id <> -1 AND datetime IS NOT NULL),
+l AS (SELECT *, LAG(datetime) OVER (PARTITION BY customer_id ORDER BY datetime, order_id) AS prev FROM d),
+g AS (SELECT product_category, floor(date_diff('second', prev, datetime) / 86400) AS days FROM l
+      WHERE prev IS NOT NULL AND product_category IS NOT NULL)
+SELECT product_category,
+       CASE WHEN days >= 90 THEN '90d+' WHEN days >= 30 THEN '30-89d' WHEN days >= 14 THEN '14-29d'
+            WHEN days >= 7 THEN '7-13d' WHEN days >= 2 THEN '2-6d' WHEN days >= 1 THEN '1d' ELSE '0d' END AS band,
+       COUNT(*) AS intervals
+FROM g GROUP BY 1, 2
+"""

@@ -75,3 +75,7 @@ def order_value_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_lifetime_value(order_records(spark, tables_dir))
+
+
+def repeat_purchase_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.repeat_purchase_intervals(order_records(spark, tables_dir))

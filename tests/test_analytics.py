@@ -181,3 +181,4 @@ def test_added_queries_match_sql(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
     assert_same(analytics.order_value_distribution(spark, tables), tables, payments.ORDER_VALUE_DISTRIBUTION_SQL)
     assert_same(analytics.customer_lifetime_value(spark, tables), tables, customers.CUSTOMER_LIFETIME_VALUE_SQL)
+    assert_same(analytics.repeat_purchase_intervals(spark, tables), tables, customers.REPEAT_PURCHASE_INTERVALS_SQL)
