@@ -140,15 +140,19 @@ def read_resumed_orders(spark: SparkSession, root: str) -> DataFrame:
 # --- jobs over a table folder --------------------------------------------------
 
 
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.spread_lines(order_feed_lines(spark, tables_dir))
+
+
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.parse_feed_lines(order_feed_lines(spark, tables_dir))
+    return feed.parse_feed_lines(_lines(spark, tables_dir))
 
 
 def load_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the valid landed lines; the load and its quarantine are
     written under the session's shared folder."""
     out = output_dir(spark, "feed_load", storage.key_of(tables_dir))
-    land_feed(order_feed_lines(spark, tables_dir), out)
+    land_feed(_lines(spark, tables_dir), out)
     return read_landed_orders(spark, out)
 
 
@@ -182,7 +186,7 @@ def upsert_feed_into_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = output_dir(spark, "orders_table", storage.key_of(tables_dir))
     seed_versioned_table(spark, root, order_records(spark, tables_dir))
     quarantine = output_dir(spark, "orders_table_quarantine", storage.key_of(tables_dir))
-    target = merge_feed_into_table(spark, root, order_feed_lines(spark, tables_dir), quarantine)
+    target = merge_feed_into_table(spark, root, _lines(spark, tables_dir), quarantine)
     return spark.read.parquet(target).select(*ORDER_COLUMNS)
 
 

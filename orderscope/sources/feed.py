@@ -137,6 +137,18 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Raw lines spread over at least the cluster's parallelism before
+    parsing.  Parsing is CPU-bound, and a landed file stored as one large
+    row group would otherwise be parsed by a single task; input that is
+    already split at least that wide is returned unchanged (no shuffle).
+    Batch DataFrames only."""
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.isStreaming or lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target)
+
+
 def valid_feed_rows(parsed: DataFrame) -> DataFrame:
     """Rows of valid lines: the 16 order columns and the line's lineage."""
     return parsed.where(F.col("reason").isNull()).select(
