@@ -93,19 +93,21 @@ def city_category_units(orders: DataFrame, denylist: Iterable[str]) -> DataFrame
 def country_category_rollup(orders: DataFrame, denylist: Iterable[str]) -> DataFrame:
     """Units per (country, category) with per-country subtotals and a total.
 
-    One ``rollup`` aggregation: Spark expands each row into its three
-    grouping sets before the partial aggregate, so the three levels come
-    from one scan and one shuffle.
+    The order rows are aggregated once to (country, category); the country
+    subtotals and the grand total are sums over that small table (the three
+    levels share one shuffle of order rows).  The total comes from a global
+    aggregate, so it exists even when no row is kept.
     """
     rows = country_report_rows(orders.select("product_category", "country", "qty"), denylist)
-    agg = rows.rollup("country", "product_category").agg(
-        F.sum("qty").cast("bigint").alias("quantity"),
-        F.grouping_id().alias("_gid"),
+    detail = rows.groupBy("country", "product_category").agg(F.sum("qty").cast("bigint").alias("quantity"))
+    per_country = detail.groupBy("country").agg(F.sum("quantity").cast("bigint").alias("quantity"))
+    total = detail.agg(F.sum("quantity").cast("bigint").alias("quantity"))
+    null_text = F.lit(None).cast("string")
+    return (
+        detail.select(F.lit("detail").alias("level"), "country", "product_category", "quantity")
+        .unionByName(per_country.select(F.lit("country").alias("level"), "country", null_text.alias("product_category"), "quantity"))
+        .unionByName(total.select(F.lit("total").alias("level"), null_text.alias("country"), null_text.alias("product_category"), "quantity"))
     )
-    level = (
-        F.when(F.col("_gid") == 0, "detail").when(F.col("_gid") == 1, "country").otherwise("total")
-    )
-    return agg.select(level.alias("level"), "country", "product_category", "quantity")
 
 
 CATEGORY_UNITS_SQL = """

@@ -9,6 +9,8 @@ def test_empty_orders(spark):
     empty = spark.createDataFrame([], ORDER_SCHEMA)
     assert reports.category_units(empty, ["enya"]).count() == 0
     assert reports.city_category_units(empty, ["enya"]).count() == 0
+    rollup = reports.country_category_rollup(empty, ["enya"]).collect()
+    assert [(r.level, r.quantity) for r in rollup] == [("total", None)]
     monthly = trends.product_monthly_trends(empty, ["Mop", "Glue"], 2021).collect()
     assert len(monthly) == 24 and all(r.avg_qty == 0.0 for r in monthly)
     assert trends.avg_qty_or_zero(empty, "Mop", 2021, 1).first().avg_qty == 0.0
