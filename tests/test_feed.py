@@ -59,3 +59,26 @@ def test_parser_edge_lines(spark):
     assert got[3].product_name == 'Notebook, A5 "dot grid"'
     assert got[4].customer_name == "null" and got[4].country is None
     assert str(got[1].datetime) == "2021-03-14 02:30:00.001000"
+
+
+def test_landed_files_round_trip(spark, tmp_path):
+    import os
+
+    from orderscope.sources.landing import read_landed_files
+
+    good = "1,2,Ana,3,Mop,Home,card,4,5.5,2021-03-14T02:30:00.001Z,Canada,Vancouver,a.example,1,Y,N/A"
+    # Two landed files made up for the test: a BOM and CRLF endings in one,
+    # a header, a blank line and no final newline in the other.
+    (tmp_path / "a.csv").write_bytes(("﻿" + good + "\r\n" + good.replace(",4,", ",5,") + "\r\n").encode("utf-8"))
+    (tmp_path / "b.csv").write_bytes((",".join(ORDER_COLUMNS) + "\n\n" + good.replace("1,2,", "7,2,")).encode("utf-8"))
+    (tmp_path / "notes.txt").write_text("not an order file\n")
+    os.utime(tmp_path / "a.csv", (1669881600, 1669881600))
+    lines = read_landed_files(spark, str(tmp_path))
+    got = sorted((os.path.basename(r.file_name), r.line_no) for r in lines.collect())
+    assert got == [("a.csv", 1), ("a.csv", 2), ("b.csv", 1), ("b.csv", 2), ("b.csv", 3)]
+    received = {os.path.basename(r.file_name): r.received_at for r in lines.collect()}
+    assert str(received["a.csv"]) == "2022-12-01 08:00:00"
+    parsed = {(os.path.basename(r.file_name), r.line_no): r for r in feed.parse_feed_lines(lines).collect()}
+    assert parsed[("a.csv", 1)].reason is None and parsed[("a.csv", 2)].qty == 5
+    assert parsed[("b.csv", 1)].reason == "header" and parsed[("b.csv", 2)].reason == "empty"
+    assert parsed[("b.csv", 3)].order_id == 7
