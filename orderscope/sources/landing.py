@@ -16,12 +16,9 @@ from pyspark.sql import functions as F
 _EPOCH = "1970-01-01 00:00:00"
 
 
-def read_landed_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """(file_name, line_no, line, received_at) for every line of every file
-    matching ``pattern`` under ``folder``.  Lines are split at line feeds;
-    a carriage return before it stays in the line (the parser drops one);
-    the empty piece after a final line feed is not a line."""
-    raw = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
+def lines_of_files(raw: DataFrame) -> DataFrame:
+    """Feed lines of whole-file text rows (``value``) read from files; works
+    on batch and streaming DataFrames alike."""
     files = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.timestamp_add(
@@ -34,3 +31,21 @@ def read_landed_files(spark: SparkSession, folder: str, pattern: str = "*.csv")
     return pieces.where(~last_empty).select(
         "file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line", "received_at"
     )
+
+
+def read_landed_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """(file_name, line_no, line, received_at) for every line of every file
+    matching ``pattern`` under ``folder``.  Lines are split at line feeds;
+    a carriage return before it stays in the line (the parser drops one);
+    the empty piece after a final line feed is not a line."""
+    return lines_of_files(spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True))
+
+
+def landed_files_stream(spark: SparkSession, folder: str, pattern: str = "*.csv", files_per_trigger: int = 1000) -> DataFrame:
+    """The same lines as a stream: new files are picked up as they land."""
+    raw = (
+        spark.readStream.option("pathGlobFilter", pattern)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .text(folder, wholetext=True)
+    )
+    return lines_of_files(raw)

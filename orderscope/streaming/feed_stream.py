@@ -34,6 +34,7 @@ from orderscope.operators.reports import country_report_rows
 from orderscope.plans import storage
 from orderscope.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderscope.sources.feed import parse_feed_lines, valid_feed_rows
+from orderscope.sources.landing import landed_files_stream
 
 FEED_LINE_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp_ntz"
 
@@ -44,8 +45,15 @@ DEFAULT_FILES_PER_TRIGGER = 1000
 
 
 def landing_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Feed lines of a landing folder (or glob) as a stream.  A single file
-    is streamed from its folder with a file-name filter."""
+    """Feed lines of a landing folder (or glob) as a stream: Parquet feed
+    lines, or raw CSV files (every visible file of the folder) when the
+    location is given as ``csv:<folder>``.
+    A single Parquet file is streamed from its folder with a file-name
+    filter."""
+    if landing.startswith("csv:"):
+        return landed_files_stream(
+            spark, landing[4:], pattern="*", files_per_trigger=files_per_trigger or DEFAULT_FILES_PER_TRIGGER
+        )
     reader = spark.readStream.schema(FEED_LINE_SCHEMA).option(
         "maxFilesPerTrigger", files_per_trigger or DEFAULT_FILES_PER_TRIGGER
     )

@@ -113,3 +113,20 @@ def test_failure_alerts_emitted_as_windows_close(spark, tables_dir_01, landing):
     assert len(keys) == len(set(keys))
     assert set(keys) <= final
     assert alerts
+
+
+def test_category_totals_from_raw_csv_landing(spark, tables_dir_01):
+    from orderscope.sources.landing import read_landed_files
+
+    # The order table written as raw CSV files into a landing folder.
+    folder = scratch_dir(spark, "csv-landing")
+    from orderscope.sources.csv_io import order_csv_lines
+    from orderscope.sources.tables import order_records
+
+    order_csv_lines(order_records(spark, tables_dir_01)).repartition(3).write.text(folder)
+    out = scratch_dir(spark, "stream-csv")
+    feed_stream.run_category_totals(spark, "csv:" + folder, out, ["enya"], None)
+    got = _rows(feed_stream.read_category_totals(spark, out))
+    want = _rows(category_units(feed.load_order_feed(read_landed_files(spark, folder, "part-*")), ["enya"]))
+    assert got == want
+    assert got == _rows(category_units(order_records(spark, tables_dir_01), ["enya"]))
