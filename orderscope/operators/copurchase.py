@@ -94,7 +94,7 @@ def copurchase_product_rank(
     orders: DataFrame,
     catalog: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
     max_iterations: int = 1000,
     check_every: int = 5,
 ) -> DataFrame:
