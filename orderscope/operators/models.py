@@ -56,7 +56,7 @@ def failure_pipeline() -> Pipeline:
     )
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in FAILURE_CATEGORICAL], outputCols=[f"{c}_v" for c in FAILURE_CATEGORICAL])
     asm = VectorAssembler(inputCols=[f"{c}_v" for c in FAILURE_CATEGORICAL] + list(FAILURE_NUMERIC), outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, tol=1e-5, regParam=1e-4)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=15, tol=1e-5, regParam=1e-4)
     return Pipeline(stages=[idx, enc, asm, lr])
 
 
