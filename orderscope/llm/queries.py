@@ -11,9 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderscope.llm.language_model import score_documents, train_language_model
 from orderscope.llm.mixing import draw_mix, mixed_amounts
+from orderscope.llm.near_duplicates import near_duplicates
 from orderscope.llm.packing import pack_documents
+from orderscope.llm.repeated_spans import remove_repeated_spans
 from orderscope.llm.rules import BASE_MEASURES, judge_quality
+from orderscope.llm.search import search_documents
 from orderscope.llm.token_counts import count_tokens
 from orderscope.llm.token_shards import read_token_shards, write_token_shards
 from orderscope.llm.tokens import read_tokenizer
@@ -74,3 +78,26 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all sources, weighted 1, 2, 3 in turn, takes from each document."""
     return mixed_amounts(draw_mix(documents(spark, tables_dir)))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates(documents(spark, tables_dir))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text without the passages that an earlier document has."""
+    return remove_repeated_spans(documents(spark, tables_dir)).select("doc_id", "text", "n_sentences", "n_removed")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches among all documents for every twentieth document as a query."""
+    docs = documents(spark, tables_dir)
+    queries = docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return search_documents(docs, queries, k=10)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a language model trained on all documents predicts each of them."""
+    docs = documents(spark, tables_dir)
+    return score_documents(docs, train_language_model(docs))

@@ -62,7 +62,7 @@ class Words:
             origin = self.starts[first]
             last = max(first + 1, int(np.searchsorted(self.ends, origin + _SEGMENT_BYTES, "right")))
             size = int(self.ends[last - 1] - origin)
-            power, inverse = _powers(size)
+            power, inverse = powers(size)
             sums = np.zeros(size + 1, np.uint64)
             np.cumsum(value[self.data[origin : origin + size]] * power[:size], out=sums[1:])
             a, b = self.starts[first:last] - origin, self.ends[first:last] - origin
@@ -71,7 +71,8 @@ class Words:
         return mix64(out)
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of a fixed odd number, and of its inverse modulo 2**64."""
     cache = worker_cache()
     if len(cache.get("powers", ((), ()))[0]) < size:
         n = max(size, _SEGMENT_BYTES)
