@@ -5,11 +5,11 @@ All links are found, without comparing all pairs:
 1. A shingle that only one distinct text has cannot be shared, so a text with too
    few shared shingles has no link.  One shuffle of packed shingle hashes finds
    the shared ones; texts of which enough is shared go on, with those shingles.
-2. Similar texts are put into groups: texts with an equal smallest hash are
-   compared with one of them, and verified links are merged.
-3. The groups' token sets form a matrix of tokens and groups.  A text can only
-   link to a group that holds enough of its shingles; only such groups are opened
-   and their members compared.
+2. Similar texts are put into groups: texts that share a token are compared with a
+   few of them, and verified links are merged.
+3. A matrix of tokens and groups holds the union of each group's tokens, with the
+   most that a member can share from that token on.  It bounds the overlap of a text
+   with a group; only groups whose bound suffices are opened and their members compared.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from orderscope.llm.words import Words, mix64, split_words
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-GROUPING_ROUNDS = 4
+HEADS = 4
 _BATCH_TOKENS = 4_000_000
 _SET_BYTES = 16  # 12 of a digest, then the number of shingles
 _MANY = bytes(_SET_BYTES)  # stands for "more than one text"
@@ -139,52 +139,63 @@ def _similar(a: str, b: str, percent: int) -> Column:
     return common * 100 >= (F.col(f"{a}.n") + F.col(f"{b}.n") - common) * percent
 
 
-def _grouping_links(texts: DataFrame, percent: int, seed: int) -> DataFrame:
-    """Verified links of texts to one text with the same smallest token hash."""
-    key = F.array_min(F.transform("tokens", lambda t: F.xxhash64(t, F.lit(seed))))
-    keyed = texts.select(key.alias("key"), F.struct("node", "n", "tokens").alias("x"))
-    heads = keyed.groupBy("key").agg(F.min_by("x", F.xxhash64("x.node", F.lit(seed))).alias("head"), F.count("*").alias("size"))
-    heads = heads.where("size > 1").drop("size")
-    return keyed.join(heads, "key").where("x.node <> head.node").where(_similar("x", "head", percent)).select(
-        F.col("x.node").alias("a"), F.col("head.node").alias("b")
-    )
-
-
-def _links_between_groups(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All links between texts of different groups.
+def _first_tokens(texts: DataFrame, percent: int) -> DataFrame:
+    """The tokens of each text by which all similar texts can be found.
 
     In an order of tokens that all texts share, two similar texts have a token in
     common among the first ones of both, as many as can be missing and one more.
-    Tokens of one text alone come first in that order.
+    Tokens of one text alone come first in that order, then the shared ones.
+    ``left`` is the number of tokens from this one on.
     """
     spare = F.size("tokens") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
-    grouped = texts.join(groups.withColumnRenamed("root", "g"), "node", "left").withColumn("g", F.coalesce("g", "node"))
-    firsts = grouped.select("node", "n", "g", F.explode(F.slice(F.sort_array("tokens"), F.lit(1), spare)).alias("token"))
-    across = firsts.groupBy("token").agg(F.min("g").alias("lo"), F.max("g").alias("hi")).where("lo <> hi").select("token")
-    met = stored(firsts.join(across, "token"), "tokens_between_groups")
-
-    # Which groups hold which tokens, for the tokens of texts that met another group.
-    holders = met.select("token", F.col("g").alias("other")).distinct()
-    asked = met.join(holders, "token").where("g <> other").select("node", "other").distinct()
-    matrix = grouped.join(asked.select(F.col("other").alias("g")).distinct(), "g", "left_semi")
-    matrix = matrix.select(F.col("g").alias("other"), F.explode("tokens").alias("token")).distinct()
-    queries = grouped.select("node", "n", F.explode("tokens").alias("token")).join(asked, "node")
-    held = queries.join(matrix, ["other", "token"]).groupBy("node", "n", "other").agg(F.count("*").alias("held"))
-    opened = held.where(F.col("held") * 100 >= F.col("n") * percent).select("node", "other")
-
-    left, right = met.select("token", "node", "g", "n"), met.select("token", F.col("node").alias("mate"), F.col("g").alias("other"), F.col("n").alias("m"))
-    near = left.join(right, "token").where("g < other").where(f"least(n, m) * 100 >= greatest(n, m) * {percent}")
-    pairs = near.select("node", "other", "mate").distinct().join(opened, ["node", "other"], "left_semi")
+    firsts = F.posexplode(F.slice(F.sort_array("tokens"), F.lit(1), spare)).alias("at", "token")
+    return texts.select("node", "n", F.size("tokens").alias("shared"), firsts).select(
+        "node", "n", "token", (F.col("shared") - F.col("at")).alias("left")
+    )
+
+
+def _can_be_similar(percent: int) -> str:
+    """If the first common token of two texts (n, left) and (m, rest) is this one, they
+    have at most the fewer of the tokens left in common."""
+    return f"least(left, rest) * {100 + percent} >= (n + m) * {percent}"
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Of pairs (node, mate), the links."""
     full = texts.select("node", F.struct("n", "tokens").alias("x"))
     both = pairs.join(full, "node").join(full.select(F.col("node").alias("mate"), F.col("x").alias("y")), "mate")
     return both.where(_similar("x", "y", percent)).select(F.col("node").alias("a"), F.col("mate").alias("b"))
 
 
+def _links_to_heads(firsts: DataFrame, texts: DataFrame, percent: int, heads: int) -> DataFrame:
+    """Links of texts to those that rank first among the texts with one of their tokens,
+    in each of a few pseudorandom rankings."""
+    row = F.struct(F.col("node").alias("mate"), F.col("n").alias("m"), F.col("left").alias("rest"))
+    chosen = [F.min_by(row, F.xxhash64("node", F.lit(seed))) for seed in range(heads)]
+    best = firsts.groupBy("token").agg(F.array_distinct(F.array(*chosen)).alias("heads"), F.count("*").alias("size"))
+    best = best.where("size > 1").select("token", F.inline("heads"))
+    near = firsts.join(best, "token").where("node <> mate").where(_can_be_similar(percent))
+    return _verified(near.select("node", "mate").distinct(), texts, percent)
+
+
+def _links_between_groups(firsts: DataFrame, texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All links between texts of different groups."""
+    grouped = firsts.join(groups.select("node", F.col("root").alias("g")), "node", "left").withColumn("g", F.coalesce("g", "node"))
+    across = grouped.groupBy("token").agg(F.min("g").alias("lo"), F.max("g").alias("hi")).where("lo <> hi").select("token")
+    met = stored(grouped.join(across, "token"), "tokens_between_groups")
+    matrix = met.groupBy("token", F.col("g").alias("other")).agg(F.max("left").alias("rest"), F.min("n").alias("m"))
+    qualified = met.join(matrix, "token").where("g < other").where(_can_be_similar(percent))
+    opened = qualified.select("token", "node", "n", "left", "other")
+    members = met.select("token", F.col("g").alias("other"), F.col("node").alias("mate"), F.col("n").alias("m"), F.col("left").alias("rest"))
+    near = opened.join(members, ["token", "other"]).where(_can_be_similar(percent))
+    return _verified(near.select("node", "mate").distinct(), texts, percent)
+
+
 def near_duplicates(
     docs: DataFrame,
     width: int = SHINGLE_WORDS,
     percent: int = PERCENT,
-    rounds: int = GROUPING_ROUNDS,
+    heads: int = HEADS,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -239,11 +250,9 @@ def near_duplicates(
     texts = texts.where(F.size("tokens") * 100 >= F.col("n") * percent)
     texts = stored(texts.withColumn("node", F.monotonically_increasing_id()), "similar_texts")
 
-    links = _grouping_links(texts, percent, 0)
-    for seed in range(1, rounds):
-        links = links.union(_grouping_links(texts, percent, seed))
-    groups = connected_components(links)
-    between = _links_between_groups(texts, groups, percent)
+    firsts = stored(_first_tokens(texts, percent), "first_tokens")
+    groups = connected_components(_links_to_heads(firsts, texts, percent, heads))
+    between = _links_between_groups(firsts, texts, groups, percent)
     roots = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(between))
 
     numbered = texts.select("set_id", "node").join(roots, "node", "left").select("set_id", F.coalesce("root", "node").alias("root"))
