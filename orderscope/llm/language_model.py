@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderscope.llm.documents import text_bytes
-from orderscope.llm.words import Words, split_words
+from orderscope.llm.words import Words, in_pieces, split_words
 
 CLASSES = 128
 HIDDEN = 16
@@ -132,7 +132,7 @@ def train_network(docs: DataFrame, text: str, vocabulary: Vocabulary, rounds: in
 
         def trained(batches: Iterator[pa.RecordBatch], start: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
             network, seen = WindowNetwork(classes, start), 0
-            for batch in batches:
+            for batch in in_pieces(batches):
                 words = split_words(batch.column(0))
                 own = vocabulary.classes(words.hashes(lower=True))
                 near = neighbours(words, own, classes)
@@ -167,7 +167,7 @@ def score_documents(
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = len(vocabulary.frequent) + 1
         network = WindowNetwork(classes, weights)
-        for batch in batches:
+        for batch in in_pieces(batches):
             words = split_words(batch.column(1))
             hashes = words.hashes(lower=True)
             own = vocabulary.classes(hashes)

@@ -25,12 +25,12 @@ from pyspark.sql import types as T
 
 from orderscope.llm.components import connected_components
 from orderscope.llm.documents import parts_for, stored, text_bytes
-from orderscope.llm.words import Words, mix64, split_words
+from orderscope.llm.words import Words, in_pieces, mix64, split_words
 
 SHINGLE_WORDS = 5
 PERCENT = 75
 HEADS = 4
-_BATCH_TOKENS = 4_000_000
+_BATCH_TOKENS = 2_000_000
 _SET_BYTES = 16  # 12 of a digest, then the number of shingles
 _MANY = bytes(_SET_BYTES)  # stands for "more than one text"
 
@@ -74,12 +74,27 @@ def _unpack(data: bytes) -> np.ndarray:
 _PACKED = "bucket long, known boolean, tokens binary, owners binary, sets binary"
 
 
-def _packed_rows(sets: dict[bytes, np.ndarray], buckets: int) -> Iterator[tuple]:
+def _packed(bucket: np.ndarray, known: bool, tokens: np.ndarray, owners: np.ndarray, ids: list[bytes]) -> Iterator[tuple]:
+    """One row for each bucket: its tokens and which of the texts ``ids`` each is in."""
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.append(np.flatnonzero(np.append(True, np.diff(bucket[order]) > 0)), len(order)) if len(order) else []
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        at = order[a:b]
+        used, local = np.unique(owners[at], return_inverse=True)
+        local = local.astype("<u2" if len(used) < 1 << 16 else "<u4")
+        yield int(bucket[at[0]]), known, _pack(tokens[at]), local.tobytes(), b"".join(ids[i] for i in used)
+
+
+def _bucket_of_set(ids: list[bytes], buckets: int) -> np.ndarray:
+    return np.array([int.from_bytes(i[:6], "big") % buckets for i in ids], np.int64)
+
+
+def _packed_sets(sets: dict[bytes, np.ndarray], buckets: int) -> Iterator[tuple]:
     """Tokens with the texts they are in, packed by bucket.
 
     Tokens of one text go to a bucket by token.  For tokens that several of these
-    texts have, the bucket only learns that, however many texts there are; their
-    texts' own buckets get them as known to be shared.
+    texts have, the bucket only learns that, however many texts there are; they go to
+    their texts' own buckets as known to be shared.
     """
     ids = [*sets, _MANY]
     tokens = np.concatenate(list(sets.values()))
@@ -88,26 +103,16 @@ def _packed_rows(sets: dict[bytes, np.ndarray], buckets: int) -> Iterator[tuple]
     tokens, owners = tokens[order], owners[order]
     same = tokens[1:] == tokens[:-1]
     shared = np.append(same, False) | np.append(False, same)
-
-    def rows(bucket: np.ndarray, known: bool, t: np.ndarray, o: np.ndarray) -> Iterator[tuple]:
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        for b in np.flatnonzero(np.diff(cuts)).tolist():
-            at = order[cuts[b] : cuts[b + 1]]
-            used, local = np.unique(o[at], return_inverse=True)
-            local = local.astype("<u2" if len(used) < 1 << 16 else "<u4")
-            yield b, known, _pack(t[at]), local.tobytes(), b"".join(ids[i] for i in used)
-
     first = shared & np.append(True, ~same)
     sent = ~shared | first
-    by_token = (tokens >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    yield from rows(by_token[sent], False, tokens[sent], np.where(first, len(sets), owners)[sent])
-    by_set = np.array([int.from_bytes(i[:6], "big") % buckets for i in ids])
-    yield from rows(by_set[owners[shared]], True, tokens[shared], owners[shared])
+    by_token = ((tokens >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    yield from _packed(by_token[sent], False, tokens[sent], np.where(first, len(sets), owners)[sent], ids)
+    yield from _packed(_bucket_of_set(ids, buckets)[owners[shared]], True, tokens[shared], owners[shared], ids)
 
 
-def _shared_tokens(bucket: pa.Table) -> pa.Table:
-    """Of the tokens of a bucket, those in more than one text: a row for each text."""
+def _unpacked(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """The distinct (token, text) of a bucket in ascending order, whether each is known to
+    be shared, and the texts' ids."""
     tokens, owners, known, sets, n = [], [], [], [], 0
     for row in bucket.to_pylist():
         t = _unpack(row["tokens"])
@@ -117,20 +122,39 @@ def _shared_tokens(bucket: pa.Table) -> pa.Table:
         known.append(np.full(len(t), row["known"]))
         sets.append(row["sets"])
         n += len(row["sets"]) // _SET_BYTES
-    ids = np.frombuffer(b"".join(sets), f"V{_SET_BYTES}")
-    names, first, number = np.unique(ids.view(">u8")[::2].astype(np.uint64), return_index=True, return_inverse=True)
+    data = b"".join(sets)
+    _, first, number = np.unique(np.frombuffer(data, ">u8")[::2].astype(np.uint64), return_index=True, return_inverse=True)
     t, o, k = np.concatenate(tokens), number[np.concatenate(owners)], np.concatenate(known)
     order = np.lexsort((o, t))
     t, o, k = t[order], o[order], k[order]
     new = np.append(True, (t[1:] != t[:-1]) | (o[1:] != o[:-1]))
-    t, o, k = t[new], o[new], k[new]
+    return t[new], o[new], k[new], [data[i * _SET_BYTES : (i + 1) * _SET_BYTES] for i in first.tolist()]
+
+
+def _table(rows: Iterator[tuple]) -> pa.Table:
+    kinds = [("bucket", pa.int64()), ("known", pa.bool_()), ("tokens", pa.binary()), ("owners", pa.binary()), ("sets", pa.binary())]
+    columns = list(zip(*rows, strict=True)) or [()] * len(kinds)
+    return pa.table([pa.array(c, kind) for c, (_, kind) in zip(columns, kinds, strict=True)], [name for name, _ in kinds])
+
+
+def _shared_tokens(bucket: pa.Table, buckets: int) -> pa.Table:
+    """Of the tokens of a bucket, those in more than one text, packed for their texts' buckets."""
+    t, o, known, ids = _unpacked(bucket)
     same = t[1:] == t[:-1]
-    found = (k | np.append(same, False) | np.append(False, same)) & (names[o] != 0)
-    t, o = t[found], o[found]
+    many = np.array([i == _MANY for i in ids])
+    found = (known | np.append(same, False) | np.append(False, same)) & ~many[o]
+    return _table(_packed(_bucket_of_set(ids, buckets)[o[found]], True, t[found], o[found], ids))
+
+
+def _texts_sharing(bucket: pa.Table, percent: int) -> pa.Table:
+    """The texts of a bucket of which at least ``percent`` percent of the tokens are shared."""
+    t, o, _, ids = _unpacked(bucket)
     order = np.argsort(o, kind="stable")
-    texts, begins = np.unique(o[order], return_index=True)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(o)), pa.int32()), pa.array(t[order].view(np.int64)))
-    return pa.table({"set_id": pa.array([ids[first[i]].tobytes() for i in texts], pa.binary()), "tokens": lists})
+    cuts = np.searchsorted(o[order], np.arange(len(ids) + 1))
+    n = np.array([int.from_bytes(i[12:], "big") for i in ids])
+    enough = np.flatnonzero(np.diff(cuts) * 100 >= n * percent)
+    tokens = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(t[order].view(np.int64))).take(pa.array(enough))
+    return pa.table({"set_id": pa.array([ids[i] for i in enough], pa.binary()), "n": pa.array(n[enough], pa.int64()), "tokens": tokens})
 
 
 def _similar(a: str, b: str, percent: int) -> Column:
@@ -211,7 +235,7 @@ def near_duplicates(
     given = docs.select(docs[doc_id].alias("doc_id"), text_bytes(docs, text).alias("text"))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             sets = shingle_sets(split_words(batch.column(1)), width)
             ids = pa.array([_set_id(s) if len(s) else None for s in sets], pa.binary())
             sizes = pa.array([len(s) for s in sets], pa.int64())
@@ -225,29 +249,20 @@ def near_duplicates(
         sets: dict[bytes, np.ndarray] = {}
         size = 0
 
-        def flushed() -> pa.RecordBatch:
-            columns = list(zip(*_packed_rows(sets, buckets), strict=True))
-            kinds = [pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()]
-            names = ["bucket", "known", "tokens", "owners", "sets"]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
-
-        for batch in batches:
+        for batch in in_pieces(batches):
             for found in shingle_sets(split_words(batch.column(0)), width):
                 if len(found) and (name := _set_id(found)) not in sets:
                     sets[name] = found
                     size += len(found)
                 if size >= _BATCH_TOKENS:
-                    yield flushed()
+                    yield from _table(_packed_sets(sets, buckets)).to_batches()
                     sets, size = {}, 0
         if sets:
-            yield flushed()
+            yield from _table(_packed_sets(sets, buckets)).to_batches()
 
-    shared = given.select("text").mapInArrow(packed, _PACKED).groupBy("bucket").applyInArrow(
-        _shared_tokens, "set_id binary, tokens array<long>"
-    )
-    texts = shared.groupBy("set_id").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens"))
-    texts = texts.withColumn("n", F.conv(F.hex(F.substring("set_id", 13, 4)), 16, 10).cast("long"))
-    texts = texts.where(F.size("tokens") * 100 >= F.col("n") * percent)
+    tokens = given.select("text").mapInArrow(packed, _PACKED)
+    shared = tokens.groupBy("bucket").applyInArrow(lambda bucket: _shared_tokens(bucket, buckets), _PACKED)
+    texts = shared.groupBy("bucket").applyInArrow(lambda b: _texts_sharing(b, percent), "set_id binary, n long, tokens array<long>")
     texts = stored(texts.withColumn("node", F.monotonically_increasing_id()), "similar_texts")
 
     firsts = stored(_first_tokens(texts, percent), "first_tokens")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderscope.llm.documents import stored, text_bytes
-from orderscope.llm.words import Words, mix64, powers, split_words
+from orderscope.llm.words import Words, in_pieces, mix64, powers, split_words
 
 RUN_SENTENCES = 3
 RUN_WORDS = 25
@@ -107,7 +107,7 @@ def remove_repeated_spans(
     )
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             words = split_words(batch.column(2))
             hashes = words.hashes(lower=True)
             found = sentence_runs(words, hashes, sentence_starts(words, hashes), sentences, least_words)
@@ -129,7 +129,7 @@ def remove_repeated_spans(
     marked = given.join(cuts, same, "left").select("text", "cuts", "others")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             texts = batch.column(0)
             words = split_words(texts)
             starts = sentence_starts(words, words.hashes(lower=True))

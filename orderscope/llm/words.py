@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 import types
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -100,6 +101,13 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, cuts, np.searchsorted(starts, cuts), starts, ends)
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, to bound the memory of array work on texts."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def worker_cache() -> dict:
     """A dict that lives as long as the Python worker, across its tasks."""
     name = "_orderscope_worker_cache"
