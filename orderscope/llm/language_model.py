@@ -82,11 +82,12 @@ class WindowNetwork:
         error[rows, target] -= 1
         error /= len(target)
         back = (error @ self.out.T) * (1 - hidden * hidden)
-        embed = np.empty_like(self.embed)
-        for k in range(len(near)):
-            chosen = np.zeros((len(target), self.embed.shape[1]), np.float32)
-            chosen[rows, near[k]] = 1
-            embed[k] = chosen.T @ back
+        embed = np.zeros_like(self.embed)
+        for k, classes in enumerate(near.astype(np.int16)):
+            order = np.argsort(classes, kind="stable")
+            ranked = classes[order]
+            first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+            embed[k, ranked[first]] = np.add.reduceat(back[order], first, axis=0)
         slope = np.concatenate([embed.ravel(), (hidden.T @ error).ravel(), error.sum(axis=0)])
         self.squares += slope * slope
         self.weights -= rate * slope / np.sqrt(self.squares)
