@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderscope.session import shared_dir
+
 _MANTISSA = (1 << 53) - 1
 
 
@@ -26,6 +28,16 @@ def uniform01(seed: int, tag: str, key: str | Column) -> Column:
     return (F.shiftright(keyed_hash(seed, tag, key), 11).bitwiseAND(F.lit(_MANTISSA))) / F.lit(float(1 << 53))
 
 
+def with_copy_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``, a key for draws that tells repeated rows apart.
+
+    It is made of ``key`` and the number of the row among those that share it, so
+    copies draw independently and the files a table is split into do not matter.
+    """
+    copies = Window.partitionBy(key).orderBy(F.xxhash64(*df.columns))
+    return df.withColumn(name, F.xxhash64(F.col(key), F.row_number().over(copies)))
+
+
 def draw_index(seed: int, tag: str, key: str | Column, n: int | Column) -> Column:
     """A uniform integer in 0..n-1."""
     m = F.lit(n) if isinstance(n, int) else n
@@ -49,14 +61,16 @@ def dense_index(df: DataFrame, key: str, name: str = "idx", partitions: int | No
     Range-partitions by the key and sorts each partition; a row's rank is
     its position in its partition plus the sizes of all earlier partitions.
     Only one row per partition is combined across partitions, so no task
-    sees the whole table.
+    sees the whole table.  Rows and positions are checkpointed before they are
+    counted: a second evaluation could draw other range bounds.
     """
+    shared_dir(df.sparkSession)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ordered = df.repartitionByRange(n, key).sortWithinPartitions(key)
     ordered = ordered.withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    )
+    ).checkpoint()
     sizes = ordered.groupBy("_pid").agg(F.count("*").alias("_n"))
     offsets = sizes.withColumn(
         "_off",

@@ -94,7 +94,7 @@ def copurchase_product_rank(
     orders: DataFrame,
     catalog: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-10,
     max_iterations: int = 1000,
     check_every: int = 5,
 ) -> DataFrame:
@@ -153,5 +153,5 @@ def copurchase_product_rank(
         )
         rank = new
         if change is None or change < tolerance:
-            break
-    return rank
+            return rank
+    raise RuntimeError(f"ranks still changed after {max_iterations} iterations")

@@ -38,12 +38,11 @@ def attach_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def attach_product(draws: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add product id, name and price by category and position (left join)."""
-    return join_dimension(
-        draws,
-        catalog.select("product_category", "slot", "product_id", "product_name", "product_price"),
-        ["product_category", "slot"],
-    )
+    """Add product id, name and price by category and position (left join);
+    of several products at one position, the one with the smallest id."""
+    product = F.struct("product_id", "product_name", "product_price")
+    places = catalog.groupBy("product_category", "slot").agg(F.min_by(product, "product_id").alias("_product"))
+    return join_dimension(draws, places, ["product_category", "slot"]).select(*draws.columns, "_product.*")
 
 
 def repair_orders_from_dimensions(orders: DataFrame, directory: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderscope.functions.draws import dense_index, draw_choice, draw_index, draw_int, uniform01
+from orderscope.functions.draws import dense_index, draw_choice, draw_index, draw_int, uniform01, with_copy_key
 from orderscope.functions.joins import join_dimension
 from orderscope.functions.predicates import ntz_literal
 from orderscope.session import shared_dir
@@ -152,14 +152,20 @@ def cell_error_probability(rate: float, slots: int = 16) -> float:
     return 1.0 - math.exp(-rate / slots)
 
 
-def inject_errors(orders: DataFrame, rate: float = 0.15, seed: int = 42) -> DataFrame:
+def inject_errors(orders: DataFrame, rate: float = 0.15, seed: int = 42, unique_ids: bool = False) -> DataFrame:
     """Corrupt each of the 13 corruptible cells with probability
-    ``cell_error_probability(rate)``: ids to -1, other cells to NULL."""
+    ``cell_error_probability(rate)``: ids to -1, other cells to NULL.
+
+    Repeated rows are corrupted independently; ``unique_ids`` says that there are
+    none, which saves a shuffle."""
     p = cell_error_probability(rate)
+    key = "order_id"
+    if not unique_ids:
+        orders, key = with_copy_key(orders, "order_id", "_copy_key"), "_copy_key"
     cols = []
     for c in ORDER_COLUMNS:
         if c in CORRUPTIBLE_COLUMNS:
-            hit = uniform01(seed, f"error:{c}", "order_id") < F.lit(p)
+            hit = uniform01(seed, f"error:{c}", key) < F.lit(p)
             dirty = F.lit(SENTINEL_ID).cast("bigint") if c in SENTINEL_COLUMNS else F.lit(None)
             cols.append(F.when(hit, dirty).otherwise(F.col(c)).cast(orders.schema[c].dataType).alias(c))
         else:
@@ -181,4 +187,4 @@ def generate_dirty_orders(
     """Clean orders from the dimensions, then corrupted; lookups happen
     before corruption, so a -1 id keeps its customer's name."""
     clean = generate_orders(spark, n, customers, catalog, hosts, start, end, seed)
-    return inject_errors(clean, rate, seed)
+    return inject_errors(clean, rate, seed, unique_ids=True)

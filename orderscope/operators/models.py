@@ -56,7 +56,7 @@ def failure_pipeline() -> Pipeline:
     )
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in FAILURE_CATEGORICAL], outputCols=[f"{c}_v" for c in FAILURE_CATEGORICAL])
     asm = VectorAssembler(inputCols=[f"{c}_v" for c in FAILURE_CATEGORICAL] + list(FAILURE_NUMERIC), outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=15, tol=1e-5, regParam=1e-4)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, tol=1e-6, regParam=1e-4)
     return Pipeline(stages=[idx, enc, asm, lr])
 
 
@@ -119,13 +119,13 @@ def customer_segments(orders: DataFrame, k: int = 4, seed: int = 42) -> DataFram
 FORECAST_SCHEMA = "product_category string, period string, units_forecast double"
 
 
-def fit_seasonal_trend(months: np.ndarray, units: np.ndarray, horizon: int, history: int = 36) -> np.ndarray:
+def fit_seasonal_trend(months: np.ndarray, units: np.ndarray, horizon: int, half_life: float = 18.0) -> np.ndarray:
     """Forecast ``horizon`` months after the last one: least squares of
-    log(1 + units) on a linear trend and month-of-year effects, over the
-    last ``history`` months (zero-filled); returns units."""
+    log(1 + units) on a linear trend and month-of-year effects, over all
+    months (zero-filled), where a month counts half as much as one
+    ``half_life`` months later; returns units."""
     last = int(months.max())
-    first = max(int(months.min()), last - history + 1)
-    idx = np.arange(first, last + 1)
+    idx = np.arange(int(months.min()), last + 1)
     series = pd.Series(units, index=months).reindex(idx, fill_value=0).to_numpy(dtype=float)
     y = np.log1p(series)
 
@@ -134,7 +134,8 @@ def fit_seasonal_trend(months: np.ndarray, units: np.ndarray, horizon: int, hist
         season[np.arange(len(m)), m % 12] = 1.0
         return np.column_stack([(m - last).astype(float), season])
 
-    coef, *_ = np.linalg.lstsq(design(idx), y, rcond=None)
+    weight = 0.5 ** ((last - idx) / (2 * half_life))
+    coef, *_ = np.linalg.lstsq(design(idx) * weight[:, None], y * weight, rcond=None)
     future = np.arange(last + 1, last + 1 + horizon)
     return np.clip(np.expm1(design(future) @ coef), 0.0, None), future
 

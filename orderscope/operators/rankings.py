@@ -32,9 +32,9 @@ def top_city_per_category(orders: DataFrame, denylist: Iterable[str]) -> DataFra
     """(product_category, city, quantity): every city whose units equal its
     category's maximum under the by-city report's filters."""
     per_city = city_category_units(orders, denylist)
-    best = F.max("quantity").over(Window.partitionBy("product_category"))
-    ranked = per_city.withColumn("_best", best)
-    return ranked.where(F.col("quantity") == F.col("_best")).select("product_category", "city", "quantity")
+    # A rank limit lets Spark drop all but the leaders before the shuffle.
+    place = F.rank().over(Window.partitionBy("product_category").orderBy(F.col("quantity").desc()))
+    return per_city.withColumn("_place", place).where(F.col("_place") == 1).select("product_category", "city", "quantity")
 
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = """

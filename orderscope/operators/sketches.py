@@ -82,15 +82,6 @@ def sampled_category_units(
     )
 
 
-def with_row_identity(table: DataFrame) -> DataFrame:
-    """Add ``_file`` and ``_row`` (a row's file and index within it) to a
-    DataFrame read straight from Parquet files; the pair identifies a
-    physical row however the files are split into tasks."""
-    return table.select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
-
-
 APPROX_DISTINCT_EXACT_SQL = """
 SELECT country, COUNT(DISTINCT customer_id) AS customers FROM order_records
 WHERE customer_id <> -1 GROUP BY country

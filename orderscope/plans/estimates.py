@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderscope.functions.draws import with_copy_key
 from orderscope.operators import copurchase, sketches
 from orderscope.plans import defaults as d
-from orderscope.sources.tables import order_records, product_catalog, read_table, ORDER_RECORDS
+from orderscope.sources.tables import order_records, product_catalog
 
 
 def approx_distinct_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,10 +23,10 @@ def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_category_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sample keyed by each stored row's file and position within it."""
-    rows = sketches.with_row_identity(read_table(spark, tables_dir, ORDER_RECORDS))
+    """Sample keyed by order id and copy number, so repeated rows are drawn independently."""
+    rows = with_copy_key(order_records(spark, tables_dir), "order_id", "_copy_key")
     return sketches.sampled_category_units(
-        rows, d.SAMPLE_FRACTION, d.SAMPLE_SEED, d.DENYLIST, identity=("_file", "_row")
+        rows, d.SAMPLE_FRACTION, d.SAMPLE_SEED, d.DENYLIST, identity=("_copy_key",)
     )
 
 

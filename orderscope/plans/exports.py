@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderscope.plans import storage
 from orderscope.session import output_dir
-from orderscope.sources.csv_io import write_order_csv
+from orderscope.sources.csv_io import order_csv_lines, write_order_csv
 from orderscope.sources.tables import order_records
 
 
 def export_order_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the order table as a headerless CSV folder (replacing earlier
-    output) under the shared folder and return its lines."""
+    output) under the shared folder and return its records, one for each row
+    also where a text holds a line break."""
     out = output_dir(spark, "order_csv", storage.key_of(tables_dir))
-    write_order_csv(order_records(spark, tables_dir), out)
-    return spark.read.text(out).withColumnRenamed("value", "line")
+    orders = order_records(spark, tables_dir)
+    write_order_csv(orders, out)
+    return order_csv_lines(orders)

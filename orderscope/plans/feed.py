@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderscope.functions.joins import join_dimension
 from orderscope.operators import feed_ops
@@ -39,27 +40,38 @@ def land_feed(lines: DataFrame, out_dir: str) -> None:
     parsed.write.mode("overwrite").partitionBy("status").parquet(out_dir)
 
 
+def _read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """With a declared schema, so that an empty feed reads as no rows."""
+    schema = StructType([*FEED_ROW_SCHEMA, *(StructField(c, StringType()) for c in ("reason", "column_name", "status"))])
+    return spark.read.schema(schema).parquet(out_dir)
+
+
 def read_landed_orders(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).where(F.col("status") == "valid").select(*FEED_ROW_COLUMNS)
+    return _read_landed(spark, out_dir).where(F.col("status") == "valid").select(*FEED_ROW_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).where(F.col("status") == "rejected").select(
+    return _read_landed(spark, out_dir).where(F.col("status") == "rejected").select(
         "file_name", "line_no", "reason", "column_name"
     )
 
 
-def merge_feed_into_table(spark: SparkSession, table_root: str, lines: DataFrame, quarantine_dir: str) -> str:
+def merge_feed_into_table(
+    spark: SparkSession, table_root: str, lines: DataFrame, quarantine_dir: str, orders: DataFrame | None = None
+) -> str:
     """Merge valid feed rows into the versioned order table at ``table_root``
     by order id (latest arrival wins) and commit the result as the next
     version; invalid lines go to ``quarantine_dir``.  Applying the same feed
-    again yields the same table.  Returns the new version's path."""
-    base_path = storage.current_version_path(spark, table_root)
-    if base_path is None:
-        raise FileNotFoundError(f"no committed version under {table_root}")
+    again yields the same table.  ``orders`` takes the place of the newest
+    version as the table to merge into.  Returns the new version's path."""
+    if orders is None:
+        base_path = storage.current_version_path(spark, table_root)
+        if base_path is None:
+            raise FileNotFoundError(f"no committed version under {table_root}")
+        orders = spark.read.parquet(base_path)
     parsed = feed.parse_feed_lines(lines)
     feed.rejected_feed_lines(parsed).write.mode("overwrite").parquet(quarantine_dir)
-    merged = feed_ops.upsert_feed_into_orders(spark.read.parquet(base_path), parsed)
+    merged = feed_ops.upsert_feed_into_orders(orders, parsed)
     target = storage.next_version_path(spark, table_root)
     merged.write.mode("overwrite").parquet(target)
     return target
@@ -88,10 +100,14 @@ def _quarantine_path(root: str) -> str:
 
 
 def loaded_ledger(spark: SparkSession, root: str) -> DataFrame | None:
+    """Files of the batches whose ledger entry was written to its end, or None."""
     path = _ledger_path(root)
-    if not storage.exists(spark, path) or not [n for n in storage.list_names(spark, path) if n.startswith("batch=")]:
+    batches = [f"{path}/{n}" for n in storage.list_names(spark, path) if n.startswith("batch=")]
+    written = [b for b in batches if storage.is_complete(spark, b)]
+    if not written:
         return None
-    return spark.read.parquet(path)
+    schema = "file_name string, received_at timestamp_ntz, batch int"
+    return spark.read.schema(schema).option("basePath", path).parquet(*written)
 
 
 def resume_feed_load(
@@ -181,12 +197,11 @@ def storefront_outage_windows(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def upsert_feed_into_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the feed into a managed copy of the order table: the copy is
-    seeded from the order table once, each run commits a new version."""
+    """Merge the feed into the order table as it is now and commit the result as
+    the next version of a managed copy."""
     root = output_dir(spark, "orders_table", storage.key_of(tables_dir))
-    seed_versioned_table(spark, root, order_records(spark, tables_dir))
     quarantine = output_dir(spark, "orders_table_quarantine", storage.key_of(tables_dir))
-    target = merge_feed_into_table(spark, root, _lines(spark, tables_dir), quarantine)
+    target = merge_feed_into_table(spark, root, _lines(spark, tables_dir), quarantine, order_records(spark, tables_dir))
     return spark.read.parquet(target).select(*ORDER_COLUMNS)
 
 

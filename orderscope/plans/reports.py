@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderscope.operators import reports, timelines, trends
 from orderscope.plans import defaults as d
-from orderscope.sources.tables import order_records, product_catalog
+from orderscope.sources.tables import order_records, product_catalog, sql_over_orders
 
 
 def category_units(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,3 +84,20 @@ def monthly_avg_qty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yearly_avg_qty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.yearly_avg_qty(order_records(spark, tables_dir), d.SLICE_PRODUCT, d.TREND_YEARS)
+
+
+FAILED_VALUE_BY_WEBSITE = """
+SELECT website, COUNT(*) AS failed_orders, ROUND(SUM(qty * product_price), 2) AS failed_value
+FROM {sales} WHERE txn_success = :outcome GROUP BY website
+"""
+
+
+def failed_value_by_website(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose payment failed and their value, per website, as SQL over the orders."""
+    return sql_over_orders(order_records(spark, tables_dir), FAILED_VALUE_BY_WEBSITE, {"outcome": "N"})
+
+
+FAILED_VALUE_BY_WEBSITE_SQL = """
+SELECT website, COUNT(*) AS failed_orders, ROUND(SUM(qty * product_price), 2) AS failed_value
+FROM order_records WHERE txn_success = 'N' GROUP BY website
+"""

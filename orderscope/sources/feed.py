@@ -31,12 +31,13 @@ from orderscope.schema import ORDER_COLUMNS, ORDER_TYPES, REQUIRED_COLUMNS
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _UNQUOTED = r'(?!")[^,]*+'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
-WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*+$"
+# \z, because $ would also match before a last line break.
+WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 FIELD_AFTER_COMMA = f",({_QUOTED}|{_UNQUOTED})"
 
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-ISO_MILLIS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+ISO_MILLIS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 
 NULL_TOKEN = "null"
 

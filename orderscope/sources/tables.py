@@ -53,12 +53,11 @@ def web_storefronts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, WEB_STOREFRONTS).select("site_id", "host")
 
 
-def sql_over_orders(orders: DataFrame, query: str, args: dict | None = None, view: str = "sales") -> DataFrame:
-    """Run Spark SQL over an order DataFrame exposed as a temporary view
-    (view names resolve case-insensitively); ``args`` binds named
-    parameters (``:name``) instead of pasting values into the text."""
-    orders.createOrReplaceTempView(view)
-    return orders.sparkSession.sql(query, args=args)
+def sql_over_orders(orders: DataFrame, query: str, args: dict | None = None) -> DataFrame:
+    """Run Spark SQL over an order DataFrame, which the query calls ``{sales}``;
+    ``args`` binds named parameters (``:name``) instead of pasting values into
+    the text.  The session's own views are left alone."""
+    return orders.sparkSession.sql(query, args=args, sales=orders)
 
 
 CATALOG_SCHEMA = "product_category string, slot int, product_id bigint, product_name string, product_price double"

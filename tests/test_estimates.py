@@ -5,9 +5,10 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from orderscope.functions.draws import with_copy_key
 from orderscope.operators import copurchase, sketches
 from orderscope.plans import estimates
-from orderscope.sources.tables import order_records, product_catalog, read_table
+from orderscope.sources.tables import order_records, product_catalog
 from tests.oracle import assert_same, duck_rows
 
 
@@ -40,7 +41,7 @@ def test_heavy_hitters(spark, tables_dir_01):
     assert_same(estimates.heavy_hitter_products(spark, tables_dir_01), tables_dir_01, sketches.HEAVY_HITTER_PRODUCTS_SQL)
 
 
-def test_sample_bound_and_partitioning(spark, tables_dir_01):
+def test_sample_bound(spark, tables_dir_01):
     got = {r.product_category: r for r in estimates.sampled_category_units(spark, tables_dir_01).collect()}
     rows = order_records(spark, tables_dir_01).where(
         "product_category is not null and country is not null and country <> 'enya'"
@@ -51,15 +52,18 @@ def test_sample_bound_and_partitioning(spark, tables_dir_01):
         s = sum(q * q for q in qs)
         if cat in got:
             assert abs(got[cat].estimate - sum(qs)) <= 4 * math.sqrt((1 - f) / f * s)
-    # Same sample whatever the split of the file into tasks.
-    table = read_table(spark, tables_dir_01, "order_records")
-    a = sketches.bernoulli_sample(sketches.with_row_identity(table), 0.05, 1, ["_file", "_row"]).select("_row")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
-    try:
-        b = sketches.bernoulli_sample(sketches.with_row_identity(read_table(spark, tables_dir_01, "order_records")), 0.05, 1, ["_file", "_row"]).select("_row")
-        assert sorted(r._row for r in a.collect()) == sorted(r._row for r in b.collect())
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_sample_does_not_depend_on_files(spark, tables_dir, tmp_path):
+    orders = order_records(spark, tables_dir)
+    copy = str(tmp_path / "orders")
+    orders.repartition(3).write.parquet(copy)
+    samples = []
+    for table in (orders, spark.read.parquet(copy)):
+        keyed = with_copy_key(table, "order_id", "key")
+        rows = sketches.bernoulli_sample(keyed, 0.05, 1, ["key"]).select("order_id").collect()
+        samples.append(sorted(r.order_id for r in rows))
+    assert samples[0] == samples[1] and samples[0]
 
 
 def _baskets(spark, tables_dir):

@@ -131,3 +131,20 @@ def test_dirty_generation_keeps_names(spark, dims):
     p = generate.cell_error_probability(0.15)
     dirty_rows = sum(any(r[c] is None or (c in SENTINEL_COLUMNS and r[c] == -1) for c in CORRUPTIBLE_COLUMNS) for r in rows)
     assert _within(dirty_rows, len(rows), 1 - (1 - p) ** 13)
+
+
+def test_dense_index_numbers_many_keys_without_gaps(spark, tmp_path):
+    path = str(tmp_path / "keys")
+    spark.range(50_000).selectExpr("id * 7 as k").coalesce(1).write.parquet(path)
+    for partitions in (3, 8):
+        got = dense_index(spark.read.parquet(path), "k", partitions=partitions)
+        assert got.where("idx * 7 = k").count() == got.count() == 50_000
+
+
+def test_repeated_orders_are_corrupted_independently(spark, tables_dir):
+    from orderscope.operators.generate import inject_errors
+    from orderscope.sources.tables import order_records
+
+    orders = order_records(spark, tables_dir).limit(300)
+    dirty = inject_errors(orders.union(orders), rate=5.0)
+    assert dirty.distinct().count() > 400

@@ -10,16 +10,16 @@ from tests.oracle import assert_same
 # year edges, a denied country, a missing country, category, city and time,
 # the year 2020, sentinel ids and a time tie.
 GOLDEN = [
-    (1, 1, "Ana Ruiz", 102, "Mop", "Home", "card", 10, 12.0, "2021-01-05 08:00:00.001", "Canada", "Vancouver", "a.example", 1, "Y", "N/A"),
-    (2, 1, "Ana Ruiz", 102, "Mop", "Home", "UPI", 21, 12.0, "2021-01-31 23:59:59.001", "Canada", "Vancouver", "b.example", 2, "N", "Unknown"),
-    (3, 2, "Léo Paz", 201, "Laptop", "Tech", "Wallet", 5, 599.99, "2021-02-01 00:00:00.001", "Spain", "Córdoba", "a.example", 3, "Y", "N/A"),
-    (4, 3, "Kim Oda", 102, "Mop", "Home", "card", 40, 12.0, "2021-03-14 02:30:00.001", "enya", "Nairobi", "a.example", 4, "Y", "N/A"),
-    (5, 2, "Léo Paz", 201, "Laptop", "Tech", "card", 7, 599.99, "2021-12-31 23:59:59.001", None, "Córdoba", "b.example", 5, "Y", "N/A"),
-    (6, 1, "Ana Ruiz", 317, "Glue", None, "card", 90, 3.79, "2022-01-01 00:00:00.001", "Canada", "Vancouver", "a.example", 6, "Y", "N/A"),
-    (7, 4, "Sam Noor", 317, "Glue", "School", "UPI", 1, 3.79, "2010-01-01 00:00:01.001", "Kenya", None, "a.example", 7, "Y", "N/A"),
-    (8, 1, "Ana Ruiz", 102, "Mop", "Home", "card", 3, 12.0, None, "Canada", "Vancouver", "b.example", 8, "Y", "N/A"),
-    (9, 2, "Léo Paz", 102, "Mop", "Home", "card", 50, 12.0, "2020-02-29 12:00:00.001", "Spain", "Córdoba", "a.example", 9, "Y", "N/A"),
-    (10, -1, None, -1, None, "Tech", None, 2, 19.89, "2021-01-05 08:00:00.001", "Kenya", "Nairobi", None, None, None, None),
+    (1, 1, "Ana Ruiz", 1140, "Parasol", "Home", "card", 10, 14.5, "2021-01-05 08:00:00.001", "Canada", "Vancouver", "a.example", 1, "Y", "N/A"),
+    (2, 1, "Ana Ruiz", 1140, "Parasol", "Home", "UPI", 21, 14.5, "2021-01-31 23:59:59.001", "Canada", "Vancouver", "b.example", 2, "N", "Unknown"),
+    (3, 2, "Léo Paz", 2260, "Sextant", "Tech", "Wallet", 5, 431.25, "2021-02-01 00:00:00.001", "Spain", "Córdoba", "a.example", 3, "Y", "N/A"),
+    (4, 3, "Kim Oda", 1140, "Parasol", "Home", "card", 40, 14.5, "2021-03-14 02:30:00.001", "enya", "Nairobi", "a.example", 4, "Y", "N/A"),
+    (5, 2, "Léo Paz", 2260, "Sextant", "Tech", "card", 7, 431.25, "2021-12-31 23:59:59.001", None, "Córdoba", "b.example", 5, "Y", "N/A"),
+    (6, 1, "Ana Ruiz", 3390, "Blotter", None, "card", 90, 2.15, "2022-01-01 00:00:00.001", "Canada", "Vancouver", "a.example", 6, "Y", "N/A"),
+    (7, 4, "Sam Noor", 3390, "Blotter", "School", "UPI", 1, 2.15, "2010-01-01 00:00:01.001", "Kenya", None, "a.example", 7, "Y", "N/A"),
+    (8, 1, "Ana Ruiz", 1140, "Parasol", "Home", "card", 3, 14.5, None, "Canada", "Vancouver", "b.example", 8, "Y", "N/A"),
+    (9, 2, "Léo Paz", 1140, "Parasol", "Home", "card", 50, 14.5, "2020-02-29 12:00:00.001", "Spain", "Córdoba", "a.example", 9, "Y", "N/A"),
+    (10, -1, None, -1, None, "Tech", None, 2, 23.4, "2021-01-05 08:00:00.001", "Kenya", "Nairobi", None, None, None, None),
 ]
 
 
@@ -79,24 +79,24 @@ def test_rollup_levels(golden):
 
 
 def test_monthly_trend_zero_fill(golden):
-    got = as_dict(trends.product_monthly_trends(golden, ["Mop", "Nothing"], 2021), "product_name", "period")
+    got = as_dict(trends.product_monthly_trends(golden, ["Parasol", "Nothing"], 2021), "product_name", "period")
     assert len(got) == 24
-    assert got[("Mop", "2021-01")] == 15.5
-    assert got[("Mop", "2021-03")] == 40.0
-    assert got[("Mop", "2021-02")] == 0.0
+    assert got[("Parasol", "2021-01")] == 15.5
+    assert got[("Parasol", "2021-03")] == 40.0
+    assert got[("Parasol", "2021-02")] == 0.0
     assert all(v == 0.0 for (p, _), v in got.items() if p == "Nothing")
 
 
 def test_yearly_trend_gapped_years(golden):
-    got = as_dict(trends.product_yearly_trends(golden, ["Mop"], [2019, 2021, 2022]), "product_name", "period")
-    assert got == {("Mop", "2019"): 0.0, ("Mop", "2021"): 71 / 3, ("Mop", "2022"): 0.0}
-    got = as_dict(trends.yearly_avg_qty(golden, "Mop", [2020]), "period")
+    got = as_dict(trends.product_yearly_trends(golden, ["Parasol"], [2019, 2021, 2022]), "product_name", "period")
+    assert got == {("Parasol", "2019"): 0.0, ("Parasol", "2021"): 71 / 3, ("Parasol", "2022"): 0.0}
+    got = as_dict(trends.yearly_avg_qty(golden, "Parasol", [2020]), "period")
     assert got == {("2020",): 50.0}
 
 
 def test_avg_qty_or_zero(golden):
-    assert trends.avg_qty_or_zero(golden, "Mop", 2021, 1).collect()[0].avg_qty == 15.5
-    assert trends.avg_qty_or_zero(golden, "Mop", 2021, 2).collect()[0].avg_qty == 0.0
+    assert trends.avg_qty_or_zero(golden, "Parasol", 2021, 1).collect()[0].avg_qty == 15.5
+    assert trends.avg_qty_or_zero(golden, "Parasol", 2021, 2).collect()[0].avg_qty == 0.0
 
 
 def test_timelines_order(golden):
@@ -113,7 +113,7 @@ def test_timelines_order(golden):
 def test_time_zone_independent_month(golden):
     # 02:30 on 2021-03-14 does not exist in US Pacific time; the month and
     # the filter must still use the stored wall-clock value.
-    got = trends.product_period_slice(golden, "Mop", 2021, 3).collect()
+    got = trends.product_period_slice(golden, "Parasol", 2021, 3).collect()
     assert [r.datetime.isoformat() for r in got] == ["2021-03-14T02:30:00.001000"]
 
 
@@ -148,7 +148,7 @@ def test_category_law(spark, tables_dir_01):
 
 def test_report_scan_prunes_columns(spark, tables_dir_01):
     plan = plans.category_units(spark, tables_dir_01)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<product_category:string,qty:int,country:string>" in plan or "country" in plan
+    assert "ReadSchema: struct<product_category:string,qty:int,country:string>" in plan
     assert "customer_name" not in plan
 
 
@@ -156,7 +156,7 @@ def test_sql_over_orders_binds_parameters(golden):
     from orderscope.sources.tables import sql_over_orders
 
     got = sql_over_orders(
-        golden, "SELECT SUM(qty) AS q FROM Sales WHERE product_name = :p", args={"p": "Mop"}
+        golden, "SELECT SUM(qty) AS q FROM {sales} WHERE product_name = :p", args={"p": "Parasol"}
     ).first().q
     assert got == 124
 
@@ -165,10 +165,10 @@ def test_catalog_from_rows_and_attach(spark, golden):
     from orderscope.operators.dimensions import attach_product
     from orderscope.sources.tables import catalog_from_rows
 
-    catalog = catalog_from_rows(spark, [("Home", 0, 102, "Mop", 12.0), ("Tech", 0, 201, "Laptop", 599.99)])
+    catalog = catalog_from_rows(spark, [("Home", 0, 1140, "Parasol", 14.5), ("Tech", 0, 2260, "Sextant", 431.25)])
     draws = spark.createDataFrame([(1, "Home", 0), (2, "Tech", 0), (3, "Tech", 5)], "order_id long, product_category string, slot int")
     got = {r.order_id: r.product_name for r in attach_product(draws, catalog).collect()}
-    assert got == {1: "Mop", 2: "Laptop", 3: None}
+    assert got == {1: "Parasol", 2: "Sextant", 3: None}
 
 
 @pytest.mark.parametrize(
