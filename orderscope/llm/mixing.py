@@ -218,8 +218,8 @@ def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame
     # The nth time that a block is taken belongs to the nth pass.
     turn = Window.partitionBy("row", "first_word").orderBy("shard", "slot")
     turns = mix.pieces.withColumn("turn", F.row_number().over(turn))
-    takes = turns.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("turn", "first_word", "words"))).alias("mix_takes"))
-    joined = numbered.join(takes, numbered["mix_row"] == takes["row"]).drop("row", "mix_row")
+    takes = turns.groupBy(F.col("row").alias("mix_row")).agg(F.sort_array(F.collect_list(F.struct("turn", "first_word", "words"))).alias("mix_takes"))
+    joined = numbered.join(takes, "mix_row").drop("mix_row")
     columns = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

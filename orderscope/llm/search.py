@@ -140,13 +140,14 @@ def search_documents(
     )
     length = F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+"))
     n, words = given.agg(F.count("*"), F.coalesce(F.sum(length), F.lit(0))).first()
-    blocks = parts_for(asked.agg(F.sum(length)).first()[0] or 0, query_words)
+    # Without documents there is nothing to look for.
+    blocks = n and parts_for(asked.agg(F.sum(length)).first()[0] or 0, query_words)
     found = spark.createDataFrame([], "query_id long, hits array<struct<loss:double,doc_id:long>>")
     for number in range(blocks):
         block = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == number).toPandas()
         some = _query_block(block)
         if len(some.terms):
-            found = found.union(_search_block(given, some, n, words / n, k))
+            found = found.union(_search_block(given, some, n, words / max(n, 1), k))
     merged = found.groupBy("query_id").agg(F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits"))
     hits = merged.select("query_id", F.posexplode("hits").alias("place", "hit"))
     return hits.select("query_id", (F.col("place") + 1).alias("rank"), "hit.doc_id", (-F.col("hit.loss")).alias("score"))

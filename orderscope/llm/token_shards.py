@@ -50,8 +50,11 @@ def _slot(slot_hash: int, shift: int, n: int) -> int:
     """The slot of a key under its bucket's shift; a negative shift names the slot itself."""
     if shift < 0:
         return -shift - 1
-    x = (slot_hash + shift * 0xBF58476D1CE4E5B9) & _MASK
-    return ((x ^ (x >> 32)) * 0x94D049BB133111EB & _MASK) % n
+    # All bits have to change with the shift, or some buckets would never fit a small shard.
+    x = (slot_hash + shift * 0x9E3779B97F4A7C15) & _MASK
+    x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9 & _MASK
+    x = (x ^ (x >> 27)) * 0x94D049BB133111EB & _MASK
+    return (x ^ (x >> 31)) % n
 
 
 def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

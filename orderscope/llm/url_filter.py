@@ -29,6 +29,10 @@ LABELLED_URLS = {
         fast-loans.net/cash/3 torrent-movies.org/download/6 free-movies.net/download/11 crack-serial.com/keygen/4
         www.cheap-meds.com/en/300 blog.spamhost.net/en/12 m.slots-bonus.com/fr/9 www.poker-casino.org/de/31 farm-of-links.com/es/2
         xxx-videos.com/watch/5 www.viagra-shop.net/fr/18 cheapest-deals-pills.org/es/410 contentfarm.com/en/77
+        buy-cheap-viagra.com/en/9 cheap-viagra-pills.net/de/61 www.online-casino.com/fr/70 casino-slots.org/en/81 poker-bonus.net/en/13
+        spam-farm.com/en/728 m.spam-bonus.net/es/90 links-farm.org/fr/15 dating-xxx.com/en/63 adult-videos.net/de/4 hot-adult.org/es/28
+        free-prizes.com/en/52 win-bonus.org/en/36 cheap-replica.net/fr/47 replica-watches.com/de/19 cheap-loans.org/en/85 payday-cash.net/en/20
+        free-torrent.org/es/66 torrent-crack.com/en/58 free-download-movies.com/fr/31 keygen-crack.net/de/73 pills-shop.com/en/99
     """.split(),
     ALLOW: """
         gardening.com/en/12 www.cityhall.org/news/4 blog.riverside.net/en/301 history-museum.org/tours/8 m.weather.net/de/55
@@ -113,7 +117,8 @@ def train_url_classifier(labelled: DataFrame) -> LogisticRegressionModel:
     rows = known.select(
         url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), (F.col("verdict") == BLOCK).cast("double").alias("label")
     )
-    return LogisticRegression(regParam=0.01, maxIter=100).fit(_features(rows))
+    # Unscaled, because scaling would let n-grams seen once outweigh the telling ones.
+    return LogisticRegression(regParam=0.01, maxIter=100, standardization=False).fit(_features(rows))
 
 
 def judge_urls(
