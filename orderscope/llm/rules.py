@@ -34,7 +34,7 @@ class Limit:
     high: float | None = None
 
 
-# Limits of the measures that `measured` computes.
+# Limits of the measures that `measures_of` computes.
 LIMITS = (
     Limit("n_words", 50, None),
     Limit("repeated_word_ratio", None, 0.5),
@@ -82,8 +82,8 @@ def _repeated_window_words(words: Column, width: int) -> Column:
     return let(words, windows)
 
 
-def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds the column ``measures``, a struct of what the limits look at.
+def measures_of(text: Column) -> Column:
+    """A struct of what the limits look at.
 
     Counts: n_words, word_chars (code points inside words), n_symbols,
     n_dup_lines (lines with a word that equal an earlier line),
@@ -92,7 +92,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     symbol_ratio (per word character), stop_word_ratio, duplicate_line_ratio;
     each 0 where its denominator is.  A null text counts as empty.
     """
-    body = F.coalesce(docs[text].cast("string"), F.lit(""))
+    body = F.coalesce(text.cast("string"), F.lit(""))
     blank = F.translate(body, WHITE_SPACE, " " * len(WHITE_SPACE))
 
     def measures(words: Column) -> Column:
@@ -124,14 +124,14 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         )
 
     words = F.array_remove(F.split(blank, " "), "")
-    return docs.withColumn("measures", let(let(words, measures), with_ratios))
+    return let(let(words, measures), with_ratios)
 
 
-def broken_limits(limits: tuple[Limit, ...] = LIMITS) -> Column:
+def broken_limits(measures: Column, limits: tuple[Limit, ...] = LIMITS) -> Column:
     """The measures that break their limit, from the table of limits, as an array."""
     checks = []
     for limit in limits:
-        value = F.col("measures")[limit.measure]
+        value = measures[limit.measure]
         fine = F.lit(True)
         if limit.low is not None:
             fine = fine & (value >= F.lit(limit.low))
@@ -149,4 +149,7 @@ def judge_quality(docs: DataFrame, text: str = "text", limits: tuple[Limit, ...]
     words and breaks the word-count limit.  The names ``measures`` and
     ``broken`` replace columns of the input that are called so.
     """
-    return measured(docs, text).withColumn("broken", broken_limits(limits))
+    # One expression for both: a filter on the verdict then measures each text once.
+    judged = let(measures_of(docs[text]), lambda m: F.struct(m.alias("measures"), broken_limits(m, limits).alias("broken")))
+    others = [docs[c] for c in docs.columns if c not in ("measures", "broken", "judged")]
+    return docs.select(*others, judged.alias("judged")).select("*", "judged.*").drop("judged")
