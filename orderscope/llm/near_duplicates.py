@@ -8,8 +8,9 @@ All links are found, without comparing all pairs:
 2. Similar texts are put into groups: texts that share a token are compared with a
    few of them, and verified links are merged.
 3. A matrix of tokens and groups holds the union of each group's tokens, with the
-   most that a member can share from that token on.  It bounds the overlap of a text
-   with a group; only groups whose bound suffices are opened and their members compared.
+   most that a member can share from that token on and the bits that its members' tokens
+   fall on.  It bounds the overlap of a text with a group; only groups whose bound
+   suffices are opened, and the same bits rule out most members before texts are compared.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 HEADS = 4
 _BATCH_TOKENS = 2_000_000
+_MARKS = 8  # longs
 _SET_BYTES = 16  # 12 of a digest, then the number of shingles
 _MANY = bytes(_SET_BYTES)  # stands for "more than one text"
 
@@ -202,16 +204,43 @@ def _links_to_heads(firsts: DataFrame, texts: DataFrame, percent: int, heads: in
     return _verified(near.select("node", "mate").distinct(), texts, percent)
 
 
+def _marks(texts: DataFrame) -> DataFrame:
+    """512 bits of each text: whether an odd number of its tokens falls on the bit.
+
+    Two texts differ in at least as many tokens as bits."""
+    token = "if((token & 7) = {0}, shiftleft(1L, int(shiftright(token, 3) & 63)), 0L)"
+    bits = [F.expr(f"bit_xor({token.format(i)})").alias(f"m{i}") for i in range(_MARKS)]
+    return texts.select("node", F.explode("tokens").alias("token")).groupBy("node").agg(F.struct(*bits).alias("marks"))
+
+
+def _marks_allow(percent: int) -> str:
+    """Whether a text (n, alone, marks) can be similar to one of some texts: ``longest`` is
+    their largest n, ``apart`` their fewest tokens of one text alone, ``every`` and ``some``
+    the bits that all of them and any of them have."""
+    bits = " + ".join(f"bit_count((marks.m{i} & ~some.m{i}) | (~marks.m{i} & every.m{i}))" for i in range(_MARKS))
+    return f"(alone + apart + {bits}) * {100 + percent} <= (n + longest) * {100 - percent}"
+
+
 def _links_between_groups(firsts: DataFrame, texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """All links between texts of different groups."""
     grouped = firsts.join(groups.select("node", F.col("root").alias("g")), "node", "left").withColumn("g", F.coalesce("g", "node"))
     across = grouped.groupBy("token").agg(F.min("g").alias("lo"), F.max("g").alias("hi")).where("lo <> hi").select("token")
-    met = stored(grouped.join(across, "token"), "tokens_between_groups")
-    matrix = met.groupBy("token", F.col("g").alias("other")).agg(F.max("left").alias("rest"), F.min("n").alias("m"))
-    qualified = met.join(matrix, "token").where("g < other").where(_can_be_similar(percent))
-    opened = qualified.select("token", "node", "n", "left", "other")
-    members = met.select("token", F.col("g").alias("other"), F.col("node").alias("mate"), F.col("n").alias("m"), F.col("left").alias("rest"))
-    near = opened.join(members, ["token", "other"]).where(_can_be_similar(percent))
+    alone = texts.select("node", (F.col("n") - F.size("tokens")).alias("alone"))
+    met = stored(grouped.join(across, "token").join(alone.join(_marks(texts), "node"), "node"), "tokens_between_groups")
+    every = F.struct(*(F.bit_and(f"marks.m{i}").alias(f"m{i}") for i in range(_MARKS)))
+    some = F.struct(*(F.bit_or(f"marks.m{i}").alias(f"m{i}") for i in range(_MARKS)))
+    matrix = met.groupBy("token", F.col("g").alias("other")).agg(
+        F.max("left").alias("rest"), F.min("n").alias("m"), F.max("n").alias("longest"),
+        F.min("alone").alias("apart"), every.alias("every"), some.alias("some"),
+    )
+    can_be_similar = f"{_can_be_similar(percent)} and {_marks_allow(percent)}"
+    qualified = met.join(matrix, "token").where("g < other").where(can_be_similar)
+    opened = qualified.select("token", "node", "n", "left", "alone", "marks", "other")
+    members = met.select(
+        "token", F.col("g").alias("other"), F.col("node").alias("mate"), F.col("n").alias("m"), F.col("n").alias("longest"),
+        F.col("left").alias("rest"), F.col("alone").alias("apart"), F.col("marks").alias("every"), F.col("marks").alias("some"),
+    )
+    near = opened.join(members, ["token", "other"]).where(can_be_similar)
     return _verified(near.select("node", "mate").distinct(), texts, percent)
 
 
