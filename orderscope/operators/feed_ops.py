@@ -120,41 +120,39 @@ def upsert_feed_into_orders(orders: DataFrame, parsed: DataFrame) -> DataFrame:
     return kept.unionByName(latest)
 
 
-def late_feed_rows(parsed: DataFrame, allowance_hours: int = 24) -> DataFrame:
-    """(file_name, line_no, order_id, datetime, watermark) of valid rows whose
-    order time is before the watermark: the latest order time of all earlier
-    files minus the allowance.
-
-    The running maximum over files is computed in two levels so no task
-    holds every file: within each arrival day, over the files of that day;
-    across days, over one summary row per day.
+def file_watermarks(files: DataFrame, allowance_hours: int = 24) -> DataFrame:
+    """(file_name, watermark): the latest order time of all files that arrived
+    earlier minus the allowance, null for the first file.
+
+    ``files`` has file_name, received_at and latest, in one or more rows per
+    file.  The running maximum is computed in two levels so no task holds
+    every file: within each arrival day, over the files of that day; across
+    days, over one summary row per day.
     """
-    rows = valid_feed_rows(parsed).where(F.col("datetime").isNotNull())
-    # Files without a valid timed row neither move the watermark nor have
-    # rows to judge, so the file table comes from the rows themselves: one
-    # row per file, materialised once in the shared folder.
-    shared_dir(parsed.sparkSession)
+    shared_dir(files.sparkSession)
     files = (
-        rows.groupBy("file_name")
-        .agg(F.min("received_at").alias("received_at"), F.max("datetime").alias("fmax"))
+        files.groupBy("file_name")
+        .agg(F.min("received_at").alias("received_at"), F.max("latest").alias("latest"))
         .withColumn("day", F.col("received_at").cast("date"))
         .checkpoint()
     )
-    in_day = Window.partitionBy("day").orderBy("received_at", "file_name").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    files = files.withColumn("prev_in_day", F.max("fmax").over(in_day))
-    days = files.groupBy("day").agg(F.max("fmax").alias("dmax"))
+    in_day = Window.partitionBy("day").orderBy("received_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.withColumn("prev_in_day", F.max("latest").over(in_day))
+    days = files.groupBy("day").agg(F.max("latest").alias("latest"))
     across = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("prev_days", F.max("dmax").over(across)).select("day", "prev_days")
-    files = files.join(days, "day").select(
-        "file_name",
-        F.timestamp_add(
-            "HOUR", F.lit(-allowance_hours), F.greatest("prev_in_day", "prev_days")
-        ).alias("watermark"),
-    )
+    days = days.select("day", F.max("latest").over(across).alias("prev_days"))
+    latest = F.greatest("prev_in_day", "prev_days")
+    return files.join(days, "day").select("file_name", F.timestamp_add("HOUR", F.lit(-allowance_hours), latest).alias("watermark"))
+
+
+def late_feed_rows(parsed: DataFrame, allowance_hours: int = 24) -> DataFrame:
+    """(file_name, line_no, order_id, datetime, watermark) of valid rows whose
+    order time is before the watermark of their file."""
+    rows = valid_feed_rows(parsed).where(F.col("datetime").isNotNull())
+    # Files without a valid timed row neither move the watermark nor have rows to judge.
+    files = file_watermarks(rows.select("file_name", "received_at", F.col("datetime").alias("latest")), allowance_hours)
     j = join_dimension(rows, files, "file_name", how="inner")
-    return j.where(F.col("watermark").isNotNull() & (F.col("datetime") < F.col("watermark"))).select(
+    return j.where(F.col("datetime") < F.col("watermark")).select(
         "file_name", "line_no", "order_id", "datetime", "watermark"
     )
 

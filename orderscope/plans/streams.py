@@ -29,18 +29,18 @@ def streaming_category_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_order_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landing, out = _paths(spark, tables_dir, "first_versions")
+    landing, out = _paths(spark, tables_dir, "first_lines")
     feed_stream.run_first_versions(spark, landing, out)
     return feed_stream.read_first_versions(spark, out)
 
 
 def hourly_category_units_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landing, out = _paths(spark, tables_dir, "hourly_category_units")
+    landing, out = _paths(spark, tables_dir, "hourly_units")
     feed_stream.run_hourly_category_units(spark, landing, out, d.LATENESS_HOURS)
     return feed_stream.read_hourly_category_units(spark, out)
 
 
 def hourly_failure_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landing, out = _paths(spark, tables_dir, "hourly_failures")
+    landing, out = _paths(spark, tables_dir, "hourly_payment_failures")
     feed_stream.run_hourly_failures(spark, landing, out, d.LATENESS_HOURS)
     return feed_stream.read_failure_spikes(spark, out, d.SPIKE_MIN_ATTEMPTS, d.SPIKE_THRESHOLD)

@@ -11,12 +11,15 @@ after a failure replaces its own earlier attempt, and the streaming
 checkpoint records which files each batch consumed.  Readers take the
 newest committed epoch (or all epochs for appended tables).
 
-Lateness follows the feed's file order: before a landed file, the watermark
-is the latest order time of all earlier files minus the allowance; rows of
-one file do not move the watermark for each other.  Within a micro-batch
-the files are ordered by (received_at, file_name), and the latest order
-time of earlier batches is carried in ``<out>/state``, so the outcome does
-not depend on how files are grouped into micro-batches.
+Files may land out of arrival order, and a landed file may be spread over
+several Parquet files.  Results that depend on arrival order are therefore
+decided over everything landed so far: micro-batches append what they read,
+reduced to what the decision needs, so the outcome does not depend on how
+files are grouped into micro-batches.
+
+Lateness follows the feed's arrival order: before a landed file, the watermark
+is the latest order time of all files that arrived earlier minus the allowance;
+rows of one file do not move the watermark for each other.
 """
 
 from __future__ import annotations
@@ -24,12 +27,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
+from orderscope.functions.joins import join_dimension
 from orderscope.functions.periods import hour_start
 from orderscope.functions.predicates import ntz_literal
+from orderscope.operators.feed_ops import file_watermarks
 from orderscope.operators.reports import country_report_rows
 from orderscope.plans import storage
 from orderscope.schema import ORDER_COLUMNS, ORDER_SCHEMA
@@ -39,8 +44,7 @@ from orderscope.sources.landing import landed_files_stream
 FEED_LINE_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp_ntz"
 
 # Landed files per micro-batch unless a job asks otherwise: bounds the
-# per-batch work (and the per-batch file window of the lateness rule) when a
-# backlog of files is waiting.
+# per-batch work when a backlog of files is waiting.
 DEFAULT_FILES_PER_TRIGGER = 1000
 
 
@@ -76,11 +80,17 @@ def _epochs(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def _latest(spark: SparkSession, path: str, before: int | None = None) -> str | None:
-    eps = [e for e in _epochs(spark, path) if before is None or e < before]
+def _latest(spark: SparkSession, path: str) -> str | None:
+    eps = _epochs(spark, path)
     return f"{path}/epoch={eps[-1]}" if eps else None
 
 
+def _all_epochs(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The rows of all committed epochs, or of those before one."""
+    eps = [e for e in _epochs(spark, path) if before is None or e < before]
+    return spark.read.parquet(*[f"{path}/epoch={e}" for e in eps]) if eps else None
+
+
 # --- running category totals ---------------------------------------------------
 
 
@@ -114,78 +124,52 @@ _FIRST_COLUMNS = (*ORDER_COLUMNS, "received_at")
 FIRST_VERSION_SCHEMA = StructType([*ORDER_SCHEMA.fields, StructField("received_at", TimestampNTZType(), True)])
 
 
+def _first_lines(rows: DataFrame) -> DataFrame:
+    """Of each order id, the row that arrived first."""
+    key = F.struct("received_at", "file_name", "line_no")
+    return rows.groupBy("order_id").agg(F.min_by(F.struct(*rows.columns), key).alias("r")).select("r.*")
+
+
 def run_first_versions(spark: SparkSession, landing: str, out: str, files_per_trigger: int | None = None) -> None:
-    """Append each order id once, as its first-arriving valid line.
-
-    A streaming aggregation per order id keeps, in the checkpointed state
-    store, the earliest line (``min_by`` on received_at, file_name,
-    line_no) and the first and last arrival keys seen for the id.  Files are
-    consumed in arrival order, so an id is new in a micro-batch exactly when
-    its first arrival key is later than every line of earlier batches; each
-    batch appends only those ids and records the latest arrival key it saw
-    in ``state``.  Per batch, only the ids of that batch are looked up."""
+    """Keep the first-arriving valid line of each order id.
+
+    Each micro-batch appends its own first line of every id; readers take the
+    first of those.  Nothing is held in memory between batches, and a file that
+    lands late still replaces what arrived after it."""
     lines = landing_stream(spark, landing, files_per_trigger)
-    valid = valid_feed_rows(parse_feed_lines(lines))
-    key = F.struct("received_at", "file_name", "line_no")
-    firsts = valid.groupBy("order_id").agg(
-        F.min_by(F.struct(*_FIRST_COLUMNS), key).alias("r"),
-        F.min(key).alias("first_key"),
-        F.max(key).alias("last_key"),
-    )
-    rows_path = f"{out}/rows"
-    state_path = f"{out}/state"
+    valid = valid_feed_rows(parse_feed_lines(lines)).select(*_FIRST_COLUMNS, "file_name", "line_no")
 
     def emit(batch: DataFrame, epoch: int) -> None:
-        state = _latest(spark, state_path, before=epoch)
-        seen = spark.read.parquet(state).first() if state else None
-        new = batch
-        if seen is not None and seen.received_at is not None:
-            high = F.struct(
-                ntz_literal(seen.received_at).alias("received_at"),
-                F.lit(seen.file_name).alias("file_name"),
-                F.lit(seen.line_no).cast("bigint").alias("line_no"),
-            )
-            new = batch.where(F.col("first_key") > high)
-        new.select("r.*").write.mode("overwrite").parquet(f"{rows_path}/epoch={epoch}")
-        latest = batch.agg(F.max("last_key").alias("k")).first().k
-        if seen is not None and seen.received_at is not None and (latest is None or tuple(latest) < tuple(seen)):
-            latest = seen
-        row = tuple(latest) if latest is not None else (None, None, None)
-        spark.createDataFrame([row], "received_at timestamp_ntz, file_name string, line_no bigint").write.mode(
-            "overwrite"
-        ).parquet(f"{state_path}/epoch={epoch}")
-
-    _run(firsts.writeStream.outputMode("update").foreachBatch(emit), f"{out}/_checkpoint")
+        _first_lines(batch).write.mode("overwrite").parquet(f"{out}/rows/epoch={epoch}")
+
+    _run(valid.writeStream.foreachBatch(emit), f"{out}/_checkpoint")
 
 
 def read_first_versions(spark: SparkSession, out: str) -> DataFrame:
-    path = f"{out}/rows"
-    eps = _epochs(spark, path)
-    if not eps:
+    """One row per order id: the first valid line that arrived for it."""
+    rows = _all_epochs(spark, f"{out}/rows")
+    if rows is None:
         return spark.createDataFrame([], FIRST_VERSION_SCHEMA)
-    return spark.read.parquet(*[f"{path}/epoch={e}" for e in eps]).select(*_FIRST_COLUMNS)
+    return _first_lines(rows).select(*_FIRST_COLUMNS)
 
 
 # --- hourly windows with a lateness allowance ----------------------------------
 
 
-def mark_late(rows: DataFrame, carried_max, allowance_hours: int) -> DataFrame:
-    """``rows`` (valid rows with a time) with ``watermark`` and ``late``.
-
-    The files of ``rows`` are ordered by arrival; a file's watermark is the
-    latest order time of the earlier files here and of ``carried_max``
-    (earlier batches), minus the allowance."""
-    files = rows.groupBy("file_name").agg(F.min("received_at").alias("_arr"), F.max("datetime").alias("_fmax"))
-    order = Window.orderBy("_arr", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("_prev", F.max("_fmax").over(order))
-    carried = ntz_literal(carried_max) if carried_max is not None else F.lit(None).cast("timestamp_ntz")
-    files = files.select(
-        "file_name",
-        F.timestamp_add("HOUR", F.lit(-allowance_hours), F.greatest("_prev", carried)).alias("watermark"),
+def _hourly_totals(spark: SparkSession, out: str, allowance_hours: int, within=None) -> DataFrame:
+    """Totals per hour and keys of the appended rows that are not late;
+    ``within`` selects rows by their order time."""
+    rows = _all_epochs(spark, f"{out}/rows")
+    keys, measures = (rows.schema[c].dataType.names for c in ("keys", "measures"))
+    if within is not None:
+        rows = rows.where(within)
+    files = file_watermarks(_all_epochs(spark, f"{out}/files"), allowance_hours)
+    kept = join_dimension(rows.where("measures is not null"), files, "file_name", how="inner").where(
+        F.col("watermark").isNull() | (F.col("datetime") >= F.col("watermark"))
+    )
+    return kept.groupBy(hour_start(F.col("datetime")).alias("window_start"), *(F.col(f"keys.{k}").alias(k) for k in keys)).agg(
+        *[F.sum(f"measures.{m}").cast("bigint").alias(m) for m in measures]
     )
-    # One row per file of the micro-batch, bounded by maxFilesPerTrigger.
-    j = rows.join(F.broadcast(files), "file_name")
-    return j.withColumn("late", F.coalesce(F.col("datetime") < F.col("watermark"), F.lit(False)))
 
 
 def run_hourly_totals(
@@ -201,43 +185,36 @@ def run_hourly_totals(
 ) -> None:
     """Totals per (window_start hour, keys) of non-late valid rows that pass
     ``row_filter``; ``measures`` maps output names to per-row values that
-    are summed.  Each micro-batch adds its totals to the previous epoch's
-    and records the latest order time seen in ``state``.  ``on_close``, if
-    given, is called with (totals, previous watermark, new watermark,
-    epoch) so windows that the batch closed can be acted on."""
+    are summed.  Each micro-batch appends its rows' times, keys and values and
+    the latest order time of each file; the totals are published when all
+    landed files are read.  ``on_close``, if given, is called with (totals,
+    epoch) for the windows that a batch closed."""
     lines = landing_stream(spark, landing, files_per_trigger)
     valid = valid_feed_rows(parse_feed_lines(lines)).where(F.col("datetime").isNotNull())
-    totals_path = f"{out}/totals"
-    state_path = f"{out}/state"
-    group = ["window_start", *keys]
+    values = F.struct(*(v.alias(name) for name, v in measures.items()))
+    slim = valid.select("file_name", "received_at", "datetime", F.struct(*keys).alias("keys"), F.when(row_filter, values).alias("measures"))
 
     def emit(batch: DataFrame, epoch: int) -> None:
-        state = _latest(spark, state_path, before=epoch)
-        carried = spark.read.parquet(state).first()[0] if state else None
-        marked = mark_late(batch, carried, allowance_hours)
-        kept = marked.where(~F.col("late")).where(row_filter)
-        hour = hour_start(F.col("datetime"))
-        batch_totals = kept.groupBy(hour.alias("window_start"), *keys).agg(
-            *[F.sum(v).cast("bigint").alias(name) for name, v in measures.items()]
-        )
-        previous = _latest(spark, totals_path, before=epoch)
-        if previous:
-            batch_totals = batch_totals.unionByName(spark.read.parquet(previous)).groupBy(*group).agg(
-                *[F.sum(name).cast("bigint").alias(name) for name in measures]
-            )
-        batch_totals.write.mode("overwrite").parquet(f"{totals_path}/epoch={epoch}")
-        seen = batch.agg(F.max("datetime")).first()[0]
-        latest = max([t for t in (carried, seen) if t is not None], default=None)
+        batch.write.mode("overwrite").parquet(f"{out}/rows/epoch={epoch}")
+        written = spark.read.schema(batch.schema).parquet(f"{out}/rows/epoch={epoch}")
+        latest = written.groupBy("file_name").agg(F.min("received_at").alias("received_at"), F.max("datetime").alias("latest"))
+        latest.write.mode("overwrite").parquet(f"{out}/files/epoch={epoch}")
         if on_close is not None:
-            allowance = timedelta(hours=allowance_hours)
-            before = carried - allowance if carried is not None else None
-            after = latest - allowance if latest is not None else None
-            on_close(spark.read.parquet(f"{totals_path}/epoch={epoch}"), before, after, epoch)
-        spark.createDataFrame([(latest,)], "max_datetime timestamp_ntz").write.mode("overwrite").parquet(
-            f"{state_path}/epoch={epoch}"
-        )
-
-    _run(valid.writeStream.foreachBatch(emit), f"{out}/_checkpoint")
+            hours = timedelta(hours=allowance_hours)
+            seen = [_all_epochs(spark, f"{out}/files", before=e) for e in (epoch, epoch + 1)]
+            times = [None if s is None else s.agg(F.max("latest")).first()[0] for s in seen]
+            before, after = (None if t is None else t - hours for t in times)
+            end = hour_start(F.col("datetime")) + F.expr("INTERVAL 1 HOUR")
+            closed = F.lit(False) if after is None else (F.col("datetime") < ntz_literal(after)) & (end <= ntz_literal(after))
+            if before is not None:
+                # The first condition alone can be pushed into the scan.
+                closed = closed & (F.col("datetime") >= ntz_literal(before - timedelta(hours=1))) & (end > ntz_literal(before))
+            on_close(_hourly_totals(spark, out, allowance_hours, closed), epoch)
+
+    _run(slim.writeStream.foreachBatch(emit), f"{out}/_checkpoint")
+    epochs = _epochs(spark, f"{out}/files")
+    if epochs and not storage.is_complete(spark, target := f"{out}/totals/epoch={epochs[-1]}"):
+        _hourly_totals(spark, out, allowance_hours).write.mode("overwrite").parquet(target)
 
 
 def read_hourly_totals(spark: SparkSession, out: str) -> DataFrame | None:
@@ -272,14 +249,8 @@ def run_hourly_failures(
     appends to ``alerts`` the spiking storefront-hours whose window it
     closed (window end at or before the new watermark, after the old one)."""
 
-    def alert(totals: DataFrame, before, after, epoch: int) -> None:
-        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-        closed = F.lit(False) if after is None else end <= ntz_literal(after)
-        if before is not None:
-            closed = closed & (end > ntz_literal(before))
-        failure_spikes(totals.where(closed), min_attempts, threshold).write.mode("overwrite").parquet(
-            f"{out}/alerts/epoch={epoch}"
-        )
+    def alert(totals: DataFrame, epoch: int) -> None:
+        failure_spikes(totals, min_attempts, threshold).write.mode("overwrite").parquet(f"{out}/alerts/epoch={epoch}")
 
     run_hourly_totals(
         spark, landing, out, ["website"],

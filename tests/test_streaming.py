@@ -26,6 +26,26 @@ def landing(spark, tables_dir_01):
     return path + "/*"
 
 
+@pytest.fixture(scope="module")
+def reversed_landing(spark, tables_dir_01):
+    """The same files landing in reverse arrival order, each in two Parquet files
+    that other files come between."""
+    path = scratch_dir(spark, "landing-reversed")
+    lines = order_feed_lines(spark, tables_dir_01)
+    files = sorted({(r.received_at, r.file_name) for r in lines.select("received_at", "file_name").distinct().collect()}, reverse=True)
+    for half in (0, 1):
+        for i, (_, name) in enumerate(files):
+            lines.where((F.col("file_name") == name) & (F.col("line_no") % 2 == half)).coalesce(1).write.parquet(f"{path}/h{half}f{i:05d}")
+            time.sleep(0.05)
+    return path + "/*"
+
+
+@pytest.mark.parametrize("per_trigger", [3, 100])
+def test_batching_and_landing_order_make_no_difference(spark, tables_dir_01, reversed_landing, per_trigger):
+    test_first_versions(spark, tables_dir_01, reversed_landing, per_trigger)
+    test_hourly_units(spark, tables_dir_01, reversed_landing, per_trigger)
+
+
 def _rows(df, cols=None):
     cols = cols or df.columns
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
