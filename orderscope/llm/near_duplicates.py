@@ -299,12 +299,15 @@ def near_duplicates(
     between = _links_between_groups(firsts, texts, groups, percent)
     roots = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(between))
 
-    numbered = texts.select("set_id", "node").join(roots, "node", "left").select("set_id", F.coalesce("root", "node").alias("root"))
-    placed = described_docs.join(numbered, "set_id", "left")
-    group = F.struct(F.col("root"), F.when(F.col("root").isNull(), F.col("set_id")).alias("set_id"))
-    placed = placed.select("doc_id", "n_shingles", F.when(F.col("set_id").isNotNull(), group).alias("class"))
-    least = placed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("least"))
-    return placed.join(least, "class", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    grouped = texts.select("set_id", "node").join(roots, "node", "left").select("set_id", F.coalesce("root", "node").alias("root"))
+    copies = described_docs.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
+    placed = copies.join(grouped, "set_id", "left")
+    least = stored(placed.where("root is not null").groupBy("root").agg(F.min("first").alias("least")), "least_ids")
+    # Only texts with company; stored, so that the join can split a text of very many copies.
+    company = placed.join(least, "root", "left").where("size > 1 or root is not null")
+    company = stored(company.select("set_id", F.coalesce("least", "first").alias("least")), "grouped_texts")
+    named = described_docs.join(company, "set_id", "left")
+    return named.select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
