@@ -4,13 +4,15 @@ Question 1: category_units, country_category_units.  Question 2:
 product_monthly_trends, product_yearly_trends.  Question 3:
 city_category_units.  Question 4: sales_timeline, country_sales_timeline.
 
-Every report is computed from the same order DataFrame with its own
-filters and default parameters.  A report is written to a staging folder
+The columns that the reports need are copied from the orders once, and every
+report is computed from that copy with its own filters and default
+parameters.  A report is written to a staging folder
 and renamed into place when its job has committed, so a stopped run leaves
 no partial report visible; a restarted run skips published reports and
 computes only the missing ones.  The manifest (report, rows) is rewritten at
 the end from the published folders, so a rerun of a finished run gives the
-same outputs and manifest.  Timelines are written range-partitioned in
+same outputs and manifest.  The job over a table folder keeps a folder of reports
+for each state of the order table, so new orders give new reports.  Timelines are written range-partitioned in
 their sort order: part file i holds the i-th time range, sorted.
 """
 
@@ -25,7 +27,7 @@ from orderscope.operators import reports, timelines, trends
 from orderscope.plans import defaults as d
 from orderscope.plans import storage
 from orderscope.session import output_dir
-from orderscope.sources.tables import order_records
+from orderscope.sources.tables import ORDER_RECORDS, order_records, table_path
 
 REPORTS = (
     "category_units",
@@ -37,6 +39,8 @@ REPORTS = (
     "country_sales_timeline",
 )
 
+REPORT_COLUMNS = ("order_id", "product_name", "product_category", "city", "country", "qty", "datetime")
+
 
 def build_reports(orders: DataFrame) -> dict[str, DataFrame]:
     return {
@@ -56,7 +60,10 @@ def run_all_reports(
     """Publish every missing report under ``out_dir/<report>`` and write
     ``out_dir/_manifest``; ``stop_after`` ends the run after that many newly
     written reports (to exercise restarts).  Returns the manifest."""
-    built = build_reports(orders)
+    source = f"{out_dir}/_orders"
+    if not storage.is_complete(spark, source):
+        orders.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(source)
+    built = build_reports(spark.read.parquet(source))
     written = 0
     for name in REPORTS:
         final = f"{out_dir}/{name}"
@@ -66,7 +73,8 @@ def run_all_reports(
             return read_manifest(spark, out_dir)
         staging = f"{out_dir}/_staging/{name}-{uuid.uuid4().hex}"
         built[name].write.mode("overwrite").parquet(staging)
-        storage.rename(spark, staging, final)
+        if not storage.rename(spark, staging, final):
+            raise OSError(f"could not publish {final}")
         written += 1
     rows = [(name, spark.read.parquet(f"{out_dir}/{name}").count()) for name in REPORTS]
     manifest = spark.createDataFrame(rows, "report string, rows bigint")
@@ -82,5 +90,6 @@ def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_all_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = output_dir(spark, "reports", storage.key_of(tables_dir))
+    state = storage.state_of(spark, table_path(tables_dir, ORDER_RECORDS))
+    out = output_dir(spark, "reports", storage.key_of(f"{tables_dir} {state}"))
     return run_all_reports(spark, order_records(spark, tables_dir), out)

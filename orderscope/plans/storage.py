@@ -55,6 +55,17 @@ def key_of(text: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
+def state_of(spark: SparkSession, path: str) -> str:
+    """A short name for the files under a path with their sizes and times; it
+    changes when the table does."""
+    fs, p = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return key_of("\n".join(sorted(found)))
+
+
 _VERSION = re.compile(r"^v=(\d+)$")
 
 

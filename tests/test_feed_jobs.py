@@ -234,3 +234,15 @@ def test_outage_windows_brute_force(spark, data_root):
             want.append((site, hour, hour + timedelta(hours=1), 1, *per_hour[(site, hour)]))
     got = sorted(tuple(r) for r in feed_jobs.storefront_outage_windows(spark, tables).collect())
     assert got == sorted(want)
+
+
+def test_reports_follow_the_order_table(spark, tables_dir):
+    orders = order_records(spark, tables_dir)
+    folder = scratch_dir(spark, "growing")
+    orders.limit(500).write.parquet(f"{folder}/order_records.parquet")
+    for size in (500, 900):
+        got = {r.report: r.rows for r in run_reports.run_all_reports_job(spark, folder).collect()}
+        now = order_records(spark, folder)
+        assert now.count() == size
+        assert got == {name: df.count() for name, df in run_reports.build_reports(now).items()}
+        orders.limit(400).write.mode("append").parquet(f"{folder}/order_records.parquet")
