@@ -43,29 +43,25 @@ def _units(df: DataFrame, keys: list[str], name: str = "quantity") -> DataFrame:
 
 def category_units_raw(orders: DataFrame) -> DataFrame:
     """Units per category over every row; NULL is its own group."""
-    return _units(orders, ["product_category"], "products_sold").select(
-        F.col("product_category").alias("category"), "products_sold"
-    )
+    units = _units(orders, ["product_category"], "products_sold")
+    return project_rename(units, {"product_category": "category", "products_sold": "products_sold"})
 
 
 def country_category_units_raw(orders: DataFrame) -> DataFrame:
     """Units per country and category over every row; denied and NULL
     countries are groups of their own."""
-    return _units(orders, ["country", "product_category"], "products_sold").select(
-        "country", F.col("product_category").alias("category"), "products_sold"
-    )
+    units = _units(orders, ["country", "product_category"], "products_sold")
+    return project_rename(units, {"country": "country", "product_category": "category", "products_sold": "products_sold"})
 
 
 def country_report_rows(orders: DataFrame, denylist: Iterable[str]) -> DataFrame:
     """Rows the category and by-country reports count."""
-    return orders.where(
-        present("product_category", "country") & not_denied("country", denylist)
-    )
+    return exclude_values(drop_missing(orders, ["product_category", "country"]), "country", denylist)
 
 
 def city_report_rows(orders: DataFrame, denylist: Iterable[str]) -> DataFrame:
     """Rows the by-city report counts: a NULL country is kept."""
-    return orders.where(present("product_category", "city") & not_denied("country", denylist))
+    return exclude_values(drop_missing(orders, ["product_category", "city"]), "country", denylist)
 
 
 def category_units(orders: DataFrame, denylist: Iterable[str]) -> DataFrame:
