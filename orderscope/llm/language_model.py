@@ -1,10 +1,15 @@
 """Scoring documents by the masked pseudo-likelihood of a small language model.
 
 The model predicts every word from the words on both sides of it: embeddings of
-the neighbours, one for each position, are added up and lead through a hidden
-layer to a distribution over word classes.  The most frequent words are classes of
-their own; all others form one class, within which a word has the probability of
-its hash cell in the corpus.  The sum of a document's log-probabilities is its score.
+the neighbours, each turned by a matrix of its position, are added up and lead
+through a hidden layer down a binary tree whose leaves are the words.  At every fork
+the hidden layer decides between the two sides, so each word has a probability of its
+own that depends on the context at all levels, and costs as many steps as it has bits.
+The sum of a document's log-probabilities is its score.
+
+All words with enough occurrences to learn from have a leaf, so the vocabulary grows
+with the corpus.  The rarer ones share one leaf, within which each has the probability of
+its own count; those counts stay in a table and are joined in.
 
 Counts and weights come from all documents.  Each task trains on its own documents
 from common weights, and the weights are averaged after every round.
@@ -21,91 +26,186 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderscope.llm.documents import text_bytes
+from orderscope.llm.documents import stored, text_bytes
 from orderscope.llm.words import Words, in_pieces, split_words
 
-CLASSES = 128
+LEAST_COUNT = 50
 HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
-CELL_BITS = 16
 ROUNDS = 2
-_BATCH = 8192
+_BATCH = 2048
+
+
+@dataclass
+class WordTree:
+    """A Huffman tree: ``forks[starts[i]:starts[i + 1]]`` lead to leaf ``i``, on the
+    ``sides`` 0 or 1; ``odds`` are each fork's log-odds of side 1 by the counts."""
+
+    starts: np.ndarray
+    forks: np.ndarray
+    sides: np.ndarray
+    odds: np.ndarray
+
+
+def word_tree(counts: np.ndarray) -> WordTree:
+    n = len(counts)
+    order = np.argsort(counts, kind="stable")
+    sizes = [*counts[order].tolist(), *[0] * (n - 1)]
+    pairs = np.zeros((n - 1, 2), np.int64)
+    leaf, fork = 0, n
+    for made in range(n, 2 * n - 1):
+        for side in (0, 1):
+            if leaf < n and (fork == made or sizes[leaf] <= sizes[fork]):
+                pairs[made - n, side], leaf = leaf, leaf + 1
+            else:
+                pairs[made - n, side], fork = fork, fork + 1
+        sizes[made] = sizes[pairs[made - n, 0]] + sizes[pairs[made - n, 1]]
+    above, side_of = np.full(2 * n - 1, -1), np.zeros(2 * n - 1, np.float32)
+    above[pairs] = np.arange(n, 2 * n - 1)[:, None]
+    side_of[pairs[:, 1]] = 1
+    at, leaves = np.empty(n, np.int64), np.arange(n)
+    at[order] = leaves
+    steps = []
+    while len(leaves := leaves[above[at] >= 0]):
+        at = at[above[at] >= 0]
+        steps.append((leaves, above[at] - n, side_of[at]))
+        at = above[at]
+    found = [np.concatenate(s) for s in zip(*steps, strict=True)] if steps else [np.zeros(0, np.int64)] * 3
+    by_leaf = np.argsort(found[0], kind="stable")
+    weight = np.array(sizes, float)
+    return WordTree(
+        np.append(0, np.cumsum(np.bincount(found[0], minlength=n))),
+        found[1][by_leaf].astype(np.int32),
+        found[2][by_leaf].astype(np.float32),
+        np.log(weight[pairs[:, 1]] / weight[pairs[:, 0]]),
+    )
 
 
 @dataclass
 class Vocabulary:
-    """``frequent``: sorted hashes of the words with a class of their own;
-    ``tail``: log-probabilities of the hash cells of all other words."""
+    """``words``: sorted hashes of the words with a leaf of their own; the tree's last
+    leaf is for all others."""
+
+    words: np.ndarray
+    tree: WordTree
+
+    def leaves(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.words, hashes)
+        known = np.append(self.words, np.uint64(0))[at] == hashes
+        return np.where(known & (at < len(self.words)), at, len(self.words))
+
+    @property
+    def n_embeddings(self) -> int:
+        """One for each word with a leaf, a quarter as many that the others share by
+        their hashes, and one for places beyond the ends of a text."""
+        return len(self.words) + len(self.words) // 4 + 2
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words, np.ndarray]:
+        """The leaves of all words in some texts and the embeddings around them, the words
+        and their hashes."""
+        words = split_words(texts)
+        hashes = words.hashes(lower=True)
+        own = self.leaves(hashes)
+        shared = len(self.words) + (hashes % np.uint64(len(self.words) // 4 + 1)).astype(np.int64)
+        near = neighbours(words, np.where(own < len(self.words), own, shared), self.n_embeddings - 1)
+        return own, near, words, hashes
 
-    frequent: np.ndarray
-    tail: np.ndarray
 
-    def classes(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.frequent, hashes)
-        known = np.append(self.frequent, np.uint64(0))[at] == hashes
-        return np.where(known & (at < len(self.frequent)), at, len(self.frequent))
+@dataclass
+class LanguageModel:
+    """``rare``: word and log_share, the log-probability of a word among those without
+    a leaf; ``unseen`` is that of all words outside the corpus together."""
 
-    def within_class(self, hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        return np.where(classes == len(self.frequent), self.tail[(hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)], 0.0)
+    vocabulary: Vocabulary
+    rows: np.ndarray
+    rare: DataFrame
+    unseen: float
 
 
 class WindowNetwork:
-    """Weights, flat in one vector, and their use on batches of neighbour classes."""
-
-    def __init__(self, classes: int, weights: np.ndarray | None = None):
-        self.shapes = [(len(OFFSETS), classes + 1, HIDDEN), (HIDDEN, classes), (classes,)]
-        sizes = [int(np.prod(s)) for s in self.shapes]
-        if weights is None:
-            weights = np.random.default_rng(5).normal(0, 0.1, sum(sizes))
-            weights[-classes:] = 0
-        self.weights = np.array(weights, np.float32)
-        cuts = np.cumsum([0, *sizes])
-        self.embed, self.out, self.bias = (self.weights[a:b].reshape(s) for a, b, s in zip(cuts, cuts[1:], self.shapes, strict=False))
-        self.squares = np.full(len(self.weights), 1e-4, np.float32)
-
-    def _forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(sum(self.embed[k][near[k]] for k in range(len(near))))
-        scores = hidden @ self.out + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores
+    """Weights, one row for each embedding, fork and input of a position's matrix, and
+    their use on batches of neighbours.
+
+    After ``HIDDEN`` weights a row has a bias, which only forks use, and the sum of its
+    squared slopes so far."""
+
+    def __init__(self, vocabulary: Vocabulary, rows: np.ndarray | None = None):
+        self.tree = vocabulary.tree
+        self.forks = vocabulary.n_embeddings
+        self.turns = self.forks + len(self.tree.odds)
+        if rows is None:
+            rows = np.random.default_rng(5).normal(0, 0.25, (self.turns + len(OFFSETS) * HIDDEN, HIDDEN + 2))
+            rows[self.forks : self.turns] = 0
+            rows[self.forks : self.turns, HIDDEN] = self.tree.odds
+            rows[:, -1] = 1e-2
+        self.rows = np.array(rows, np.float32)
+        self.seen = np.zeros(len(rows))
+
+    def _forward(self, near: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
+        turn = self.rows[self.turns :, :HIDDEN].reshape(len(OFFSETS), HIDDEN, HIDDEN)
+        inputs = self.rows.take(near, axis=0)[:, :, :HIDDEN]
+        hidden = np.zeros((len(target), HIDDEN + 2), np.float32)
+        hidden[:, :HIDDEN] = np.tanh((inputs @ turn).sum(axis=0))
+        hidden[:, HIDDEN] = 1
+        first = self.tree.starts[target]
+        sizes = self.tree.starts[target + 1] - first
+        begins = np.cumsum(sizes) - sizes
+        path = np.repeat(first - begins, sizes) + np.arange(sizes.sum())
+        forks, sides = self.tree.forks.take(path) + np.int32(self.forks), self.tree.sides.take(path)
+        each, lead = np.repeat(hidden, sizes, axis=0), self.rows.take(forks, axis=0)
+        return turn, inputs, hidden, begins, forks, sides, each, lead, np.einsum("ij,ij->i", each, lead)
 
     def log_probability(self, near: np.ndarray, target: np.ndarray) -> np.ndarray:
-        _, scores = self._forward(near)
-        return scores[np.arange(len(target)), target] - np.log(np.exp(scores).sum(axis=1))
+        *_, begins, _, sides, _, _, scores = self._forward(near, target)
+        if not len(scores):
+            return np.zeros(len(target))
+        against = (1 - 2 * sides) * scores
+        return -np.add.reduceat(np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against))), begins)
 
     def learn(self, near: np.ndarray, target: np.ndarray, rate: float = 0.1) -> None:
-        """One step of gradient descent with a rate of its own for every weight."""
-        hidden, scores = self._forward(near)
-        error = np.exp(scores)
-        error /= error.sum(axis=1, keepdims=True)
-        rows = np.arange(len(target))
-        error[rows, target] -= 1
-        error /= len(target)
-        back = (error @ self.out.T) * (1 - hidden * hidden)
-        embed = np.zeros_like(self.embed)
-        for k, classes in enumerate(near.astype(np.int16)):
-            order = np.argsort(classes, kind="stable")
-            ranked = classes[order]
-            first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-            embed[k, ranked[first]] = np.add.reduceat(back[order], first, axis=0)
-        slope = np.concatenate([embed.ravel(), (hidden.T @ error).ravel(), error.sum(axis=0)])
-        self.squares += slope * slope
-        self.weights -= rate * slope / np.sqrt(self.squares)
-
-
-def neighbours(words: Words, classes: np.ndarray, edge: int) -> np.ndarray:
-    """The classes at each offset from every word; ``edge`` beyond the ends of its text."""
+        """One step of gradient ascent with a rate of its own for every row."""
+        turn, inputs, hidden, begins, forks, sides, each, lead, scores = self._forward(near, target)
+        if not len(scores):
+            return
+        error = (sides - 0.5 - 0.5 * np.tanh(0.5 * scores))[:, None]
+        back = _sums(np.multiply(error, lead, out=lead), begins)[:, :HIDDEN] * (1 - hidden[:, :HIDDEN] ** 2)
+        self._step(forks, np.multiply(error, each, out=each), rate)
+        self._step(near.ravel(), (back @ turn.transpose(0, 2, 1)).reshape(-1, HIDDEN), rate)
+        slopes = (inputs.transpose(0, 2, 1) @ back).reshape(-1, HIDDEN)
+        self._step(np.arange(self.turns, len(self.rows)), slopes, rate, len(target))
+
+    def _step(self, rows: np.ndarray, slopes: np.ndarray, rate: float, times: int = 1) -> None:
+        order = np.argsort(rows)
+        ranked = rows[order]
+        first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+        met, slopes = ranked[first], _sums(slopes.take(order, axis=0), first)
+        self.seen[met] += np.diff(np.append(first, len(order))) * times
+        now = self.rows.take(met, axis=0)
+        now[:, -1] += np.einsum("ij,ij->i", slopes, slopes) / HIDDEN
+        now[:, : slopes.shape[1]] += slopes * (rate / np.sqrt(now[:, -1:]))
+        self.rows[met] = now
+
+
+def _sums(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Sums of consecutive rows; as complex numbers two columns are added at a time."""
+    return np.add.reduceat(values.view(np.complex64), begins).view(np.float32)
+
+
+def neighbours(words: Words, embeddings: np.ndarray, edge: int) -> np.ndarray:
+    """The embeddings at each offset from every word; ``edge`` beyond the ends of its text."""
     text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    near = np.full((len(OFFSETS), len(classes)), edge, np.int64)
+    near = np.full((len(OFFSETS), len(embeddings)), edge, np.int64)
     for k, offset in enumerate(OFFSETS):
-        a, b = max(0, -offset), max(0, len(classes) - max(0, offset))
+        a, b = max(0, -offset), max(0, len(embeddings) - max(0, offset))
         inside = text[a:b] == text[a + offset : b + offset]
-        near[k, a:b][inside] = classes[a + offset : b + offset][inside]
+        near[k, a:b][inside] = embeddings[a + offset : b + offset][inside]
     return near
 
 
-def learn_vocabulary(docs: DataFrame, text: str, classes: int) -> Vocabulary:
-    """Counts the words of all documents; only the frequent ones and the cells reach the driver."""
+def learn_vocabulary(docs: DataFrame, text: str, least_count: int) -> tuple[Vocabulary, DataFrame, float]:
+    """Counts the words of all documents; only those with a leaf reach the driver.
+
+    Returns the vocabulary, and ``rare`` and ``unseen`` of the language model."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,48 +213,47 @@ def learn_vocabulary(docs: DataFrame, text: str, classes: int) -> Vocabulary:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
     counts = docs.select(text_bytes(docs, text).alias("text")).mapInArrow(counted, "word long, n long")
-    counts = counts.groupBy("word").agg(F.sum("n").alias("n")).persist()
-    top = counts.orderBy(F.desc("n"), "word").limit(classes - 1).select("word").toPandas()["word"].to_numpy(np.int64)
-    tail = counts.where(~F.col("word").isin(top.tolist())) if len(top) else counts
-    cell = F.shiftrightunsigned("word", 64 - CELL_BITS).cast("int")
-    cells = tail.groupBy(cell.alias("cell")).agg(F.sum("n").alias("n")).toPandas()
-    counts.unpersist()
-    share = np.ones(1 << CELL_BITS)  # a cell without words counts as one
-    share[cells["cell"].to_numpy(np.int64)] += cells["n"].to_numpy(float)
-    return Vocabulary(np.sort(top.view(np.uint64)), np.log(share / share.sum()))
+    counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    often = counts.where(F.col("n") >= least_count).toPandas()
+    words, n = often["word"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64)
+    order = np.argsort(words)
+    rare = counts.where(F.col("n") < least_count)
+    # All words outside the corpus together count as one occurrence.
+    total = (rare.agg(F.sum("n")).first()[0] or 0) + 1
+    vocabulary = Vocabulary(words[order], word_tree(np.append(n[order], total)))
+    return vocabulary, rare.select("word", F.log(F.col("n") / total).alias("log_share")), -float(np.log(total))
 
 
 def train_network(docs: DataFrame, text: str, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
-    """The weights after ``rounds`` passes over all documents."""
-    classes = len(vocabulary.frequent) + 1
-    weights = WindowNetwork(classes).weights
+    """The network's rows after ``rounds`` passes over all documents."""
+    rows = WindowNetwork(vocabulary).rows
+    columns = [f"c{i}" for i in range(rows.shape[1])]
 
     for _ in range(rounds):
 
-        def trained(batches: Iterator[pa.RecordBatch], start: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
-            network, seen = WindowNetwork(classes, start), 0
+        def trained(batches: Iterator[pa.RecordBatch], start: np.ndarray = rows) -> Iterator[pa.RecordBatch]:
+            network = WindowNetwork(vocabulary, start)
             for batch in in_pieces(batches):
-                words = split_words(batch.column(0))
-                own = vocabulary.classes(words.hashes(lower=True))
-                near = neighbours(words, own, classes)
+                own, near, _, _ = vocabulary.read(batch.column(0))
                 for a in range(0, len(own), _BATCH):
                     network.learn(near[:, a : a + _BATCH], own[a : a + _BATCH])
-                seen += len(own)
-            if seen:
-                n = len(network.weights)
-                values = [np.arange(n), network.weights.astype(float) * seen, np.full(n, float(seen))]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, values)), ["place", "weighted", "words"])
+            met = np.flatnonzero(network.seen)
+            values = [met, network.seen[met], *network.rows[met].T]
+            yield from pa.Table.from_arrays(list(map(pa.array, values)), ["place", "seen", *columns]).to_batches(10_000)
 
-        parts = docs.select(text_bytes(docs, text).alias("text")).mapInArrow(trained, "place long, weighted double, words double")
-        mean = parts.groupBy("place").agg((F.sum("weighted") / F.sum("words")).alias("w")).toPandas()
-        if len(mean):
-            weights = mean.sort_values("place")["w"].to_numpy(np.float32)
-    return weights
+        schema = "place long, seen double, " + ", ".join(f"{c} float" for c in columns)
+        parts = docs.select(text_bytes(docs, text).alias("text")).mapInArrow(trained, schema)
+        # A row's mean is over the tasks that met it, by how often they did.
+        means = [(F.sum(F.col(c) * F.col("seen")) / F.sum("seen")).cast("float").alias(c) for c in columns]
+        mean = parts.groupBy("place").agg(*means).toPandas()
+        rows = rows.copy()
+        rows[mean["place"].to_numpy(np.int64)] = mean[columns].to_numpy(np.float32)
+    return rows
 
 
 def score_documents(
     docs: DataFrame,
-    model: tuple[Vocabulary, np.ndarray],
+    model: LanguageModel,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -163,28 +262,32 @@ def score_documents(
     One row for every input row.  A null or blank text has no words, a likelihood of
     zero and a null mean.
     """
-    vocabulary, weights = model
+    vocabulary, rows = model.vocabulary, model.rows
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = len(vocabulary.frequent) + 1
-        network = WindowNetwork(classes, weights)
+        network = WindowNetwork(vocabulary, rows)
         for batch in in_pieces(batches):
-            words = split_words(batch.column(1))
-            hashes = words.hashes(lower=True)
-            own = vocabulary.classes(hashes)
-            near, each = neighbours(words, own, classes), vocabulary.within_class(hashes, own)
+            own, near, words, hashes = vocabulary.read(batch.column(1))
+            each = np.zeros(len(own))
             for a in range(0, len(own), _BATCH):
-                each[a : a + _BATCH] += network.log_probability(near[:, a : a + _BATCH], own[a : a + _BATCH])
+                each[a : a + _BATCH] = network.log_probability(near[:, a : a + _BATCH], own[a : a + _BATCH])
             sums = np.append(0, np.cumsum(each))[words.bounds]
-            sizes = np.diff(words.bounds)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.diff(sums))], ["doc_id", "n_words", "log_likelihood"])
+            rare = np.flatnonzero(own == len(vocabulary.words))
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, words.bounds), pa.int32()), pa.array(hashes[rare].view(np.int64)))
+            values = [batch.column(0), pa.array(np.diff(words.bounds), pa.int64()), pa.array(np.diff(sums)), lists]
+            yield pa.RecordBatch.from_arrays(values, ["doc_id", "n_words", "by_context", "rare"])
 
     given = docs.select(docs[doc_id].alias("doc_id"), text_bytes(docs, text).alias("text"))
-    schema = T.StructType([given.schema["doc_id"], T.StructField("n_words", T.LongType()), T.StructField("log_likelihood", T.DoubleType())])
-    mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
-    return given.mapInArrow(scored, schema).withColumn("mean_log_likelihood", mean)
-
-
-def train_language_model(docs: DataFrame, text: str = "text", classes: int = CLASSES, rounds: int = ROUNDS) -> tuple[Vocabulary, np.ndarray]:
-    vocabulary = learn_vocabulary(docs, text, classes)
-    return vocabulary, train_network(docs, text, vocabulary, rounds)
+    schema = T.StructType([given.schema["doc_id"], T.StructField("n_words", T.LongType()), T.StructField("by_context", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType()))])
+    # Stored with numbers, as ids may be null or repeated.
+    found = stored(given.mapInArrow(scored, schema).withColumn("number", F.monotonically_increasing_id()), "context_scores")
+    rare = found.select("number", F.explode("rare").alias("word")).join(model.rare, "word", "left")
+    shares = rare.groupBy("number").agg(F.sum(F.coalesce("log_share", F.lit(model.unseen))).alias("by_count"))
+    total = F.col("by_context") + F.coalesce("by_count", F.lit(0.0))
+    whole = found.join(shares, "number", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
+    return whole.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+
+
+def train_language_model(docs: DataFrame, text: str = "text", least_count: int = LEAST_COUNT, rounds: int = ROUNDS) -> LanguageModel:
+    vocabulary, rare, unseen = learn_vocabulary(docs, text, least_count)
+    return LanguageModel(vocabulary, train_network(docs, text, vocabulary, rounds), rare, unseen)

@@ -239,6 +239,20 @@ def test_language_model_prefers_text_in_order(spark, empty):
     assert language_model.score_documents(empty, language_model.train_language_model(empty)).count() == 0
 
 
+def test_language_model_tells_all_frequent_words_apart(spark):
+    pairs = [(f"left{i}", f"right{i}") for i in range(300)]
+    texts = [" ".join(w for pair in rng.sample(pairs, 300) for w in pair) for _ in range(200)]
+    texts += ["once", "thrice thrice thrice"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    model = language_model.train_language_model(docs)
+    swapped = [f"{a} {pairs[i - 1][1]}" for i, (a, _) in enumerate(pairs)]
+    given = list(enumerate([*map(" ".join, pairs), *swapped, "once", "thrice", "never"]))
+    got = {r.doc_id: r.log_likelihood for r in language_model.score_documents(spark.createDataFrame(given, "doc_id long, text string"), model).collect()}
+    assert np.mean([got[i] > got[300 + i] for i in range(300)]) > 0.95
+    # Rare words have the probability of their own count; all unknown ones count as one.
+    assert math.isclose(got[601] - got[600], math.log(3), abs_tol=1e-5) and math.isclose(got[602], got[600], abs_tol=1e-5)
+
+
 def test_urls(spark):
     model = url_filter.train_url_classifier(url_filter.built_in_labels(spark))
     cases = {
