@@ -5,6 +5,10 @@ words, is hashed and looked up among the runs of all documents.  The first
 document that has a run, by id, keeps it; elsewhere the sentences that it covers
 are cut out.  A longer passage is a chain of such runs, so it goes as a whole,
 while stock phrases and short lines stay.
+
+Sentences are divided into parts of a few words by a rule that looks only at the words
+close by.  So every repeated passage of 50 words or more holds a whole run, wherever it
+stands and however it is punctuated; a few words at its ends may stay.
 """
 
 from __future__ import annotations
@@ -23,19 +27,22 @@ from orderscope.llm.words import Words, in_pieces, mix64, powers, split_words
 
 RUN_SENTENCES = 3
 RUN_WORDS = 25
-# Longer sentences are divided, so that unpunctuated text has runs too.
-SENTENCE_WORDS = 16
+# Within a sentence, one of so many words in a row ends a part.  With w for that number, a
+# passage has at most 2w - 1 words before the first part that is alike in all its copies
+# and w - 1 after the last, and a run takes at most RUN_WORDS + w - 1: together 50.
+PART_WORDS = 7
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?"]] = True
 
 
-def sentence_starts(words: Words, hashes: np.ndarray, most_words: int = SENTENCE_WORDS) -> np.ndarray:
+def sentence_starts(words: Words, hashes: np.ndarray, part_words: int = PART_WORDS) -> np.ndarray:
     """Numbers of the words that begin a sentence.
 
     A sentence ends with a word that ends in ``.``, ``!`` or ``?``, at a line feed and
-    with the text.  One of more than ``most_words`` words is divided after every word
-    whose hash says so, one in eight: the same words are divided alike wherever they
-    stand, also if a passage begins in the middle of a sentence.
+    with the text.  It is divided after each word that has the smallest hash of some
+    ``part_words`` words in a row within the sentence: the same words are divided alike
+    wherever they stand, but for a few at the ends of a passage that begins or ends in
+    the middle of a sentence, and no part is longer than ``part_words``.
     """
     n = len(words.starts)
     if not n:
@@ -44,9 +51,17 @@ def sentence_starts(words: Words, hashes: np.ndarray, most_words: int = SENTENCE
     ended = _ENDS[words.data[words.ends[:-1] - 1]] | (feeds[words.starts[1:]] > feeds[words.ends[:-1]])
     begins = np.append(True, ended)
     begins[words.bounds[:-1][words.bounds[:-1] < n]] = True
-    at = np.flatnonzero(begins)
-    sizes = np.diff(np.append(at, n))
-    begins[1:] |= (np.repeat(sizes, sizes)[1:] > most_words) & (hashes[:-1] % np.uint64(8) == 0)
+    if n >= part_words:
+        sentence = np.cumsum(begins)
+        rows = n - part_words + 1
+        whole = sentence[:rows] == sentence[part_words - 1 :]
+        least = hashes[:rows].copy()
+        for k in range(1, part_words):
+            np.minimum(least, hashes[k : k + rows], out=least)
+        divides = np.zeros(n, bool)
+        for k in range(part_words):
+            divides[k : k + rows] |= whole & (hashes[k : k + rows] == least)
+        begins[1:] |= divides[:-1]
     return np.flatnonzero(begins)
 
 
@@ -122,8 +137,10 @@ def remove_repeated_spans(
     runs = stored(given.select("doc_id", "text_hash", "text").mapInArrow(hashed, fields), "sentence_runs")
     runs = runs.select("doc_id", "text_hash", F.inline("runs"))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "at")
-    repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    later = runs.join(repeated.select("run", "first"), "run").where(place != F.col("first"))
+    repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    # Stored, so that the join can split a run that very many documents have.
+    repeated = stored(repeated.select("run", "first"), "repeated_runs")
+    later = runs.join(repeated, "run").where(place != F.col("first"))
     cuts = later.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("at", "n")).alias("cuts"))
     same = given["doc_id"].eqNullSafe(cuts["doc_id"]) & (given["text_hash"] == cuts["text_hash"])
     marked = given.join(cuts, same, "left").select("text", "cuts", "others")

@@ -128,6 +128,19 @@ def test_repeated_passages_are_cut_once(spark, empty):
     assert remove_repeated_spans(empty).count() == 0
 
 
+def test_no_passage_of_fifty_words_is_missed(spark):
+    rows = []
+    for i in range(400):
+        passage = " ".join(rng.choice(VOCABULARY) + (rng.choice(["", "", "", "", "", ".", ","]) if i % 2 else "") for _ in range(50))
+        # In the middle of a sentence, of different length in each text.
+        for k in (0, 1):
+            ends = [" ".join(rng.choices(VOCABULARY, k=rng.randint(0, 20))) for _ in range(2)]
+            rows.append((k * 1000 + i, f"{ends[0]} {passage} {ends[1]}"))
+    got = {r.doc_id: r.text for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    cut = [len(text.split()) - len(got[i].split()) for i, text in rows]
+    assert all(n == 0 if i < 1000 else 25 <= n <= 50 for n, (i, _) in zip(cut, rows, strict=True))
+
+
 def test_token_shards_round_trip(spark, docs, rows, empty, tokenizer):
     with_null = docs.union(docs.where("doc_id = 0").withColumn("doc_id", F.lit(None).cast("long")))
     folder = scratch_dir(spark, "shards")
