@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.llm.language_model import score_documents, train_language_model
@@ -18,6 +18,7 @@ from orderscope.llm.packing import pack_documents
 from orderscope.llm.repeated_spans import remove_repeated_spans
 from orderscope.llm.rules import BASE_MEASURES, judge_quality
 from orderscope.llm.search import search_documents
+from orderscope.llm.secret_scan import PATTERNS, find_secrets, sample_strings, train_randomness
 from orderscope.llm.token_counts import count_tokens
 from orderscope.llm.token_shards import read_token_shards, write_token_shards
 from orderscope.llm.tokens import read_tokenizer
@@ -101,3 +102,19 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well a language model trained on all documents predicts each of them."""
     docs = documents(spark, tables_dir)
     return score_documents(docs, train_language_model(docs))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in each document: how many of each known form, and where all of them are."""
+    found = find_secrets(documents(spark, tables_dir), train_randomness(sample_strings(spark)))
+    known = [kind for kind, *_ in PATTERNS]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in known),
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(known))), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
