@@ -23,6 +23,7 @@ from orderscope.llm.token_counts import count_tokens
 from orderscope.llm.token_shards import read_token_shards, write_token_shards
 from orderscope.llm.tokens import read_tokenizer
 from orderscope.llm.url_filter import built_in_labels, judge_urls, train_url_classifier
+from orderscope.llm.whitening import fit_whitening, whiten
 from orderscope.session import scratch_dir
 from orderscope.sources.tables import read_table
 
@@ -118,3 +119,20 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(known))), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 leading components of every usable embedding, scaled to variance one: a row for each."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    model = fit_whitening(vectors)
+    count, error, shares = (0, 0.0, []) if model is None else (model.count, model.identity_error, model.variances / model.total_variance)
+    share = F.get(F.array(*map(F.lit, map(float, shares))).cast("array<double>"), F.col("at"))
+    return whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(count).cast("long").alias("n"),
+        F.expr("try_cast(deviation as long)").alias("deviation"),
+        "whitened",
+        share.alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
