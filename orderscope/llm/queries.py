@@ -110,12 +110,15 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_secrets(documents(spark, tables_dir), train_randomness(sample_strings(spark)))
     known = [kind for kind, *_ in PATTERNS]
 
+    def of_kind(kind: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"] == kind)
+
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
         "doc_id",
-        *(F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in known),
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in known),
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(known))), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )

@@ -1,5 +1,6 @@
 """Secrets in texts.  All keys, passwords and texts here are made up for the tests."""
 
+import collections
 import hashlib
 import random
 import re
@@ -53,8 +54,12 @@ def test_odd_rows(spark, model):
     assert train_randomness(docs.limit(0), "text", "doc_id").score("abc") == 0
 
 
-def test_digest_columns(spark, tables_dir):
-    for r in secrets(spark, tables_dir).collect():
-        known = [s for s in r.spans.split(",") if s and not s.startswith("random:")]
-        assert hashlib.sha256(",".join(known).encode()).hexdigest() == r.base_sha256
-        assert r.n_assign + r.n_access + r.n_hex == len(known)
+def test_digest_columns(spark, tables_dir_01):
+    kinds = collections.Counter()
+    for r in secrets(spark, tables_dir_01).collect():
+        spans = [s.split(":") for s in r.spans.split(",") if s]
+        known = [s for s in spans if s[0] != "random"]
+        assert hashlib.sha256(",".join(map(":".join, known)).encode()).hexdigest() == r.base_sha256
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(s[0] == kind for s in known) for kind in ("assign", "access", "hex")]
+        kinds.update(s[0] for s in known)
+    assert kinds["assign"] and kinds["hex"]
