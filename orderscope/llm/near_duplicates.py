@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from orderscope.llm.components import connected_components
 from orderscope.llm.documents import parts_for, stored, text_bytes
-from orderscope.llm.words import Words, in_pieces, mix64, split_words
+from orderscope.llm.words import Words, in_pieces, mix64, pack_planes, split_words, unpack_planes
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -64,15 +64,6 @@ def _set_id(tokens: np.ndarray) -> bytes:
     return hashlib.blake2b(tokens, digest_size=12).digest() + len(tokens).to_bytes(4, "big")
 
 
-def _pack(tokens: np.ndarray) -> bytes:
-    """Sorted tokens byte plane by byte plane: the planes of high bytes compress to almost nothing."""
-    return tokens.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
-
-
 _PACKED = "bucket long, known boolean, tokens binary, owners binary, sets binary"
 
 
@@ -84,7 +75,7 @@ def _packed(bucket: np.ndarray, known: bool, tokens: np.ndarray, owners: np.ndar
         at = order[a:b]
         used, local = np.unique(owners[at], return_inverse=True)
         local = local.astype("<u2" if len(used) < 1 << 16 else "<u4")
-        yield int(bucket[at[0]]), known, _pack(tokens[at]), local.tobytes(), b"".join(ids[i] for i in used)
+        yield int(bucket[at[0]]), known, pack_planes(tokens[at]), local.tobytes(), b"".join(ids[i] for i in used)
 
 
 def _bucket_of_set(ids: list[bytes], buckets: int) -> np.ndarray:
@@ -117,7 +108,7 @@ def _unpacked(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, lis
     be shared, and the texts' ids."""
     tokens, owners, known, sets, n = [], [], [], [], 0
     for row in bucket.to_pylist():
-        t = _unpack(row["tokens"])
+        t = unpack_planes(row["tokens"])
         o = np.frombuffer(row["owners"], "<u2" if len(row["owners"]) == 2 * len(t) else "<u4").astype(np.int64)
         tokens.append(t)
         owners.append(o + n)

@@ -101,6 +101,15 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, cuts, np.searchsorted(starts, cuts), starts, ends)
 
 
+def pack_planes(numbers: np.ndarray) -> bytes:
+    """Unsigned 64-bit numbers byte plane by byte plane: planes of alike bytes compress to almost nothing."""
+    return numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+
+
 def in_pieces(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, to bound the memory of array work on texts."""
     for batch in batches:
