@@ -31,10 +31,13 @@ from orderscope.llm.words import Words, in_pieces, mix64, pack_planes, split_wor
 SHINGLE_WORDS = 5
 PERCENT = 75
 HEADS = 4
-_BATCH_TOKENS = 2_000_000
+_BATCH_TOKENS = 1_000_000
 _MARKS = 8  # longs
-_SET_BYTES = 16  # 12 of a digest, then the number of shingles
-_MANY = bytes(_SET_BYTES)  # stands for "more than one text"
+_CELLS = 1 << 20  # in which tokens are counted
+_SLICE = 1 << 10
+# A text's name: 12 bytes of a digest, then the number of its shingles.
+_SET = np.dtype([("head", "<u8"), ("tail", "<u4"), ("n", "<u4")])
+_MANY = np.zeros(1, _SET)  # stands for "more than one text"
 
 
 def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
@@ -61,13 +64,13 @@ def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
 
 
 def _set_id(tokens: np.ndarray) -> bytes:
-    return hashlib.blake2b(tokens, digest_size=12).digest() + len(tokens).to_bytes(4, "big")
+    return hashlib.blake2b(tokens, digest_size=12).digest() + len(tokens).to_bytes(4, "little")
 
 
 _PACKED = "bucket long, known boolean, tokens binary, owners binary, sets binary"
 
 
-def _packed(bucket: np.ndarray, known: bool, tokens: np.ndarray, owners: np.ndarray, ids: list[bytes]) -> Iterator[tuple]:
+def _packed(bucket: np.ndarray, known: bool, tokens: np.ndarray, owners: np.ndarray, ids: np.ndarray) -> Iterator[tuple]:
     """One row for each bucket: its tokens and which of the texts ``ids`` each is in."""
     order = np.argsort(bucket, kind="stable")
     cuts = np.append(np.flatnonzero(np.append(True, np.diff(bucket[order]) > 0)), len(order)) if len(order) else []
@@ -75,11 +78,11 @@ def _packed(bucket: np.ndarray, known: bool, tokens: np.ndarray, owners: np.ndar
         at = order[a:b]
         used, local = np.unique(owners[at], return_inverse=True)
         local = local.astype("<u2" if len(used) < 1 << 16 else "<u4")
-        yield int(bucket[at[0]]), known, pack_planes(tokens[at]), local.tobytes(), b"".join(ids[i] for i in used)
+        yield int(bucket[at[0]]), known, pack_planes(tokens[at]), local.tobytes(), ids[used].tobytes()
 
 
-def _bucket_of_set(ids: list[bytes], buckets: int) -> np.ndarray:
-    return np.array([int.from_bytes(i[:6], "big") % buckets for i in ids], np.int64)
+def _bucket_of_set(ids: np.ndarray, buckets: int) -> np.ndarray:
+    return (ids["head"] % np.uint64(buckets)).astype(np.int64)
 
 
 def _packed_sets(sets: dict[bytes, np.ndarray], buckets: int) -> Iterator[tuple]:
@@ -89,7 +92,7 @@ def _packed_sets(sets: dict[bytes, np.ndarray], buckets: int) -> Iterator[tuple]
     texts have, the bucket only learns that, however many texts there are; they go to
     their texts' own buckets as known to be shared.
     """
-    ids = [*sets, _MANY]
+    ids = np.append(np.frombuffer(b"".join(sets), _SET), _MANY)
     tokens = np.concatenate(list(sets.values()))
     owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(t) for t in sets.values()])
     order = np.argsort(tokens, kind="stable")
@@ -103,25 +106,25 @@ def _packed_sets(sets: dict[bytes, np.ndarray], buckets: int) -> Iterator[tuple]
     yield from _packed(_bucket_of_set(ids, buckets)[owners[shared]], True, tokens[shared], owners[shared], ids)
 
 
-def _unpacked(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+def _unpacked(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct (token, text) of a bucket in ascending order, whether each is known to
     be shared, and the texts' ids."""
-    tokens, owners, known, sets, n = [], [], [], [], 0
-    for row in bucket.to_pylist():
-        t = unpack_planes(row["tokens"])
-        o = np.frombuffer(row["owners"], "<u2" if len(row["owners"]) == 2 * len(t) else "<u4").astype(np.int64)
-        tokens.append(t)
-        owners.append(o + n)
-        known.append(np.full(len(t), row["known"]))
-        sets.append(row["sets"])
-        n += len(row["sets"]) // _SET_BYTES
-    data = b"".join(sets)
-    _, first, number = np.unique(np.frombuffer(data, ">u8")[::2].astype(np.uint64), return_index=True, return_inverse=True)
-    t, o, k = np.concatenate(tokens), number[np.concatenate(owners)], np.concatenate(known)
-    order = np.lexsort((o, t))
-    t, o, k = t[order], o[order], k[order]
-    new = np.append(True, (t[1:] != t[:-1]) | (o[1:] != o[:-1]))
-    return t[new], o[new], k[new], [data[i * _SET_BYTES : (i + 1) * _SET_BYTES] for i in first.tolist()]
+    sizes = [len(v) // 8 for v in bucket["tokens"].to_numpy()]
+    cuts = np.cumsum([0, *sizes])
+    tokens, owners = np.empty(cuts[-1], np.uint64), np.empty(cuts[-1], np.uint32)
+    sets = np.frombuffer(b"".join(bucket["sets"].to_numpy()), _SET)
+    names, number = np.unique(sets, return_inverse=True)
+    n = 0
+    for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+        tokens[a:b] = unpack_planes(bucket["tokens"][k].as_py())
+        local = bucket["owners"][k].as_py()
+        owners[a:b] = number[n + np.frombuffer(local, "<u2" if len(local) == 2 * (b - a) else "<u4").astype(np.int64)]
+        n += len(bucket["sets"][k].as_py()) // _SET.itemsize
+    known = np.repeat(bucket["known"].to_numpy(), sizes)
+    order = np.lexsort((owners, tokens))
+    tokens, owners, known = tokens[order], owners[order], known[order]
+    new = np.append(True, (tokens[1:] != tokens[:-1]) | (owners[1:] != owners[:-1]))
+    return tokens[new], owners[new], known[new], names
 
 
 def _table(rows: Iterator[tuple]) -> pa.Table:
@@ -134,7 +137,7 @@ def _shared_tokens(bucket: pa.Table, buckets: int) -> pa.Table:
     """Of the tokens of a bucket, those in more than one text, packed for their texts' buckets."""
     t, o, known, ids = _unpacked(bucket)
     same = t[1:] == t[:-1]
-    many = np.array([i == _MANY for i in ids])
+    many = ids == _MANY
     found = (known | np.append(same, False) | np.append(False, same)) & ~many[o]
     return _table(_packed(_bucket_of_set(ids, buckets)[o[found]], True, t[found], o[found], ids))
 
@@ -144,10 +147,10 @@ def _texts_sharing(bucket: pa.Table, percent: int) -> pa.Table:
     t, o, _, ids = _unpacked(bucket)
     order = np.argsort(o, kind="stable")
     cuts = np.searchsorted(o[order], np.arange(len(ids) + 1))
-    n = np.array([int.from_bytes(i[12:], "big") for i in ids])
+    n = ids["n"].astype(np.int64)
     enough = np.flatnonzero(np.diff(cuts) * 100 >= n * percent)
     tokens = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(t[order].view(np.int64))).take(pa.array(enough))
-    return pa.table({"set_id": pa.array([ids[i] for i in enough], pa.binary()), "n": pa.array(n[enough], pa.int64()), "tokens": tokens})
+    return pa.table({"set_id": pa.array([i.tobytes() for i in ids[enough]], pa.binary()), "n": pa.array(n[enough], pa.int64()), "tokens": tokens})
 
 
 def _similar(a: str, b: str, percent: int) -> Column:
@@ -156,19 +159,47 @@ def _similar(a: str, b: str, percent: int) -> Column:
     return common * 100 >= (F.col(f"{a}.n") + F.col(f"{b}.n") - common) * percent
 
 
+def _token_counts(texts: DataFrame) -> np.ndarray:
+    """How often tokens occur, as a power of two, for each of a fixed number of cells that they fall on."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_CELLS, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch.column(0).flatten().to_numpy() & (_CELLS - 1), minlength=_CELLS)
+        slices = [part.astype("<u4").tobytes() for part in counts.reshape(-1, _SLICE)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(slices)), pa.int32()), pa.array(slices)], ["slice", "counts"])
+
+    def added(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(v.as_py(), "<u4").astype(np.int64) for v in rows["counts"])
+        return pa.table({"slice": rows["slice"][:1], "counts": [np.log2(total + 1).astype(np.uint8).tobytes()]})
+
+    slices = texts.select("tokens").mapInArrow(counted, "slice int, counts binary").groupBy("slice").applyInArrow(added, "slice int, counts binary")
+    return np.frombuffer(b"".join(r["counts"] for r in slices.orderBy("slice").collect()), np.uint8)
+
+
 def _first_tokens(texts: DataFrame, percent: int) -> DataFrame:
     """The tokens of each text by which all similar texts can be found.
 
     In an order of tokens that all texts share, two similar texts have a token in
     common among the first ones of both, as many as can be missing and one more.
-    Tokens of one text alone come first in that order, then the shared ones.
+    Tokens of one text alone come first in that order, then the shared ones, rare ones
+    before those that very many texts have, such as a template's.
     ``left`` is the number of tokens from this one on.
     """
-    spare = F.size("tokens") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
-    firsts = F.posexplode(F.slice(F.sort_array("tokens"), F.lit(1), spare)).alias("at", "token")
-    return texts.select("node", "n", F.size("tokens").alias("shared"), firsts).select(
-        "node", "n", "token", (F.col("shared") - F.col("at")).alias("left")
-    )
+    counts = _token_counts(texts)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for node, n, tokens in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+                found = tokens.values.to_numpy()
+                spare = len(found) - -(-n * percent // 100) + 1
+                order = np.lexsort((found, counts[found & (_CELLS - 1)]))[:spare]
+                rows.append((np.full(spare, node), np.full(spare, n), found[order], len(found) - np.arange(spare)))
+            columns = [pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 4
+            yield pa.RecordBatch.from_arrays(columns, ["node", "n", "token", "left"])
+
+    return texts.select("node", "n", "tokens").mapInArrow(chosen, "node long, n long, token long, left long")
 
 
 def _can_be_similar(percent: int) -> str:
