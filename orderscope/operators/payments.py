@@ -6,12 +6,13 @@ failed) once.  Revenue is qty x unit price over payments with outcome 'Y'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.periods import month_label
 from orderscope.functions.predicates import present
 from orderscope.operators.orders import distinct_orders
+from orderscope.schema import SENTINEL_ID
 
 
 def monthly_revenue_by_category(orders: DataFrame) -> DataFrame:
@@ -47,6 +48,30 @@ def failure_reason_counts(orders: DataFrame) -> DataFrame:
     )
 
 
+def failed_payment_recovery(orders: DataFrame, days: int = 7) -> DataFrame:
+    """(failure_reason, failed_orders, failed_value, recovered_orders, recovered_value):
+    failed orders and those whose customer paid for the same product within ``days`` days.
+
+    Going back in time through the orders of one customer and product, the last paid order
+    passed is the next one of each failed order; paid orders at the same instant are passed
+    after it, as they do not count."""
+    rows = distinct_orders(
+        orders, "customer_id", "product_id", "qty", "product_price", "datetime", "txn_success", "failure_reason"
+    ).where((F.col("customer_id") != SENTINEL_ID) & (F.col("product_id") != SENTINEL_ID) & F.col("datetime").isNotNull())
+    paid = F.col("txn_success") == "Y"
+    backwards = Window.partitionBy("customer_id", "product_id").orderBy(F.desc("datetime"), paid)
+    next_paid = F.last(F.when(paid, F.col("datetime")), ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    failed = rows.withColumn("next_paid", next_paid).where(F.col("txn_success") == "N")
+    recovered = F.col("next_paid") <= F.timestamp_add("DAY", F.lit(days), F.col("datetime"))
+    value = F.col("qty") * F.col("product_price")
+    return failed.groupBy("failure_reason").agg(
+        F.count("*").alias("failed_orders"),
+        F.sum(value).alias("failed_value"),
+        F.count(F.when(recovered, 1)).alias("recovered_orders"),
+        F.coalesce(F.sum(F.when(recovered, value)), F.lit(0.0)).alias("recovered_value"),
+    )
+
+
 # Lower edges of the order-value bands (qty x unit price), ascending.
 VALUE_BAND_EDGES = (0, 10, 25, 50, 100, 250, 500, 1000, 2500)
 
@@ -105,3 +130,17 @@ SELECT year, product_category,
        COUNT(*) AS orders, SUM(value) AS value
 FROM v GROUP BY 1, 2, 3
 """
+
+FAILED_PAYMENT_RECOVERY_SQL = """
+WITH d AS (
+  SELECT DISTINCT * FROM order_records WHERE customer_id <> -1 AND product_id <> -1 AND datetime IS NOT NULL
+), f AS (
+  SELECT failure_reason, qty * product_price AS value, EXISTS (
+    SELECT 1 FROM d p WHERE p.customer_id = d.customer_id AND p.product_id = d.product_id AND p.txn_success = 'Y'
+      AND p.datetime > d.datetime AND p.datetime <= d.datetime + INTERVAL 7 DAY) AS recovered
+  FROM d WHERE txn_success = 'N'
+)
+SELECT failure_reason, COUNT(*) AS failed_orders, SUM(value) AS failed_value,
+       COUNT(*) FILTER (recovered) AS recovered_orders, COALESCE(SUM(value) FILTER (recovered), 0) AS recovered_value
+FROM f GROUP BY 1
+"""

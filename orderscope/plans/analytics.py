@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderscope.operators import calendar, customers, payments, rankings
+from orderscope.operators import calendar, customers, locations, payments, rankings
 from orderscope.plans import defaults as d
 from orderscope.sources.tables import order_records
 
@@ -79,3 +79,11 @@ def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeat_purchase_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.repeat_purchase_intervals(order_records(spark, tables_dir))
+
+
+def failed_payment_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payments.failed_payment_recovery(order_records(spark, tables_dir))
+
+
+def customer_location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return locations.customer_location_history(order_records(spark, tables_dir))

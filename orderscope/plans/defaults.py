@@ -62,3 +62,7 @@ LATENESS_HOURS = 24
 # Failure-spike alert: minimum attempts in a storefront-hour and failure rate.
 SPIKE_MIN_ATTEMPTS = 10
 SPIKE_THRESHOLD = 0.5
+
+# Product recommendations: how many for each customer, learned from orders before this time.
+RECOMMENDED_PRODUCTS = 5
+RECOMMENDATION_CUTOFF = "2022-01-01 00:00:00"

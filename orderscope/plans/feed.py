@@ -17,10 +17,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from orderscope.functions.joins import join_dimension
 from orderscope.operators import feed_ops
+from orderscope.operators.baselines import storefront_baseline_deviation as storefront_baselines
 from orderscope.plans import defaults as d
 from orderscope.plans import storage
 from orderscope.schema import FEED_ROW_SCHEMA, LINEAGE_COLUMNS, ORDER_COLUMNS
-from orderscope.session import output_dir
+from orderscope.session import output_dir, scratch_dir
 from orderscope.sources import feed
 from orderscope.sources.tables import order_feed_lines, order_records
 
@@ -46,6 +47,13 @@ def _read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out_dir)
 
 
+def parsed_once(lines: DataFrame) -> DataFrame:
+    """The parsed lines, stored in the shared folder, for jobs that read them more than once."""
+    out = scratch_dir(lines.sparkSession, "parsed_feed")
+    land_feed(lines, out)
+    return _read_landed(lines.sparkSession, out)
+
+
 def read_landed_orders(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read_landed(spark, out_dir).where(F.col("status") == "valid").select(*FEED_ROW_COLUMNS)
 
@@ -69,7 +77,7 @@ def merge_feed_into_table(
         if base_path is None:
             raise FileNotFoundError(f"no committed version under {table_root}")
         orders = spark.read.parquet(base_path)
-    parsed = feed.parse_feed_lines(lines)
+    parsed = parsed_once(lines)
     feed.rejected_feed_lines(parsed).write.mode("overwrite").parquet(quarantine_dir)
     merged = feed_ops.upsert_feed_into_orders(orders, parsed)
     target = storage.next_version_path(spark, table_root)
@@ -185,7 +193,7 @@ def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_ops.feed_order_versions(order_records(spark, tables_dir), _parsed(spark, tables_dir))
+    return feed_ops.feed_order_versions(order_records(spark, tables_dir), parsed_once(_lines(spark, tables_dir)))
 
 
 def late_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,6 +204,12 @@ def storefront_outage_windows(spark: SparkSession, tables_dir: str) -> DataFrame
     return feed_ops.storefront_outage_windows(_parsed(spark, tables_dir), d.SPIKE_MIN_ATTEMPTS, d.SPIKE_THRESHOLD)
 
 
+def storefront_baseline_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment failures of each storefront-hour, the latest feed included, against the four weeks before."""
+    merged = feed_ops.upsert_feed_into_orders(order_records(spark, tables_dir), parsed_once(_lines(spark, tables_dir)))
+    return storefront_baselines(merged)
+
+
 def upsert_feed_into_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed into the order table as it is now and commit the result as
     the next version of a managed copy."""

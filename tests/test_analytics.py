@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderscope.operators import calendar, customers, dimensions, orders, payments, quality, rankings
+from orderscope.operators import calendar, customers, dimensions, locations, orders, payments, quality, rankings
 from orderscope.plans import analytics, quality as quality_jobs
 from orderscope.sources import directory
 from tests.oracle import assert_same
@@ -22,6 +22,8 @@ CASES = [
     (analytics.monthly_revenue_by_category, payments.MONTHLY_REVENUE_BY_CATEGORY_SQL),
     (analytics.payment_failure_rates, payments.PAYMENT_FAILURE_RATES_SQL),
     (analytics.failure_reason_counts, payments.FAILURE_REASON_COUNTS_SQL),
+    (analytics.failed_payment_recovery, payments.FAILED_PAYMENT_RECOVERY_SQL),
+    (analytics.customer_location_history, locations.CUSTOMER_LOCATION_HISTORY_SQL),
     (quality_jobs.order_dedup, orders.ORDER_DEDUP_SQL),
     (quality_jobs.column_quality_profile, quality.COLUMN_QUALITY_PROFILE_SQL),
     (quality_jobs.dirty_row_share, quality.DIRTY_ROW_SHARE_SQL),
