@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.functions.periods import iso_timestamp
-from orderscope.schema import ORDER_COLUMNS, ORDER_SCHEMA, ORDER_TYPES
-from orderscope.sources.feed import NULL_TOKEN, load_order_feed
+from orderscope.schema import ORDER_COLUMNS, ORDER_TYPES
+from orderscope.sources.feed import NULL_TOKEN, load_order_feed, parse_feed_lines
 
 
 def _price_text(c: Column) -> Column:
@@ -61,38 +61,37 @@ def write_order_csv(orders: DataFrame, path: str) -> None:
     order_csv_lines(orders).write.mode("overwrite").text(path)
 
 
-def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed order rows of a headerless CSV folder, with the declared schema
-    and the feed's validation rules (invalid lines are left out)."""
-    lines = spark.read.text(path).select(
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files as text, in the form of feed lines.  A quoted field may hold
+    line breaks, so a record may take several lines; each file is read by one task, record
+    by record, and blank lines are skipped.
+
+    Read as a table of one column, every longer record counts as malformed, and Spark's
+    reader hands over the text of malformed records as it was written."""
+    reader = spark.read.schema("only string, record string").options(
+        columnNameOfCorruptRecord="record", multiLine=True, lineSep="\n", quote='"', escape='"', mode="PERMISSIVE"
+    )
+    return reader.csv(path).select(
         F.input_file_name().alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
+        F.coalesce("record", "only").alias("line"),
         F.lit(None).cast("timestamp_ntz").alias("received_at"),
     )
-    return load_order_feed(lines).select(*ORDER_COLUMNS)
 
 
-ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed order rows of a headerless CSV folder, exactly as ``write_order_csv`` was given
+    them.  Records that break the feed's rules are left out."""
+    return load_order_feed(csv_records(spark, path)).select(*ORDER_COLUMNS)
 
 
 def csv_scan(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Headerless order CSV through Spark's CSV reader, columns named by
-    position.  By default with the declared schema (no inference pass;
-    ``null`` and unparseable values read as NULL); with ``infer=True`` the
-    types are inferred from the text, as a quick look at unknown files.
-
-    Spark's reader returns an unquoted empty field as NULL, so an empty
-    text value does not survive it; ``read_order_csv`` applies the feed's
-    exact rules instead."""
-    reader = spark.read.options(
-        header=False,
-        nullValue=NULL_TOKEN,
-        quote='"',
-        escape='"',
-        timestampNTZFormat=ISO_MILLIS_FORMAT,
-        mode="PERMISSIVE",
-    )
-    if infer:
-        return reader.option("inferSchema", True).csv(path).toDF(*ORDER_COLUMNS)
-    return reader.schema(ORDER_SCHEMA).csv(path)
+    """A row for every record of headerless order CSV files, columns named by position.
+
+    By default with the declared schema; values that do not fit it read as NULL.  With
+    ``infer=True`` Spark infers the types from the text, as a quick look at unknown files;
+    it cannot tell an empty text, or the quoted word ``null``, from a missing value."""
+    if not infer:
+        return parse_feed_lines(csv_records(spark, path)).select(*ORDER_COLUMNS)
+    reader = spark.read.options(header=False, nullValue=NULL_TOKEN, quote='"', escape='"', multiLine=True, lineSep="\n", inferSchema=True)
+    return reader.csv(path).toDF(*ORDER_COLUMNS)

@@ -1,3 +1,4 @@
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -5,10 +6,10 @@ from orderscope.operators import feed_ops
 from orderscope.plans import feed as feed_jobs
 from orderscope.plans import run_reports, storage
 from orderscope.plans.exports import export_order_csv
-from orderscope.schema import ORDER_COLUMNS
+from orderscope.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderscope.session import scratch_dir
 from orderscope.sources import feed
-from orderscope.sources.csv_io import order_csv_lines, read_order_csv, write_order_csv
+from orderscope.sources.csv_io import csv_scan, order_csv_lines, read_order_csv, write_order_csv
 from orderscope.sources.tables import order_feed_lines, order_records
 from tests.feed_rules import check_line
 from tests.oracle import rows_equal
@@ -166,15 +167,10 @@ def test_csv_round_trip(spark, tables_dir_01):
 
 
 def test_spark_csv_reader_round_trip(spark, tables_dir):
-    from orderscope.sources.csv_io import csv_scan
-
     orders = order_records(spark, tables_dir)
     path = scratch_dir(spark, "csv-spark")
     write_order_csv(orders, path)
-    def blank_as_missing(rows):
-        return [tuple(None if v == "" else v for v in r) for r in rows]
-
-    assert blank_as_missing(_rows(csv_scan(spark, path))) == blank_as_missing(_rows(orders))
+    assert _rows(csv_scan(spark, path)) == _rows(orders)
     assert csv_scan(spark, path, infer=True).columns == list(ORDER_COLUMNS)
 
 
@@ -246,3 +242,15 @@ def test_reports_follow_the_order_table(spark, tables_dir):
         assert now.count() == size
         assert got == {name: df.count() for name, df in run_reports.build_reports(now).items()}
         orders.limit(400).write.mode("append").parquet(f"{folder}/order_records.parquet")
+
+
+def test_csv_keeps_every_text(spark):
+    texts = ["a\nb", "\n", "c\r\nd\re", "\r", 'say "hi", then', '"', "", "null", "NULL", " padded ", "é,\u2028", None, "x" * 100_000 + "\n" + '"' * 999]
+    plain = (1, 7, "name", 2, "Mop", "Household", "card", 3, 0.5, datetime(2022, 1, 2, 3, 4, 5, 1000), "France", "Lyon", "a.example", 1, "Y", "N/A")
+    rows = [(i, plain[1], t, *plain[3:11], texts[-1 - i], *plain[12:15], t) for i, t in enumerate(texts)]
+    orders = spark.createDataFrame(rows + rows[:1], ORDER_SCHEMA)
+    path = scratch_dir(spark, "csv")
+    write_order_csv(orders, path)
+    for back in (read_order_csv(spark, path), csv_scan(spark, path)):
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(rows + rows[:1], key=str)
+    assert csv_scan(spark, path, infer=True).count() == len(rows) + 1
