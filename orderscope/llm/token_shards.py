@@ -32,12 +32,11 @@ from pyspark.sql import types as T
 
 from orderscope.llm.documents import text_bytes
 from orderscope.llm.tokens import WordEncoder, check_splits_words, load_tokenizer
-from orderscope.llm.words import mix64
+from orderscope.llm.words import in_pieces, mix64
 
 MAGIC = b"TOKSHARD"
 SHARD_IDS = 1 << 24
 _BUCKET_KEYS = 4
-_MASK = (1 << 64) - 1
 
 
 def _hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,15 +45,11 @@ def _hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, mix64(first ^ np.uint64(0xD6E8FEB86659FD93))
 
 
-def _slot(slot_hash: int, shift: int, n: int) -> int:
-    """The slot of a key under its bucket's shift; a negative shift names the slot itself."""
-    if shift < 0:
-        return -shift - 1
+def _slots(slot_hashes: np.ndarray, shifts: np.ndarray, n: int) -> np.ndarray:
+    """The slots of keys under their buckets' shifts; a negative shift names the slot itself."""
     # All bits have to change with the shift, or some buckets would never fit a small shard.
-    x = (slot_hash + shift * 0x9E3779B97F4A7C15) & _MASK
-    x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9 & _MASK
-    x = (x ^ (x >> 27)) * 0x94D049BB133111EB & _MASK
-    return (x ^ (x >> 31)) % n
+    mixed = mix64(slot_hashes + shifts.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return np.where(shifts < 0, -shifts - 1, (mixed % np.uint64(n)).astype(np.int64))
 
 
 def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +57,7 @@ def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Hash and displace: buckets of about four keys, largest first, try shifts
     until all their keys fall on free slots; buckets of one key take what is left.
+    All buckets of one size try at once, and of two that want the same slot one waits.
     """
     n = len(keys)
     buckets = n // _BUCKET_KEYS + 1
@@ -70,26 +66,23 @@ def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(bucket, kind="stable")
     sizes = np.bincount(bucket, minlength=buckets)
     begins = np.cumsum(sizes) - sizes
-    shifts, slots, taken = np.zeros(buckets, np.int64), np.zeros(n, np.int64), bytearray(n)
-    hashes, free = second.tolist(), 0
-    for b in np.argsort(-sizes, kind="stable").tolist():
-        members = order[begins[b] : begins[b] + sizes[b]].tolist()
-        if not members:
-            break
-        if len(members) == 1:
-            while taken[free]:
-                free += 1
-            shifts[b], found = -free - 1, [free]
-        else:
-            shift = 0
-            while True:
-                found = [_slot(hashes[i], shift, n) for i in members]
-                if len(set(found)) == len(found) and not any(taken[s] for s in found):
-                    break
-                shift += 1
-            shifts[b] = shift
-        for i, s in zip(members, found, strict=True):
-            slots[i], taken[s] = s, 1
+    shifts, slots, taken = np.zeros(buckets, np.int64), np.zeros(n, np.int64), np.zeros(n, bool)
+    for size in range(int(sizes.max(initial=0)), 1, -1):
+        waiting = np.flatnonzero(sizes == size)
+        members = order[begins[waiting][:, None] + np.arange(size)]
+        while len(waiting):
+            wanted = _slots(second[members], np.repeat(shifts[waiting][:, None], size, axis=1), n)
+            _, at = np.unique(wanted, return_index=True)
+            alone = np.zeros(wanted.size, bool)
+            alone[at] = True
+            fits = (alone.reshape(wanted.shape) & ~taken[wanted]).all(axis=1)
+            taken[wanted[fits]] = True
+            slots[members[fits]] = wanted[fits]
+            waiting, members = waiting[~fits], members[~fits]
+            shifts[waiting] += 1
+    single = np.flatnonzero(sizes == 1)
+    free = np.flatnonzero(~taken)[: len(single)]
+    shifts[single], slots[order[begins[single]]] = -free - 1, free
     return shifts, slots
 
 
@@ -135,15 +128,29 @@ class TokenShard:
         width = np.dtype(kind).itemsize
         return np.frombuffer(self.file.read_at((last - first) * width, place + first * width), kind)
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of the (first) document with each key, or -1: by slot and fingerprint."""
+        if "index" not in self.__dict__:
+            self.index = [self.read(name) for name in ("shifts", "prints", "firsts", "keys")]
+        shifts, prints, firsts, stored = self.index
+        if not len(firsts):
+            return np.full(len(keys), -1)
+        first, second = _hashes(keys)
+        slots = _slots(second, shifts[(first % np.uint64(len(shifts))).astype(np.int64)], len(firsts))
+        found = firsts[slots]
+        return np.where((prints[slots] == first >> np.uint64(32)) & (stored[found] == keys), found, -1)
+
     def lookup(self, key: int) -> np.ndarray | None:
-        """The ids of the (first) document with this key, or None."""
+        """The ids of the (first) document with this key, or None.
+
+        Reads one entry of each table, not the tables."""
         n = self.parts["firsts"][1]
         if not n:
             return None
-        first, second = (int(h[0]) for h in _hashes(np.array([key], np.int64)))
-        bucket = first % self.parts["shifts"][1]
-        slot = _slot(second, int(self.read("shifts", bucket, bucket + 1)[0]), n)
-        if int(self.read("prints", slot, slot + 1)[0]) != first >> 32:
+        first, second = _hashes(np.array([key], np.int64))
+        bucket = int(first[0] % np.uint64(self.parts["shifts"][1]))
+        slot = int(_slots(second, self.read("shifts", bucket, bucket + 1), n)[0])
+        if self.read("prints", slot, slot + 1)[0] != first[0] >> np.uint64(32):
             return None
         document = int(self.read("firsts", slot, slot + 1)[0])
         if int(self.read("keys", document, document + 1)[0]) != key:
@@ -190,9 +197,9 @@ def write_token_shards(
                 [("part", pa.int32()), ("number", pa.int32()), ("path", pa.string()), ("documents", pa.int64()), ("tokens", pa.int64())]
             ))
 
-        for batch in batches:
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoder.encode(value.as_py()), np.uint32(end_id))
+        for batch in in_pieces(batches, rows=200):
+            for key, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1).to_pylist()), strict=True):
+                ids = np.append(ids, np.uint32(end_id))
                 keys.append(key)
                 documents.append(ids.astype(f"<u{width}"))
                 size += len(ids)
@@ -224,7 +231,10 @@ SHARDS = T.StructType(
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Reads the shards back: per document doc_id, start (the ids of all
-    documents before it), n_tokens and ids (little-endian unsigned 32-bit)."""
+    documents before it), n_tokens and ids (little-endian unsigned 32-bit).
+
+    Every key is looked up in its shard's index.  Documents without a key, and all but the
+    first with the same one, are read from where they stand."""
     shards = spark.read.schema(SHARDS).parquet(f"{folder}/shards")
     # One small row for each shard of millions of ids, so one task can add them up.
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
@@ -234,15 +244,20 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 shard = TokenShard(row["path"])
-                bounds, has_key = shard.read("bounds"), shard.read("has_key")
-                keys = pa.array(shard.read("keys"), mask=has_key == 0)
+                bounds, has_key, keys = shard.read("bounds"), shard.read("has_key") == 1, shard.read("keys")
+                again = np.append(False, keys[1:] == keys[:-1]) & np.append(False, has_key[:-1])
+                places = np.where(has_key & ~again[: len(keys)], shard.find(keys), np.arange(len(keys)))
+                if (places < 0).any():
+                    raise ValueError(f"{row['path']} does not find a key of its own")
+                first, last = bounds[places], bounds[places + 1]
                 step = 1000
                 for a in range(0, len(keys), step):
-                    cuts = bounds[a : a + step + 1]
-                    ids = shard.read("ids", int(cuts[0]), int(cuts[-1])).astype("<u4")
-                    pieces = [ids[i:j].tobytes() for i, j in zip(cuts[:-1] - cuts[0], cuts[1:] - cuts[0], strict=True)]
+                    begins, ends = first[a : a + step], last[a : a + step]
+                    origin = int(begins.min())
+                    ids = shard.read("ids", origin, int(ends.max())).astype("<u4")
+                    pieces = [ids[i:j].tobytes() for i, j in zip(begins - origin, ends - origin, strict=True)]
                     yield pa.RecordBatch.from_arrays(
-                        [keys[a : a + step], pa.array(row["start"] + cuts[:-1]), pa.array(np.diff(cuts)), pa.array(pieces, pa.binary())],
+                        [pa.array(keys[a : a + step], mask=~has_key[a : a + step]), pa.array(row["start"] + begins), pa.array(ends - begins), pa.array(pieces, pa.binary())],
                         ["doc_id", "start", "n_tokens", "ids"],
                     )
 

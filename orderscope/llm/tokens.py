@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -76,7 +77,7 @@ class WordEncoder:
         self.ids = np.zeros(1 << 16, np.uint32)
         self.bounds = np.zeros(1 << 16, np.int64)
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: Iterable[bytes]) -> None:
         fresh = [w for w in dict.fromkeys(words) if w not in self.numbers]
         if not fresh:
             return
@@ -102,11 +103,25 @@ class WordEncoder:
 
     def encode(self, text: bytes | None) -> np.ndarray:
         """The ids of a UTF-8 text (None: none), as unsigned 32-bit integers."""
-        numbers = self._numbers(text)
+        return self._ids(self._numbers(text))[0]
+
+    def encode_all(self, texts: list[bytes | None]) -> list[np.ndarray]:
+        """The same for many texts, whose new words go to the library together."""
+        if len(self.numbers) > _MOST_WORDS:
+            self._clear()
+        words = [(text or b"").split() for text in texts]
+        self._learn(chain.from_iterable(words))
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
+        ids, ends = self._ids(numbers)
+        return np.split(ids, np.append(0, ends)[np.cumsum(sizes)[:-1]]) if texts else []
+
+    def _ids(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words in a row, and where those of each word end."""
         first, size = self.bounds[numbers], self.bounds[numbers + 1] - self.bounds[numbers]
         ends = np.cumsum(size)
         total = int(ends[-1]) if len(ends) else 0
-        return self.ids[np.repeat(first - (ends - size), size) + np.arange(total)]
+        return self.ids[np.repeat(first - (ends - size), size) + np.arange(total)], ends
 
     def count(self, text: bytes | None) -> int:
         numbers = self._numbers(text)

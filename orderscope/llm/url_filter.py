@@ -20,29 +20,39 @@ ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 N_FEATURES = 1 << 16
 
-# Invented examples of hosts and paths, by the verdict they should get.
+# Made-up addresses, written for this table by what a site of each kind is usually called:
+# shops for fake goods, gambling, adult pages, link farms and pirated files against
+# everyday sites.  None is taken from a crawl, and both have the same endings.
 LABELLED_URLS = {
     BLOCK: """
-        cheap-pills.com/buy/12 pills-online.net/order best-casino.com/bonus casino-royal.net/slots/7 free-pills.org/en/1
-        spam-links.com/en/44 link-farm.net/en/5 seo-spam.org/page/3 adult-dating.com/join hot-dating.net/profile/9
-        win-prizes.com/claim free-casino.org/play/2 cheap-watches.net/replica/8 replica-bags.com/sale payday-loans.com/apply
-        fast-loans.net/cash/3 torrent-movies.org/download/6 free-movies.net/download/11 crack-serial.com/keygen/4
-        www.cheap-meds.com/en/300 blog.spamhost.net/en/12 m.slots-bonus.com/fr/9 www.poker-casino.org/de/31 farm-of-links.com/es/2
-        xxx-videos.com/watch/5 www.viagra-shop.net/fr/18 cheapest-deals-pills.org/es/410 contentfarm.com/en/77
-        buy-cheap-viagra.com/en/9 cheap-viagra-pills.net/de/61 www.online-casino.com/fr/70 casino-slots.org/en/81 poker-bonus.net/en/13
-        spam-farm.com/en/728 m.spam-bonus.net/es/90 links-farm.org/fr/15 dating-xxx.com/en/63 adult-videos.net/de/4 hot-adult.org/es/28
-        free-prizes.com/en/52 win-bonus.org/en/36 cheap-replica.net/fr/47 replica-watches.com/de/19 cheap-loans.org/en/85 payday-cash.net/en/20
-        free-torrent.org/es/66 torrent-crack.com/en/58 free-download-movies.com/fr/31 keygen-crack.net/de/73 pills-shop.com/en/99
+        cheap-pills-now.net/buy/viagra buyviagra24.com/order/online best-casino-bonus.org/free-spins slots-jackpot777.net/play
+        royal-poker-club.com/bonus/deposit onlinebetting365.net/odds/live xxx-free-videos.com/watch/hot hotgirls-cams.org/live
+        adult-dating-tonight.net/join/free sexy-singles.com/chat/now replica-watches-sale.net/rolex/cheap fake-designer-bags.com/gucci
+        payday-loans-fast.org/apply/instant easycash-loans.net/no-credit-check win-free-iphone.com/claim/prize
+        youwon-prizes.net/claim/reward torrent-movies-hd.com/download/full freefullmovies.org/watch/online crack-keygen.net/serial/download
+        warez-downloads.com/cracked/software seo-backlinks-cheap.net/buy/links linkfarm-directory.com/links/page/99
+        weightloss-miracle.org/diet/pills enlarge-pills.net/order/discount getrichquick-crypto.com/invest/double
+        bitcoin-doubler.net/invest/now free-casino-chips.com/slots/bonus viagra-cialis-shop.org/cheap/pills hot-xxx-dating.net/join
+        betting-tips-sure-win.com/bet/today cheapmeds-noprescription.net/order/pills nude-celebs-videos.com/watch
+        free-porn-tube.org/videos/latest poker-slots-casino.net/bonus/code replica-shoes-outlet.com/cheap/sale
+        instant-loan-approval.net/apply/cash free-gift-cards-generator.com/claim/code download-cracked-games.org/torrent/full
+        spam-links-exchange.net/links/add casino-no-deposit.com/free/bonus
     """.split(),
     ALLOW: """
-        gardening.com/en/12 www.cityhall.org/news/4 blog.riverside.net/en/301 history-museum.org/tours/8 m.weather.net/de/55
-        recipes.com/soup/3 www.anthem.net/en/25 therein.org/en/685 northern.com/fr/82 station.net/es/370 thesis.org/library/6
-        physics.net/lectures/10 www.bakery.com/menu bookshop.net/author/14 www.schools.org/en/471 travel-notes.com/fr/176
-        blog.painter.com/de/925 trains.org/timetable/2 www.hospital.org/visit music-school.net/en/455 theatre.com/en/148
-        newspaper.net/sports/77 www.orchestra.org/es/978 insects.com/en/711 thistle.net/en/33 m.mountains.com/en/25
-        blog.sewing.net/fr/65 shorelines.org/en/334 www.another.com/en/450 honest.net/de/612 thatched.com/en/853
-        lighthouse.org/fr/414 weather-station.com/es/533 tidings.net/en/960 www.reading.com/en/676 inland.net/es/384
-        ontheroad.com/en/474 dance-hall.org/de/217 edible-plants.com/en/328 www.thousand.net/es/797 tions.com/en/17 ththa.net/en/8
+        cityhall-services.net/permits/building public-library.com/catalogue/search riverside-school.org/calendar/autumn
+        www.gardening-guide.net/tomatoes/pruning bakery-recipes.com/bread/sourdough mountain-weather.net/forecast/week
+        history-museum.com/exhibitions/bronze-age www.university-physics.org/courses/optics localnews-daily.net/politics/council-meeting
+        train-timetables.com/stations/north open-source-docs.net/guide/install linux-howto.com/articles/file-permissions
+        childrens-hospital.org/visitors/parking botany-society.net/journal/ferns www.language-learning.com/grammar/verbs
+        woodworking-projects.net/tables/oak bird-watchers.com/species/kingfisher astronomy-club.org/events/meteor-shower
+        family-doctor-advice.net/colds/children the-evening-post.com/sport/football/report science-magazine.net/biology/cells
+        www.national-park.com/trails/lake software-engineering-blog.org/posts/testing classical-music.net/composers/haydn
+        farmers-market.com/vegetables/season economics-institute.net/papers/inflation www.cycling-routes.com/coast/map
+        village-theatre.org/programme/spring chess-lessons.net/openings/english cooking-at-home.com/soups/lentil
+        environment-agency.net/rivers/levels maths-for-students.com/algebra/equations travel-journal.org/portugal/lisbon
+        fire-brigade.net/safety/smoke-alarms pet-care-advice.com/dogs/feeding www.court-records.net/decisions/2019
+        poetry-archive.com/authors/sonnets knitting-patterns.org/scarves/wool sailing-school.net/courses/beginners
+        museum-of-trains.com/visit/opening-hours
     """.split(),
 }
 

@@ -291,7 +291,8 @@ def test_url_classifier_on_held_out_urls(spark):
         model = url_filter.train_url_classifier(labelled.where(F.col("fold") != fold))
         held = labelled.where(F.col("fold") == fold).select(F.col("verdict").alias("page_id"), "url")
         right += [r.page_id == r.verdict for r in url_filter.judge_urls(held, model, rules=()).collect()]
-    assert np.mean(right) > 0.7
+    # Every address has a host of its own, so these hosts are new to the model.
+    assert np.mean(right) > 0.8
 
 
 def test_pipeline_stages(spark, tables_dir):
