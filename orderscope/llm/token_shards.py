@@ -71,15 +71,25 @@ def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         waiting = np.flatnonzero(sizes == size)
         members = order[begins[waiting][:, None] + np.arange(size)]
         while len(waiting):
-            wanted = _slots(second[members], np.repeat(shifts[waiting][:, None], size, axis=1), n)
+            # The fewer buckets are left, the more shifts each of them tries in one go.
+            tries = max(1, 8192 // members.size)
+            tried = shifts[waiting][:, None, None] + np.arange(tries)[:, None]
+            wanted = _slots(second[members][:, None], tried, n)
+            ordered = np.sort(wanted, axis=2)
+            free = ~taken[wanted].any(axis=2) & (ordered[..., 1:] != ordered[..., :-1]).all(axis=2)
+            pick = np.where(free.any(axis=1), free.argmax(axis=1), tries)
+            shifts[waiting] += pick
+            able = np.flatnonzero(pick < tries)
+            wanted = wanted[able, pick[able]]
             _, at = np.unique(wanted, return_index=True)
             alone = np.zeros(wanted.size, bool)
             alone[at] = True
-            fits = (alone.reshape(wanted.shape) & ~taken[wanted]).all(axis=1)
+            fits = alone.reshape(wanted.shape).all(axis=1)
             taken[wanted[fits]] = True
-            slots[members[fits]] = wanted[fits]
-            waiting, members = waiting[~fits], members[~fits]
-            shifts[waiting] += 1
+            slots[members[able[fits]]] = wanted[fits]
+            left = np.ones(len(waiting), bool)
+            left[able[fits]] = False
+            waiting, members = waiting[left], members[left]
     single = np.flatnonzero(sizes == 1)
     free = np.flatnonzero(~taken)[: len(single)]
     shifts[single], slots[order[begins[single]]] = -free - 1, free
