@@ -66,3 +66,6 @@ SPIKE_THRESHOLD = 0.5
 # Product recommendations: how many for each customer, learned from orders before this time.
 RECOMMENDED_PRODUCTS = 5
 RECOMMENDATION_CUTOFF = "2022-01-01 00:00:00"
+
+# Lengths of the ranges of dates whose active customers are shown: week, four weeks, year.
+ACTIVE_DAYS = (7, 28, 365)

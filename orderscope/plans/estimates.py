@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope.functions.draws import with_copy_key
-from orderscope.operators import copurchase, sketches
+from orderscope.operators import active_customers, copurchase, patterns, sketches
 from orderscope.plans import defaults as d
+from orderscope.session import scratch_dir
 from orderscope.sources.tables import order_records, product_catalog
 
 
@@ -38,3 +39,18 @@ def copurchase_product_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copurchase.copurchase_product_rank(
         order_records(spark, tables_dir), product_catalog(spark, tables_dir), d.RANK_DAMPING
     )
+
+
+def active_customers_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly, monthly and yearly active customers of every date, from stored daily summaries."""
+    path = scratch_dir(spark, "daily_customers")
+    active_customers.add_daily_customers(order_records(spark, tables_dir), path)
+    return active_customers.active_customers(active_customers.read_daily_customers(spark, path), d.ACTIVE_DAYS)
+
+
+def product_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.product_bundles(order_records(spark, tables_dir))
+
+
+def next_product_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.next_product_sequences(order_records(spark, tables_dir))
