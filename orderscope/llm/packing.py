@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from orderscope.llm.documents import parts_for, stored, text_bytes
 from orderscope.llm.tokens import WordEncoder, check_splits_words
+from orderscope.llm.words import in_pieces
 
 # Pieces packed together by one task.  A group wastes at most about one sequence.
 GROUP_PIECES = 100_000
@@ -87,10 +88,10 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.of_worker(tokenizer_json)
-        for batch in batches:
+        for batch in in_pieces(batches, rows=200):
             rows, starts, lengths, sums = [], [], [], []
-            for row, value in enumerate(batch.column(1)):
-                ids = np.append(encoder.encode(value.as_py()), np.uint32(end_id)).astype("<u4")
+            for row, ids in enumerate(encoder.encode_all(batch.column(1).to_pylist())):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     rows.append(row)
