@@ -76,7 +76,13 @@ def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
 
 def customer_order_sessions(orders: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """(customer_id, session_start, session_end, orders, units): a session
-    ends when more than ``gap_minutes`` pass without an order.
+    ends when more than ``gap_minutes`` pass without an order."""
+    return sum_by_session(orders, {"units": F.col("qty").cast("bigint")}, gap_minutes)
+
+
+def sum_by_session(orders: DataFrame, measures: dict[str, F.Column], gap_minutes: int = 30) -> DataFrame:
+    """(customer_id, session_start, session_end, orders) and the sums of
+    ``measures``, values of one order each, over every session.
 
     Skew-safe gaps-and-islands in two levels.  Order times are bucketed by
     hour; gaps and session starts are found inside each (customer, hour)
@@ -91,7 +97,9 @@ def customer_order_sessions(orders: DataFrame, gap_minutes: int = 30) -> DataFra
     )
     rows = (
         orders.where(_known_customer() & F.col("datetime").isNotNull())
-        .select("order_id", "customer_id", "datetime", "qty", bucket.cast("bigint").alias("bucket"))
+        .select(
+            "order_id", "customer_id", "datetime", bucket.cast("bigint").alias("bucket"), *(v.alias(m) for m, v in measures.items())
+        )
         # One hash partitioning by (customer, hour) serves the de-duplication,
         # the per-instant collapse, the in-bucket windows and the bucket
         # summaries below without further shuffles of order rows.
@@ -106,7 +114,7 @@ def customer_order_sessions(orders: DataFrame, gap_minutes: int = 30) -> DataFra
     shared_dir(orders.sparkSession)
     points = (
         rows.groupBy("customer_id", "bucket", "datetime")
-        .agg(F.count("*").alias("n"), F.sum("qty").alias("u"))
+        .agg(F.count("*").alias("n"), *(F.sum(m).alias(m) for m in measures))
         .checkpoint()
     )
 
@@ -148,7 +156,7 @@ def customer_order_sessions(orders: DataFrame, gap_minutes: int = 30) -> DataFra
     return joined.groupBy("customer_id", session_start.alias("session_start")).agg(
         F.max("datetime").alias("session_end"),
         F.sum("n").cast("bigint").alias("orders"),
-        F.sum("u").cast("bigint").alias("units"),
+        *(F.sum(m).alias(m) for m in measures),
     )
 
 

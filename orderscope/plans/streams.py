@@ -44,3 +44,9 @@ def hourly_failure_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing, out = _paths(spark, tables_dir, "hourly_payment_failures")
     feed_stream.run_hourly_failures(spark, landing, out, d.LATENESS_HOURS)
     return feed_stream.read_failure_spikes(spark, out, d.SPIKE_MIN_ATTEMPTS, d.SPIKE_THRESHOLD)
+
+
+def live_customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landing, out = _paths(spark, tables_dir, "customer_sessions")
+    feed_stream.run_customer_sessions(spark, landing, out, d.SESSION_GAP_MINUTES, d.LATENESS_HOURS)
+    return feed_stream.read_customer_sessions(spark, out)

@@ -34,6 +34,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 from orderscope.functions.joins import join_dimension
 from orderscope.functions.periods import hour_start
 from orderscope.functions.predicates import ntz_literal
+from orderscope.operators.customers import sum_by_session
 from orderscope.operators.feed_ops import file_watermarks
 from orderscope.operators.reports import country_report_rows
 from orderscope.plans import storage
@@ -287,3 +288,94 @@ def read_failure_spikes(spark: SparkSession, out: str, min_attempts: int = 10, t
     if t is None:
         return spark.createDataFrame([], "website string, window_start timestamp_ntz, attempts bigint, failures bigint, failure_rate double")
     return failure_spikes(t, min_attempts, threshold)
+
+
+# --- customers' shopping sessions ------------------------------------------------
+
+_SESSION_COLUMNS = ("order_id", "customer_id", "datetime", "qty", "product_price", "txn_success", "received_at", "file_name", "line_no")
+
+
+def _on_time_orders(rows: DataFrame, files: DataFrame, allowance_hours: int) -> DataFrame:
+    """The first line of each order, unless it came late or has no time."""
+    marks = file_watermarks(files, allowance_hours)
+    return join_dimension(_first_lines(rows), marks, "file_name", how="inner").where(
+        F.col("datetime").isNotNull() & (F.col("watermark").isNull() | (F.col("datetime") >= F.col("watermark")))
+    ).select(*_SESSION_COLUMNS)
+
+
+def _payment_sessions(orders: DataFrame, gap_minutes: int) -> DataFrame:
+    paid, failed = (F.col("txn_success").eqNullSafe(flag) for flag in ("Y", "N"))
+    value = F.coalesce(F.col("qty") * F.col("product_price"), F.lit(0.0))
+    measures = {
+        "paid_orders": paid.cast("bigint"),
+        "failed_orders": failed.cast("bigint"),
+        "failed_value": F.when(failed, value).otherwise(0.0),
+    }
+    return sum_by_session(orders, measures, gap_minutes)
+
+
+def run_customer_sessions(
+    spark: SparkSession, landing: str, out: str, gap_minutes: int = 30, allowance_hours: int = 24, files_per_trigger: int | None = None
+) -> None:
+    """Each customer's sessions, with the payments that failed in them.
+
+    Every micro-batch publishes the sessions it knows to be open and those that it
+    closed: no order that is still on time can prolong these.  Only orders of open
+    sessions are carried on to the next batch, in files, so a restart goes on with
+    them.  When all landed files are read, the sessions of all orders are published;
+    these no longer depend on the order in which files landed."""
+    lines = landing_stream(spark, landing, files_per_trigger)
+    valid = valid_feed_rows(parse_feed_lines(lines)).select(*_SESSION_COLUMNS)
+    gap = timedelta(minutes=gap_minutes)
+
+    def emit(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/rows/epoch={epoch}")
+        rows = spark.read.schema(batch.schema).parquet(f"{out}/rows/epoch={epoch}")
+        timed = rows.where(F.col("datetime").isNotNull()).groupBy("file_name")
+        timed.agg(F.min("received_at").alias("received_at"), F.max("datetime").alias("latest")).write.mode("overwrite").parquet(
+            f"{out}/files/epoch={epoch}"
+        )
+        files = _all_epochs(spark, f"{out}/files", before=epoch + 1)
+        recent = _on_time_orders(rows, files, allowance_hours)
+        known = _all_epochs(spark, f"{out}/rows", before=epoch)
+        if known is not None:
+            recent = recent.join(known.select("order_id"), "order_id", "left_anti").select(*_SESSION_COLUMNS)
+            before = spark.read.parquet(f"{out}/recent/epoch={epoch - 1}").alias("o")
+            still = spark.read.parquet(f"{out}/live/epoch={epoch - 1}").where("not closed").alias("s")
+            within = F.expr("o.customer_id = s.customer_id and o.datetime between s.session_start and s.session_end")
+            recent = recent.unionByName(before.join(still, within, "left_semi"))
+        recent.write.mode("overwrite").parquet(f"{out}/recent/epoch={epoch}")
+        latest = files.agg(F.max("latest")).first()[0]
+        closed = F.lit(False) if latest is None else F.col("session_end") < ntz_literal(latest - timedelta(hours=allowance_hours) - gap)
+        sessions = _payment_sessions(spark.read.schema(recent.schema).parquet(f"{out}/recent/epoch={epoch}"), gap_minutes)
+        sessions.withColumn("closed", closed).write.mode("overwrite").parquet(f"{out}/live/epoch={epoch}")
+
+    _run(valid.writeStream.foreachBatch(emit), f"{out}/_checkpoint")
+    epochs = _epochs(spark, f"{out}/live")
+    if epochs and not storage.is_complete(spark, target := f"{out}/sessions/epoch={epochs[-1]}"):
+        orders = _on_time_orders(_all_epochs(spark, f"{out}/rows"), _all_epochs(spark, f"{out}/files"), allowance_hours)
+        _payment_sessions(orders, gap_minutes).write.mode("overwrite").parquet(target)
+
+
+_SESSIONS = (
+    "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, orders bigint, "
+    "paid_orders bigint, failed_orders bigint, failed_value double"
+)
+
+
+def read_customer_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """All sessions of the landed orders, those still open included."""
+    path = _latest(spark, f"{out}/sessions")
+    return spark.read.schema(_SESSIONS).parquet(path) if path else spark.createDataFrame([], _SESSIONS)
+
+
+def read_live_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """The sessions that were open after the last micro-batch: customers who may still be reached."""
+    path = _latest(spark, f"{out}/live")
+    return spark.read.parquet(path).where("not closed").drop("closed") if path else spark.createDataFrame([], _SESSIONS)
+
+
+def read_closed_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """The sessions that micro-batches closed so far."""
+    sessions = _all_epochs(spark, f"{out}/live")
+    return spark.createDataFrame([], _SESSIONS) if sessions is None else sessions.where("closed").drop("closed")

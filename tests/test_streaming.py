@@ -1,5 +1,6 @@
 import time
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,3 +151,53 @@ def test_category_totals_from_raw_csv_landing(spark, tables_dir_01):
     want = _rows(category_units(feed.load_order_feed(read_landed_files(spark, folder, "part-*")), ["enya"]))
     assert got == want
     assert got == _rows(category_units(order_records(spark, tables_dir_01), ["enya"]))
+
+
+def _sessions_by_hand(spark, tables_dir):
+    late = {(r.file_name, r.line_no) for r in feed_ops.late_feed_rows(feed.parse_feed_lines(order_feed_lines(spark, tables_dir))).collect()}
+    first = {}
+    for r in sorted(_valid(spark, tables_dir).collect(), key=lambda r: (r.received_at, r.file_name, r.line_no)):
+        first.setdefault(r.order_id, r)
+    orders = [r for r in first.values() if (r.file_name, r.line_no) not in late and r.datetime and r.customer_id not in (None, -1)]
+    sessions = []
+    for r in sorted(orders, key=lambda r: (r.customer_id, r.datetime)):
+        if not sessions or sessions[-1][0] != r.customer_id or r.datetime - sessions[-1][2] > timedelta(minutes=30):
+            sessions.append([r.customer_id, r.datetime, r.datetime, 0, 0, 0, 0.0])
+        s = sessions[-1]
+        s[2] = r.datetime
+        s[3] += 1
+        s[4] += r.txn_success == "Y"
+        if r.txn_success == "N":
+            s[5] += 1
+            s[6] += (r.qty or 0) * (r.product_price or 0)
+    return [(*s[:6], pytest.approx(s[6])) for s in sessions]
+
+
+@pytest.mark.parametrize(("files", "per_trigger"), [("landing", 2), ("reversed_landing", 5)])
+def test_customer_sessions(spark, tables_dir_01, files, per_trigger, request):
+    out = scratch_dir(spark, "stream-sessions")
+    feed_stream.run_customer_sessions(spark, request.getfixturevalue(files), out, files_per_trigger=per_trigger)
+    want = _sessions_by_hand(spark, tables_dir_01)
+    assert _by_start(feed_stream.read_customer_sessions(spark, out)) == want
+    if files == "landing":
+        # Files that land in order leave nothing to revise: each session is closed once or still open.
+        published = feed_stream.read_closed_sessions(spark, out).union(feed_stream.read_live_sessions(spark, out))
+        assert _by_start(published) == want
+        assert not feed_stream.read_closed_sessions(spark, out).isEmpty()
+
+
+def _by_start(sessions):
+    return sorted((tuple(r) for r in sessions.collect()), key=lambda r: r[:2])
+
+
+def test_session_gap_of_exactly_thirty_minutes(spark):
+    # Orders made up for the test, as (file, minute, customer, price, payment).
+    start = datetime(2022, 5, 1, 12)
+    orders = [("a", 0, 1, 5.0, "N"), ("a", 30, 1, 2.0, "Y"), ("b", 30, 1, 3.0, "N"), ("b", 61, 1, 1.0, "N"), ("b", 61, -1, 1.0, "N")]
+    rows = [
+        (i, c, start + timedelta(minutes=m), 2, p, t, start + timedelta(days=1, hours=ord(f)), f, i) for i, (f, m, c, p, t) in enumerate(orders)
+    ]
+    schema = "order_id long, customer_id long, datetime timestamp_ntz, qty int, product_price double, txn_success string, received_at timestamp_ntz, file_name string, line_no long"
+    found = feed_stream._payment_sessions(spark.createDataFrame(rows, schema), 30)
+    at = [start + timedelta(minutes=m) for m in (0, 30, 61)]
+    assert _by_start(found) == [(1, at[0], at[1], 3, 1, 2, 16.0), (1, at[2], at[2], 1, 0, 1, 2.0)]
