@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterable
-from itertools import chain
+import re
+from collections.abc import Collection, Iterable
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -20,6 +21,12 @@ from orderscope.llm.words import worker_cache
 
 _MOST_WORDS = 1 << 20
 
+# A pattern of vocabularies that keeps letters, digits and other characters apart.
+_KEEPS_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_END_MARKS = b".,;:!?"
+# U+00C0 to U+00FF without the signs for times and division.
+_LATIN_END = re.compile(rb"\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]\Z")
+
 
 def read_tokenizer(path: str) -> str:
     """The tokenizer file's JSON text, to send along with a job."""
@@ -41,6 +48,17 @@ def check_splits_words(tokenizer_json: str) -> None:
         raise ValueError("this tokenizer does not encode white-space separated words one by one")
 
 
+def folds_words(tokenizer_json: str) -> bool:
+    """Whether the vocabulary ignores case and keeps words and the marks after them apart."""
+    spec = json.loads(tokenizer_json)
+    normalizer, pre = spec.get("normalizer") or {}, spec.get("pre_tokenizer") or {}
+    lowers = any(n.get("type") == "Lowercase" for n in normalizer.get("normalizers") or [normalizer])
+    first = (pre.get("pretokenizers") or [pre])[0]
+    # Other special tokens than <...> might hold letters in upper case.
+    special = all(t["content"].startswith("<") for t in spec.get("added_tokens") or [])
+    return lowers and special and first.get("type") == "Split" and first["pattern"].get("Regex") == _KEEPS_APART
+
+
 def load_tokenizer(tokenizer_json: str):
     """The tokenizer, built once per Python worker."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -62,6 +80,7 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = load_tokenizer(tokenizer_json)
+        self.folds = folds_words(tokenizer_json)
         self._clear()
 
     @classmethod
@@ -78,41 +97,67 @@ class WordEncoder:
         self.bounds = np.zeros(1 << 16, np.int64)
 
     def _learn(self, words: Iterable[bytes]) -> None:
-        fresh = [w for w in dict.fromkeys(words) if w not in self.numbers]
-        if not fresh:
-            return
+        """Gives numbers and ids to words not seen before.
+
+        Words that differ by case or by a mark at their end share the library's work,
+        where the vocabulary allows."""
+        fresh = list(dict.fromkeys(words))
+        parts = [self._parts(w) if self.folds else (w,) for w in fresh]
+        plain = dict.fromkeys(p for some in parts for p in some if p not in self.numbers)
         encoded = [
             e.ids
-            for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in fresh], add_special_tokens=False)
+            for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in plain], add_special_tokens=False)
         ]
+        self._add(plain, np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        joined = [(w, some) for w, some in zip(fresh, parts, strict=True) if w not in self.numbers]
+        if joined:
+            numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(some for _, some in joined)), np.int64)
+            ids, ends = self._ids(numbers)
+            last = np.cumsum([len(some) for _, some in joined]) - 1
+            self._add([w for w, _ in joined], ids, np.diff(ends[last], prepend=0))
+
+    def _add(self, words: Collection[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
         n, used = len(self.numbers), int(self.bounds[len(self.numbers)])
-        ends = used + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-        self.bounds = _room(self.bounds, n + len(fresh) + 1)
-        self.ids = _room(self.ids, int(ends[-1]))
-        self.bounds[n + 1 : n + 1 + len(fresh)] = ends
-        self.ids[used : ends[-1]] = np.fromiter(chain.from_iterable(encoded), np.uint32, int(ends[-1]) - used)
-        self.numbers.update(zip(fresh, range(n, n + len(fresh)), strict=True))
-
-    def _numbers(self, text: bytes | None) -> np.ndarray:
+        self.bounds = _room(self.bounds, n + len(words) + 1)
+        self.ids = _room(self.ids, used + len(ids))
+        self.bounds[n + 1 : n + 1 + len(words)] = used + np.cumsum(sizes)
+        self.ids[used : used + len(ids)] = ids
+        self.numbers.update(zip(words, range(n, n + len(words)), strict=True))
+
+    @staticmethod
+    def _parts(word: bytes) -> tuple[bytes, ...]:
+        """The word in lower case and the marks at its end, if any follow a letter or digit."""
+        if b"<" in word:  # may hold a special token, whose case counts
+            return (word,)
+        if word.isascii():
+            # Only here: a letter and a combining mark may be one character in one case alone.
+            word = word.lower()
+        stem = word.rstrip(_END_MARKS)
+        if len(stem) < len(word) and (stem[-1:].isalnum() or _LATIN_END.search(stem)):
+            return stem, word[len(stem) :]
+        return (word,)
+
+    def _numbers(self, words: list[bytes]) -> np.ndarray:
         if len(self.numbers) > _MOST_WORDS:
             self._clear()
-        # bytes.split() separates at ASCII white space only.
-        words = (text or b"").split()
-        self._learn(words)
-        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(numbers < 0)
+        if len(missing):
+            new = [words[i] for i in missing.tolist()]
+            self._learn(new)
+            numbers[missing] = np.fromiter(map(self.numbers.__getitem__, new), np.int64, len(new))
+        return numbers
 
     def encode(self, text: bytes | None) -> np.ndarray:
         """The ids of a UTF-8 text (None: none), as unsigned 32-bit integers."""
-        return self._ids(self._numbers(text))[0]
+        # bytes.split() separates at ASCII white space only.
+        return self._ids(self._numbers((text or b"").split()))[0]
 
     def encode_all(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """The same for many texts, whose new words go to the library together."""
-        if len(self.numbers) > _MOST_WORDS:
-            self._clear()
         words = [(text or b"").split() for text in texts]
-        self._learn(chain.from_iterable(words))
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
+        numbers = self._numbers(list(chain.from_iterable(words)))
         ids, ends = self._ids(numbers)
         return np.split(ids, np.append(0, ends)[np.cumsum(sizes)[:-1]]) if texts else []
 
@@ -124,7 +169,7 @@ class WordEncoder:
         return self.ids[np.repeat(first - (ends - size), size) + np.arange(total)], ends
 
     def count(self, text: bytes | None) -> int:
-        numbers = self._numbers(text)
+        numbers = self._numbers((text or b"").split())
         return int((self.bounds[numbers + 1] - self.bounds[numbers]).sum())
 
 

@@ -19,6 +19,7 @@ from orderscope.llm.components import connected_components
 from orderscope.llm.near_duplicates import near_duplicates, one_of_each_group
 from orderscope.llm.queries import default_tokenizer
 from orderscope.llm.repeated_spans import remove_repeated_spans, without_repeats
+from orderscope.llm.tokens import WordEncoder
 from orderscope.session import scratch_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -174,6 +175,15 @@ def test_token_counts(docs, rows, empty, tokenizer):
     assert token_counts.count_tokens(empty, default_tokenizer()).count() == 0
 
 
+def test_word_forms_share_work_but_not_ids(tokenizer):
+    pieces = ["a", "B", "s", "'", "'S", ".", ",", "!", "<", ">", "<|endoftext|>", "<|ENDOFTEXT|>", "é", "É", "×", "ß", "İ", "J", "\u030c"]
+    pieces += ["\u0307", "\u0301", "…", "9", "²", "K", "漢", "\u200b", "\x85", "\x1c", "\u2028", " ", "\n", "ª"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 7))) for _ in range(20_000)]
+    encoder = WordEncoder(default_tokenizer())
+    got = [ids.tolist() for ids in encoder.encode_all([t.encode() for t in texts])]
+    assert got == [ids_of(tokenizer, t) for t in texts]
+
+
 def test_best_fit_equals_plain_search():
     sizes, room, want = np.array([rng.randint(1, 50) for _ in range(400)]), [], {}
     for i in np.argsort(-sizes, kind="stable"):
