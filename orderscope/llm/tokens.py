@@ -74,8 +74,8 @@ def load_tokenizer(tokenizer_json: str):
 class WordEncoder:
     """Encodes texts, keeping the ids of words seen before.
 
-    The store of words is emptied when it holds about a million, so its memory
-    is bounded; that costs time only.
+    When the store holds about a million words, those not met again since the last
+    time are forgotten, so its memory is bounded; that costs time only.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -95,6 +95,17 @@ class WordEncoder:
         self.numbers: dict[bytes, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.bounds = np.zeros(1 << 16, np.int64)
+        self.met_again = np.zeros(1 << 16, bool)
+
+    def _forget(self) -> None:
+        again = np.flatnonzero(self.met_again[: len(self.numbers)])
+        if len(again) > _MOST_WORDS // 2:
+            again = again[:0]
+        ids, ends = self._ids(again)
+        words = list(self.numbers)
+        kept = [words[i] for i in again.tolist()]
+        self._clear()
+        self._add(kept, ids, np.diff(ends, prepend=0))
 
     def _learn(self, words: Iterable[bytes]) -> None:
         """Gives numbers and ids to words not seen before.
@@ -119,6 +130,7 @@ class WordEncoder:
     def _add(self, words: Collection[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
         n, used = len(self.numbers), int(self.bounds[len(self.numbers)])
         self.bounds = _room(self.bounds, n + len(words) + 1)
+        self.met_again = _room(self.met_again, n + len(words) + 1)
         self.ids = _room(self.ids, used + len(ids))
         self.bounds[n + 1 : n + 1 + len(words)] = used + np.cumsum(sizes)
         self.ids[used : used + len(ids)] = ids
@@ -139,9 +151,10 @@ class WordEncoder:
 
     def _numbers(self, words: list[bytes]) -> np.ndarray:
         if len(self.numbers) > _MOST_WORDS:
-            self._clear()
+            self._forget()
         numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(numbers < 0)
+        self.met_again[numbers[numbers >= 0]] = True
         if len(missing):
             new = [words[i] for i in missing.tolist()]
             self._learn(new)
