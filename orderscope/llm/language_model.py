@@ -1,18 +1,15 @@
 """Scoring documents by the masked pseudo-likelihood of a small language model.
 
-The model predicts every word from the words on both sides of it: embeddings of
-the neighbours, each turned by a matrix of its position, are added up and lead
-through a hidden layer down a binary tree whose leaves are the words.  At every fork
-the hidden layer decides between the two sides, so each word has a probability of its
-own that depends on the context at all levels, and costs as many steps as it has bits.
-The sum of a document's log-probabilities is its score.
-
-All words with enough occurrences to learn from have a leaf, so the vocabulary grows
-with the corpus.  The rarer ones share one leaf, within which each has the probability of
-its own count; those counts stay in a table and are joined in.
-
-Counts and weights come from all documents.  Each task trains on its own documents
-from common weights, and the weights are averaged after every round.
+The model predicts every token from the two tokens on either side of it.  Embeddings
+of the neighbours, each turned by a matrix of its position, are added up and give a
+hidden layer.  From it a softmax chooses one of the frequent tokens or a group of rarer
+ones, and a second softmax the token within its group, so each token of the vocabulary
+has a probability of its own in every context.  The sum of a document's log-probabilities
+is its score.
+
+Token counts and weights come from all documents.  Each task trains on its own documents
+from common weights, which are averaged after every round.  The number of weights follows
+from the tokenizer's vocabulary, not from the corpus, so they fit the driver and every task.
 """
 
 from __future__ import annotations
@@ -27,267 +24,228 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderscope.llm.documents import stored, text_bytes
-from orderscope.llm.words import Words, in_pieces, split_words
+from orderscope.llm.tokens import WordEncoder, check_splits_words, load_tokenizer
+from orderscope.llm.words import in_pieces
 
-LEAST_COUNT = 50
 HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
+REACH = 2
+FREQUENT, GROUPS = 128, 96
 ROUNDS = 2
-_BATCH = 2048
-
-
-@dataclass
-class WordTree:
-    """A Huffman tree: ``forks[starts[i]:starts[i + 1]]`` lead to leaf ``i``, on the
-    ``sides`` 0 or 1; ``odds`` are each fork's log-odds of side 1 by the counts."""
-
-    starts: np.ndarray
-    forks: np.ndarray
-    sides: np.ndarray
-    odds: np.ndarray
-
-
-def word_tree(counts: np.ndarray) -> WordTree:
-    n = len(counts)
-    order = np.argsort(counts, kind="stable")
-    sizes = [*counts[order].tolist(), *[0] * (n - 1)]
-    pairs = np.zeros((n - 1, 2), np.int64)
-    leaf, fork = 0, n
-    for made in range(n, 2 * n - 1):
-        for side in (0, 1):
-            if leaf < n and (fork == made or sizes[leaf] <= sizes[fork]):
-                pairs[made - n, side], leaf = leaf, leaf + 1
-            else:
-                pairs[made - n, side], fork = fork, fork + 1
-        sizes[made] = sizes[pairs[made - n, 0]] + sizes[pairs[made - n, 1]]
-    above, side_of = np.full(2 * n - 1, -1), np.zeros(2 * n - 1, np.float32)
-    above[pairs] = np.arange(n, 2 * n - 1)[:, None]
-    side_of[pairs[:, 1]] = 1
-    at, leaves = np.empty(n, np.int64), np.arange(n)
-    at[order] = leaves
-    steps = []
-    while len(leaves := leaves[above[at] >= 0]):
-        at = at[above[at] >= 0]
-        steps.append((leaves, above[at] - n, side_of[at]))
-        at = above[at]
-    found = [np.concatenate(s) for s in zip(*steps, strict=True)] if steps else [np.zeros(0, np.int64)] * 3
-    by_leaf = np.argsort(found[0], kind="stable")
-    weight = np.array(sizes, float)
-    return WordTree(
-        np.append(0, np.cumsum(np.bincount(found[0], minlength=n))),
-        found[1][by_leaf].astype(np.int32),
-        found[2][by_leaf].astype(np.float32),
-        np.log(weight[pairs[:, 1]] / weight[pairs[:, 0]]),
-    )
+BATCH = 8192
 
 
 @dataclass
 class Vocabulary:
-    """``words``: sorted hashes of the words with a leaf of their own; the tree's last
-    leaf is for all others."""
-
-    words: np.ndarray
-    tree: WordTree
-
-    def leaves(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.words, hashes)
-        known = np.append(self.words, np.uint64(0))[at] == hashes
-        return np.where(known & (at < len(self.words)), at, len(self.words))
+    """``rank`` of each token by its count; group ``g`` has the ranks from ``starts[g]``
+    to ``starts[g + 1]``, and the first groups have one token each."""
+
+    counts: np.ndarray
+
+    def __post_init__(self):
+        size = len(self.counts)
+        order = np.argsort(-self.counts, kind="stable")
+        self.rank = np.empty(size, np.int64)
+        self.rank[order] = np.arange(size)
+        alone = min(FREQUENT, size)
+        # Groups of equal sums of roots keep the expected work per token low.
+        roots = np.cumsum(np.sqrt(self.counts[order[alone:]] + 1.0))
+        cuts = alone + np.searchsorted(roots, np.arange(1, GROUPS) * (roots[-1] / GROUPS)) if len(roots) else []
+        self.starts = np.unique(np.concatenate([np.arange(alone + 1), cuts, [size]]).astype(np.int64))
+        self.group = np.searchsorted(self.starts, self.rank, "right").astype(np.int16) - 1
+        self.by_rank = self.counts[order] + 1.0
 
     @property
-    def n_embeddings(self) -> int:
-        """One for each word with a leaf, a quarter as many that the others share by
-        their hashes, and one for places beyond the ends of a text."""
-        return len(self.words) + len(self.words) // 4 + 2
-
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words, np.ndarray]:
-        """The leaves of all words in some texts and the embeddings around them, the words
-        and their hashes."""
-        words = split_words(texts)
-        hashes = words.hashes(lower=True)
-        own = self.leaves(hashes)
-        shared = len(self.words) + (hashes % np.uint64(len(self.words) // 4 + 1)).astype(np.int64)
-        near = neighbours(words, np.where(own < len(self.words), own, shared), self.n_embeddings - 1)
-        return own, near, words, hashes
+    def edge(self) -> int:
+        """Stands for the places beyond the ends of a text."""
+        return len(self.counts)
 
 
 @dataclass
 class LanguageModel:
-    """``rare``: word and log_share, the log-probability of a word among those without
-    a leaf; ``unseen`` is that of all words outside the corpus together."""
-
+    tokenizer_json: str
     vocabulary: Vocabulary
     rows: np.ndarray
-    rare: DataFrame
-    unseen: float
 
 
 class WindowNetwork:
-    """Weights, one row for each embedding, fork and input of a position's matrix, and
-    their use on batches of neighbours.
+    """Weights, one row for each embedding, token by rank, group, and input of a
+    position's matrix, and their use on stretches of tokens.
 
-    After ``HIDDEN`` weights a row has a bias, which only forks use, and the sum of its
-    squared slopes so far."""
+    After ``HIDDEN`` weights a row has a bias, which only tokens and groups use, and the
+    sum of its squared slopes so far."""
 
     def __init__(self, vocabulary: Vocabulary, rows: np.ndarray | None = None):
-        self.tree = vocabulary.tree
-        self.forks = vocabulary.n_embeddings
-        self.turns = self.forks + len(self.tree.odds)
+        self.vocabulary = vocabulary
+        self.tokens = vocabulary.edge + 1
+        self.groups = self.tokens + vocabulary.edge
+        self.turns = self.groups + len(vocabulary.starts) - 1
         if rows is None:
             rows = np.random.default_rng(5).normal(0, 0.25, (self.turns + len(OFFSETS) * HIDDEN, HIDDEN + 2))
-            rows[self.forks : self.turns] = 0
-            rows[self.forks : self.turns, HIDDEN] = self.tree.odds
+            rows[self.tokens : self.turns] = 0
+            rows[self.tokens : self.groups, HIDDEN] = np.log(vocabulary.by_rank)
+            rows[self.groups : self.turns, HIDDEN] = np.log(np.add.reduceat(vocabulary.by_rank, vocabulary.starts[:-1]))
             rows[:, -1] = 1e-2
         self.rows = np.array(rows, np.float32)
         self.seen = np.zeros(len(rows))
 
-    def _forward(self, near: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
-        turn = self.rows[self.turns :, :HIDDEN].reshape(len(OFFSETS), HIDDEN, HIDDEN)
-        inputs = self.rows.take(near, axis=0)[:, :, :HIDDEN]
-        hidden = np.zeros((len(target), HIDDEN + 2), np.float32)
-        hidden[:, :HIDDEN] = np.tanh((inputs @ turn).sum(axis=0))
-        hidden[:, HIDDEN] = 1
-        first = self.tree.starts[target]
-        sizes = self.tree.starts[target + 1] - first
-        begins = np.cumsum(sizes) - sizes
-        path = np.repeat(first - begins, sizes) + np.arange(sizes.sum())
-        forks, sides = self.tree.forks.take(path) + np.int32(self.forks), self.tree.sides.take(path)
-        each, lead = np.repeat(hidden, sizes, axis=0), self.rows.take(forks, axis=0)
-        return turn, inputs, hidden, begins, forks, sides, each, lead, np.einsum("ij,ij->i", each, lead)
-
-    def log_probability(self, near: np.ndarray, target: np.ndarray) -> np.ndarray:
-        *_, begins, _, sides, _, _, scores = self._forward(near, target)
-        if not len(scores):
-            return np.zeros(len(target))
-        against = (1 - 2 * sides) * scores
-        return -np.add.reduceat(np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against))), begins)
-
-    def learn(self, near: np.ndarray, target: np.ndarray, rate: float = 0.1) -> None:
+    def _hidden(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The neighbours' embeddings and the hidden layer of all but the outer tokens."""
+        near, n = self.rows.take(ids, axis=0)[:, :HIDDEN], len(ids) - 2 * REACH
+        window = np.concatenate([near[REACH + o : REACH + o + n] for o in OFFSETS], axis=1)
+        hidden = np.ones((n, HIDDEN + 1), np.float32)
+        hidden[:, :HIDDEN] = np.tanh(window @ self.rows[self.turns :, :HIDDEN])
+        return window, hidden
+
+    def _choices(self, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The softmaxes that lead to some tokens: their rows, which tokens, and the row chosen for each."""
+        starts, group = self.vocabulary.starts, self.vocabulary.group[targets]
+        yield slice(self.groups, self.turns), np.arange(len(targets)), group
+        order = np.argsort(group, kind="stable")
+        bounds = np.searchsorted(group[order], np.arange(len(starts)))
+        for g in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(starts) > 1)).tolist():
+            some = order[bounds[g] : bounds[g + 1]]
+            yield slice(self.tokens + starts[g], self.tokens + starts[g + 1]), some, self.vocabulary.rank[targets[some]] - starts[g]
+
+    def log_probability(self, ids: np.ndarray) -> np.ndarray:
+        """Of each token but the outer ones; 0 for edges."""
+        inner = ids[REACH:-REACH]
+        at = np.flatnonzero(inner != self.vocabulary.edge)
+        hidden, found = self._hidden(ids)[1][at], np.zeros(len(at))
+        for place, some, chosen in self._choices(inner[at]):
+            scores = hidden[some] @ self.rows[place, : HIDDEN + 1].T
+            scores -= scores.max(axis=1, keepdims=True)
+            found[some] += scores[np.arange(len(some)), chosen] - np.log(np.exp(scores).sum(axis=1))
+        out = np.zeros(len(inner))
+        out[at] = found
+        return out
+
+    def learn(self, ids: np.ndarray) -> None:
         """One step of gradient ascent with a rate of its own for every row."""
-        turn, inputs, hidden, begins, forks, sides, each, lead, scores = self._forward(near, target)
-        if not len(scores):
-            return
-        error = (sides - 0.5 - 0.5 * np.tanh(0.5 * scores))[:, None]
-        back = _sums(np.multiply(error, lead, out=lead), begins)[:, :HIDDEN] * (1 - hidden[:, :HIDDEN] ** 2)
-        self._step(forks, np.multiply(error, each, out=each), rate)
-        self._step(near.ravel(), (back @ turn.transpose(0, 2, 1)).reshape(-1, HIDDEN), rate)
-        slopes = (inputs.transpose(0, 2, 1) @ back).reshape(-1, HIDDEN)
-        self._step(np.arange(self.turns, len(self.rows)), slopes, rate, len(target))
-
-    def _step(self, rows: np.ndarray, slopes: np.ndarray, rate: float, times: int = 1) -> None:
-        order = np.argsort(rows)
-        ranked = rows[order]
+        inner = ids[REACH:-REACH]
+        at = np.flatnonzero(inner != self.vocabulary.edge)
+        window, layer = self._hidden(ids)
+        hidden, back = layer[at], np.zeros((len(at), HIDDEN), np.float32)
+        for place, some, chosen in self._choices(inner[at]):
+            given, lead = hidden[some], self.rows[place, : HIDDEN + 1]
+            scores = given @ lead.T
+            scores -= scores.max(axis=1, keepdims=True)
+            np.exp(scores, out=scores)
+            scores /= -scores.sum(axis=1, keepdims=True)
+            scores[np.arange(len(some)), chosen] += 1
+            back[some] += scores @ lead[:, :HIDDEN]
+            self._step(place, scores.T @ given, len(some))
+        slopes = np.zeros((len(inner), HIDDEN), np.float32)
+        slopes[at] = back * (1 - hidden[:, :HIDDEN] ** 2)
+        spread = slopes @ self.rows[self.turns :, :HIDDEN].T
+        near = np.zeros((len(ids), HIDDEN), np.float32)
+        for k, o in enumerate(OFFSETS):
+            near[REACH + o : REACH + o + len(inner)] += spread[:, k * HIDDEN : (k + 1) * HIDDEN]
+        self._step(slice(self.turns, len(self.rows)), window.T @ slopes, len(at))
+        order = np.argsort(ids, kind="stable")
+        ranked = ids[order]
         first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-        met, slopes = ranked[first], _sums(slopes.take(order, axis=0), first)
-        self.seen[met] += np.diff(np.append(first, len(order))) * times
-        now = self.rows.take(met, axis=0)
+        self._step(ranked[first], np.add.reduceat(near[order], first), np.diff(np.append(first, len(ids))))
+
+    def _step(self, place: slice | np.ndarray, slopes: np.ndarray, times: int | np.ndarray, rate: float = 0.1) -> None:
+        self.seen[place] += times
+        now = self.rows[place]
         now[:, -1] += np.einsum("ij,ij->i", slopes, slopes) / HIDDEN
         now[:, : slopes.shape[1]] += slopes * (rate / np.sqrt(now[:, -1:]))
-        self.rows[met] = now
+        self.rows[place] = now
 
 
-def _sums(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Sums of consecutive rows; as complex numbers two columns are added at a time."""
-    return np.add.reduceat(values.view(np.complex64), begins).view(np.float32)
+def encode_documents(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """doc_id and ids, the tokens of each document as little-endian 32-bit numbers; written once."""
+    check_splits_words(tokenizer_json)
 
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder.of_worker(tokenizer_json)
+        for batch in in_pieces(batches, rows=200):
+            ids = [i.astype("<u4").tobytes() for i in encoder.encode_all(batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-def neighbours(words: Words, embeddings: np.ndarray, edge: int) -> np.ndarray:
-    """The embeddings at each offset from every word; ``edge`` beyond the ends of its text."""
-    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    near = np.full((len(OFFSETS), len(embeddings)), edge, np.int64)
-    for k, offset in enumerate(OFFSETS):
-        a, b = max(0, -offset), max(0, len(embeddings) - max(0, offset))
-        inside = text[a:b] == text[a + offset : b + offset]
-        near[k, a:b][inside] = embeddings[a + offset : b + offset][inside]
-    return near
+    given = docs.select(docs[doc_id].alias("doc_id"), text_bytes(docs, text).alias("text"))
+    return stored(given.mapInArrow(encoded, T.StructType([given.schema["doc_id"], T.StructField("ids", T.BinaryType())])), "token_ids")
 
 
-def learn_vocabulary(docs: DataFrame, text: str, least_count: int) -> tuple[Vocabulary, DataFrame, float]:
-    """Counts the words of all documents; only those with a leaf reach the driver.
+def _stretch(column: pa.Array, edge: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of some documents end to end with edges around each, where each begins, and their sizes."""
+    texts = [np.frombuffer(ids, "<u4") for ids in column.to_pylist()]
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    gap = np.full(REACH, edge, np.uint32)
+    flat = np.concatenate([gap, *(part for ids in texts for part in (ids, gap))])
+    return flat.astype(np.uint16 if edge < 1 << 16 else np.uint32), np.cumsum(sizes + REACH) - sizes, sizes
 
-    Returns the vocabulary, and ``rare`` and ``unseen`` of the language model."""
 
+def learn_vocabulary(encoded: DataFrame, size: int) -> Vocabulary:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, counts = np.unique(split_words(batch.column(0)).hashes(lower=True), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
-
-    counts = docs.select(text_bytes(docs, text).alias("text")).mapInArrow(counted, "word long, n long")
-    counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    often = counts.where(F.col("n") >= least_count).toPandas()
-    words, n = often["word"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64)
-    order = np.argsort(words)
-    rare = counts.where(F.col("n") < least_count)
-    # All words outside the corpus together count as one occurrence.
-    total = (rare.agg(F.sum("n")).first()[0] or 0) + 1
-    vocabulary = Vocabulary(words[order], word_tree(np.append(n[order], total)))
-    return vocabulary, rare.select("word", F.log(F.col("n") / total).alias("log_share")), -float(np.log(total))
-
-
-def train_network(docs: DataFrame, text: str, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
-    """The network's rows after ``rounds`` passes over all documents."""
+        total = np.zeros(size, np.int64)
+        for batch in in_pieces(batches):
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4")
+            total += np.bincount(ids, minlength=size)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
+
+    found = encoded.select("ids").mapInArrow(counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(size, np.int64)
+    counts[found["token"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return Vocabulary(counts)
+
+
+def train_network(encoded: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, passes: int = 1, batch_tokens: int = BATCH) -> np.ndarray:
+    """The network's rows after ``passes`` over all documents.
+
+    In each pass every token teaches once, in one of ``rounds`` rounds."""
     rows = WindowNetwork(vocabulary).rows
     columns = [f"c{i}" for i in range(rows.shape[1])]
 
-    for _ in range(rounds):
+    for number in range(rounds * passes):
 
-        def trained(batches: Iterator[pa.RecordBatch], start: np.ndarray = rows) -> Iterator[pa.RecordBatch]:
-            network = WindowNetwork(vocabulary, start)
+        def trained(batches: Iterator[pa.RecordBatch], start: np.ndarray = rows, turn: int = number % rounds) -> Iterator[pa.RecordBatch]:
+            network, step = WindowNetwork(vocabulary, start), 0
             for batch in in_pieces(batches):
-                own, near, _, _ = vocabulary.read(batch.column(0))
-                for a in range(0, len(own), _BATCH):
-                    network.learn(near[:, a : a + _BATCH], own[a : a + _BATCH])
+                flat = _stretch(batch.column(0), vocabulary.edge)[0]
+                for a in range(0, len(flat) - 2 * REACH, batch_tokens):
+                    if step % rounds == turn:
+                        network.learn(flat[a : a + batch_tokens + 2 * REACH])
+                    step += 1
             met = np.flatnonzero(network.seen)
             values = [met, network.seen[met], *network.rows[met].T]
             yield from pa.Table.from_arrays(list(map(pa.array, values)), ["place", "seen", *columns]).to_batches(10_000)
 
         schema = "place long, seen double, " + ", ".join(f"{c} float" for c in columns)
-        parts = docs.select(text_bytes(docs, text).alias("text")).mapInArrow(trained, schema)
         # A row's mean is over the tasks that met it, by how often they did.
         means = [(F.sum(F.col(c) * F.col("seen")) / F.sum("seen")).cast("float").alias(c) for c in columns]
-        mean = parts.groupBy("place").agg(*means).toPandas()
+        mean = encoded.select("ids").mapInArrow(trained, schema).groupBy("place").agg(*means).toPandas()
         rows = rows.copy()
         rows[mean["place"].to_numpy(np.int64)] = mean[columns].to_numpy(np.float32)
     return rows
 
 
-def score_documents(
-    docs: DataFrame,
-    model: LanguageModel,
-    doc_id: str = "doc_id",
-    text: str = "text",
-) -> DataFrame:
-    """Per document: doc_id, n_words, log_likelihood and mean_log_likelihood.
+def train_language_model(encoded: DataFrame, tokenizer_json: str, **training: int) -> LanguageModel:
+    """A model of the documents that ``encode_documents`` wrote; ``training`` goes to ``train_network``."""
+    vocabulary = learn_vocabulary(encoded, max(load_tokenizer(tokenizer_json).get_vocab().values()) + 1)
+    return LanguageModel(tokenizer_json, vocabulary, train_network(encoded, vocabulary, **training))
 
-    One row for every input row.  A null or blank text has no words, a likelihood of
-    zero and a null mean.
-    """
+
+def score_documents(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per document: doc_id, n_tokens, log_likelihood and mean_log_likelihood.
+
+    One row for every row of ``encode_documents``, null and repeated ids included, however
+    long the text.  A null or blank text has no tokens, a likelihood of zero and a null mean."""
     vocabulary, rows = model.vocabulary, model.rows
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(vocabulary, rows)
         for batch in in_pieces(batches):
-            own, near, words, hashes = vocabulary.read(batch.column(1))
-            each = np.zeros(len(own))
-            for a in range(0, len(own), _BATCH):
-                each[a : a + _BATCH] = network.log_probability(near[:, a : a + _BATCH], own[a : a + _BATCH])
-            sums = np.append(0, np.cumsum(each))[words.bounds]
-            rare = np.flatnonzero(own == len(vocabulary.words))
-            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, words.bounds), pa.int32()), pa.array(hashes[rare].view(np.int64)))
-            values = [batch.column(0), pa.array(np.diff(words.bounds), pa.int64()), pa.array(np.diff(sums)), lists]
-            yield pa.RecordBatch.from_arrays(values, ["doc_id", "n_words", "by_context", "rare"])
-
-    given = docs.select(docs[doc_id].alias("doc_id"), text_bytes(docs, text).alias("text"))
-    schema = T.StructType([given.schema["doc_id"], T.StructField("n_words", T.LongType()), T.StructField("by_context", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType()))])
-    # Stored with numbers, as ids may be null or repeated.
-    found = stored(given.mapInArrow(scored, schema).withColumn("number", F.monotonically_increasing_id()), "context_scores")
-    rare = found.select("number", F.explode("rare").alias("word")).join(model.rare, "word", "left")
-    shares = rare.groupBy("number").agg(F.sum(F.coalesce("log_share", F.lit(model.unseen))).alias("by_count"))
-    total = F.col("by_context") + F.coalesce("by_count", F.lit(0.0))
-    whole = found.join(shares, "number", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
-    return whole.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
-
-
-def train_language_model(docs: DataFrame, text: str = "text", least_count: int = LEAST_COUNT, rounds: int = ROUNDS) -> LanguageModel:
-    vocabulary, rare, unseen = learn_vocabulary(docs, text, least_count)
-    return LanguageModel(vocabulary, train_network(docs, text, vocabulary, rounds), rare, unseen)
+            flat, begins, sizes = _stretch(batch.column(1), vocabulary.edge)
+            each = [network.log_probability(flat[a : a + BATCH + 2 * REACH]) for a in range(0, len(flat) - 2 * REACH, BATCH)]
+            # ``sums[i]`` is over all tokens before place i; the first text begins at REACH.
+            sums = np.concatenate([np.zeros(REACH + 1), np.cumsum(np.concatenate([np.zeros(0), *each]))])
+            total = sums[begins + sizes] - sums[begins]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(total)], ["doc_id", "n_tokens", "log_likelihood"])
+
+    fields = [T.StructField("n_tokens", T.LongType()), T.StructField("log_likelihood", T.DoubleType())]
+    found = encoded.select("doc_id", "ids").mapInArrow(scored, T.StructType([encoded.schema["doc_id"], *fields]))
+    return found.withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))

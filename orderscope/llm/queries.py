@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.llm.language_model import score_documents, train_language_model
+from orderscope.llm.language_model import encode_documents, score_documents, train_language_model
 from orderscope.llm.mixing import draw_mix, mixed_amounts
 from orderscope.llm.near_duplicates import near_duplicates
 from orderscope.llm.packing import pack_documents
@@ -101,8 +101,9 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well a language model trained on all documents predicts each of them."""
-    docs = documents(spark, tables_dir)
-    return score_documents(docs, train_language_model(docs))
+    tokenizer = default_tokenizer()
+    encoded = encode_documents(documents(spark, tables_dir), tokenizer)
+    return score_documents(encoded, train_language_model(encoded, tokenizer))
 
 
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

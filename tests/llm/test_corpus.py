@@ -249,31 +249,49 @@ def test_search_equals_brute_force(docs, rows, empty):
     assert search.search_documents(empty, queries).count() == 0
 
 
-def test_language_model_prefers_text_in_order(spark, empty):
+def _encoded(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "number long, body string").coalesce(2)
+    return language_model.encode_documents(docs, default_tokenizer(), "number", "body")
+
+
+def test_language_model_prefers_text_in_order(spark, docs, rows, empty):
     line = "the cat sat on the mat and the dog lay by the door while rain fell on the roof".split()
-    rows = [(i, " ".join(line[i % 5 :] * 5)) for i in range(300)] + [(900, None), (901, " ")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
-    model = language_model.train_language_model(docs)
-    shuffled = [(i, " ".join(rng.sample(line * 5, len(line) * 5))) for i in range(20)]
-    bad = language_model.score_documents(spark.createDataFrame(shuffled, "doc_id long, text string"), model).collect()
-    good = language_model.score_documents(docs, model).collect()
-    assert max(r.mean_log_likelihood for r in bad) < min(r.mean_log_likelihood for r in good if r.n_words)
-    assert [(r.log_likelihood, r.mean_log_likelihood) for r in good if not r.n_words] == [(0, None)] * 2
-    assert language_model.score_documents(empty, language_model.train_language_model(empty)).count() == 0
-
-
-def test_language_model_tells_all_frequent_words_apart(spark):
-    pairs = [(f"left{i}", f"right{i}") for i in range(300)]
-    texts = [" ".join(w for pair in rng.sample(pairs, 300) for w in pair) for _ in range(200)]
-    texts += ["once", "thrice thrice thrice"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
-    model = language_model.train_language_model(docs)
-    swapped = [f"{a} {pairs[i - 1][1]}" for i, (a, _) in enumerate(pairs)]
-    given = list(enumerate([*map(" ".join, pairs), *swapped, "once", "thrice", "never"]))
-    got = {r.doc_id: r.log_likelihood for r in language_model.score_documents(spark.createDataFrame(given, "doc_id long, text string"), model).collect()}
-    assert np.mean([got[i] > got[300 + i] for i in range(300)]) > 0.95
-    # Rare words have the probability of their own count; all unknown ones count as one.
-    assert math.isclose(got[601] - got[600], math.log(3), abs_tol=1e-5) and math.isclose(got[602], got[600], abs_tol=1e-5)
+    texts = _encoded(spark, [" ".join(line[i % 5 :] * 5) for i in range(300)] + [None, " "])
+    model = language_model.train_language_model(texts, default_tokenizer(), passes=3, batch_tokens=512)
+    shuffled = _encoded(spark, [" ".join(rng.sample(line * 5, len(line) * 5)) for i in range(20)])
+    bad = language_model.score_documents(shuffled, model).collect()
+    good = language_model.score_documents(texts, model).collect()
+    assert max(r.mean_log_likelihood for r in bad) < min(r.mean_log_likelihood for r in good if r.n_tokens)
+    assert [(r.log_likelihood, r.mean_log_likelihood) for r in good if not r.n_tokens] == [(0, None)] * 2
+    # Very long, repeated and odd rows each have a result.
+    odd = language_model.score_documents(language_model.encode_documents(docs, default_tokenizer()), model)
+    assert sorted(r.doc_id for r in odd.collect()) == sorted(r[0] for r in rows)
+    none = language_model.encode_documents(empty, default_tokenizer())
+    assert language_model.score_documents(none, language_model.train_language_model(none, default_tokenizer())).count() == 0
+
+
+def test_language_model_scores_equal_plain_sums(spark, tokenizer):
+    texts = [prose(n) for n in (1, 2, 30, 9000)] + ["", prose(50)]
+    encoded = _encoded(spark, texts)
+    model = language_model.train_language_model(encoded, default_tokenizer())
+    edge, hidden, rows = model.vocabulary.edge, language_model.HIDDEN, model.rows.astype(float)
+    network = language_model.WindowNetwork(model.vocabulary, model.rows)
+    turns = rows[network.turns :, :hidden].reshape(-1, hidden, hidden)
+    starts = model.vocabulary.starts
+
+    def share(layer, first, last, chosen):
+        scores = rows[first:last, :hidden] @ layer + rows[first:last, hidden]
+        return scores[chosen] - np.log(np.exp(scores).sum())
+
+    got = {r.doc_id: r for r in language_model.score_documents(encoded, model).collect()}
+    for i in (0, 1, 2, 4, 5):
+        ids, want = [edge, edge, *ids_of(tokenizer, texts[i]), edge, edge], 0
+        for at in range(2, len(ids) - 2):
+            layer = np.tanh(sum(rows[ids[at + o], :hidden] @ turn for o, turn in zip((-2, -1, 1, 2), turns, strict=True)))
+            group, rank = int(model.vocabulary.group[ids[at]]), model.vocabulary.rank[ids[at]]
+            want += share(layer, network.groups, network.turns, group)
+            want += share(layer, network.tokens + starts[group], network.tokens + starts[group + 1], rank - starts[group])
+        assert got[i].n_tokens == len(ids) - 4 and math.isclose(got[i].log_likelihood, want, rel_tol=1e-4, abs_tol=1e-9)
 
 
 def test_urls(spark):
