@@ -14,8 +14,10 @@ from the tokenizer's vocabulary, not from the corpus, so they fit the driver and
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -155,6 +157,18 @@ class WindowNetwork:
         self.rows[place] = now
 
 
+def use_one_thread() -> None:
+    """Keeps numpy's matrix products on the task's own core, where numpy brings its own OpenBLAS.
+
+    Otherwise the tasks of a machine each start a thread per core and mostly wait for each other."""
+    for path in (Path(np.__file__).parent.parent / "numpy.libs").glob("*openblas*"):
+        library = ctypes.CDLL(str(path))
+        for name in ("scipy_openblas_set_num_threads64_", "scipy_openblas_set_num_threads", "openblas_set_num_threads64_", "openblas_set_num_threads"):
+            if hasattr(library, name):
+                getattr(library, name)(1)
+                break
+
+
 def encode_documents(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id and ids, the tokens of each document as little-endian 32-bit numbers; written once."""
     check_splits_words(tokenizer_json)
@@ -203,6 +217,7 @@ def train_network(encoded: DataFrame, vocabulary: Vocabulary, rounds: int = ROUN
     for number in range(rounds * passes):
 
         def trained(batches: Iterator[pa.RecordBatch], start: np.ndarray = rows, turn: int = number % rounds) -> Iterator[pa.RecordBatch]:
+            use_one_thread()
             network, step = WindowNetwork(vocabulary, start), 0
             for batch in in_pieces(batches):
                 flat = _stretch(batch.column(0), vocabulary.edge)[0]
@@ -237,6 +252,7 @@ def score_documents(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     vocabulary, rows = model.vocabulary, model.rows
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_one_thread()
         network = WindowNetwork(vocabulary, rows)
         for batch in in_pieces(batches):
             flat, begins, sizes = _stretch(batch.column(1), vocabulary.edge)
