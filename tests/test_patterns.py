@@ -8,6 +8,7 @@ from datetime import date, timedelta
 import pytest
 
 from orderscope.operators import active_customers as active
+from orderscope.operators import patterns
 from orderscope.plans import estimates
 from orderscope.session import scratch_dir
 from orderscope.sources.tables import order_records
@@ -92,3 +93,10 @@ def test_sequences(spark, tables_dir):
     want = {",".join(map(str, s)): (len(s), c, c / known[s[:-1]]) for s, c in known.items() if len(s) > 1 and c >= least}
     got = estimates.next_product_sequences(spark, tables_dir).collect()
     assert {r.sequence: (r.length, r.customers, r.follow_rate) for r in got} == want and len(got) == len(want) > 0
+
+
+def test_frequent_sets_of_made_up_baskets(spark):
+    baskets = spark.createDataFrame([(i, [1, 2, 5] if i % 3 else [2, 5, 9, 10**12]) for i in range(30)], "customer_id long, products array<long>")
+    got = {tuple(r["items"]): r.freq for r in patterns.frequent_sets(baskets, 20).collect()}
+    assert got == {(1,): 20, (2,): 30, (5,): 30, (1, 2): 20, (1, 5): 20, (2, 5): 30, (1, 2, 5): 20}
+    assert patterns.frequent_sets(baskets, 31).count() == 0
