@@ -6,11 +6,23 @@ from pyspark.sql import DataFrame
 
 from orderscope.schema import ORDER_COLUMNS
 
+# Rows that a task may have to hold at once when it looks for repeats.
+ROWS_PER_TASK = 500_000
+
+
+def spread_orders(orders: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The order table dealt by order id over tasks of bounded size.
+
+    A compressed file can hold many millions of rows for one task, and nearly all of them
+    differ, so grouping them where they are read would keep them all in its memory."""
+    parts = -(-orders.count() // rows_per_task)
+    return orders.repartition(parts, "order_id") if parts > 1 else orders
+
 
 def order_dedup(orders: DataFrame) -> DataFrame:
     """One row per distinct row of the order table (all 16 columns, NULLs
     equal); exact repeats collapse, rows that differ anywhere are kept."""
-    return orders.select(*ORDER_COLUMNS).distinct()
+    return spread_orders(orders.select(*ORDER_COLUMNS)).distinct()
 
 
 def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderscope.functions.periods import literal_rows
 from orderscope.functions.predicates import in_period, not_denied
 from orderscope.functions.text import nfc, one_deletions, strip_white_space
+from orderscope.operators.orders import spread_orders
 from orderscope.session import shared_dir
 from orderscope.schema import CORRUPTIBLE_COLUMNS, ORDER_COLUMNS, SENTINEL_COLUMNS, SENTINEL_ID
 
@@ -29,7 +30,7 @@ def column_quality_profile(orders: DataFrame) -> DataFrame:
     Text is compared exactly; the text form of numbers and timestamps is
     one-to-one, so distinct texts are distinct values.
     """
-    as_text = orders.select(*[F.col(c).cast("string").alias(c) for c in ORDER_COLUMNS])
+    as_text = spread_orders(orders).select(*[F.col(c).cast("string").alias(c) for c in ORDER_COLUMNS])
     pairs = as_text.unpivot([], list(ORDER_COLUMNS), "column_name", "value")
     per_value = pairs.groupBy("column_name", "value").agg(F.count("*").alias("n"))
     is_sentinel = F.col("column_name").isin(list(SENTINEL_COLUMNS)) & (

@@ -2,7 +2,10 @@
 
 import pytest
 
+from orderscope.operators import quality as quality_operators
+from orderscope.operators.orders import spread_orders
 from orderscope.plans import analytics, feed as feed_jobs, quality, reports
+from orderscope.sources.tables import order_records
 
 
 def _plan(df) -> str:
@@ -97,3 +100,8 @@ def test_hot_instant_spreads_over_sort_partitions(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert hot_parts > 1
     assert max(r["count"] for r in sizes) < 10000
+
+
+def test_profile_spreads_a_table_of_one_large_file(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(quality_operators, "spread_orders", lambda orders: spread_orders(orders, 100), raising=False)
+    assert "REPARTITION_BY_NUM" in _plan(quality_operators.column_quality_profile(order_records(spark, tables_dir)))
