@@ -20,6 +20,10 @@ from orderscope.schema import ORDER_COLUMNS, ORDER_TYPES
 from orderscope.sources.feed import NULL_TOKEN, load_order_feed, parse_feed_lines
 
 
+# Each file is read by one task, as records may span lines.
+RECORDS_PER_FILE = 250_000
+
+
 def _price_text(c: Column) -> Column:
     shortest = c.cast("string")
     # Very large or small magnitudes print in E notation; spell them out.
@@ -57,8 +61,9 @@ def order_csv_lines(orders: DataFrame) -> DataFrame:
 
 
 def write_order_csv(orders: DataFrame, path: str) -> None:
-    """Write the order rows as a headerless CSV folder, replacing earlier output."""
-    order_csv_lines(orders).write.mode("overwrite").text(path)
+    """Write the order rows as a headerless CSV folder of files of bounded length, replacing
+    earlier output."""
+    order_csv_lines(orders).write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderscope.schema import ORDER_COLUMNS
-from orderscope.sources import feed
+from orderscope.schema import ORDER_COLUMNS, ORDER_TYPES
+from orderscope.session import scratch_dir
+from orderscope.sources import csv_io, feed
 from orderscope.sources.tables import order_feed_lines
 from tests.feed_rules import check_line
 
@@ -82,3 +83,11 @@ def test_landed_files_round_trip(spark, tmp_path):
     assert parsed[("a.csv", 1)].reason is None and parsed[("a.csv", 2)].qty == 5
     assert parsed[("b.csv", 1)].reason == "header" and parsed[("b.csv", 2)].reason == "empty"
     assert parsed[("b.csv", 3)].order_id == 7
+
+
+def test_csv_files_have_bounded_length(spark, monkeypatch):
+    monkeypatch.setattr(csv_io, "RECORDS_PER_FILE", 100, raising=False)
+    orders = spark.range(0, 1000, 1, 1).select(*[F.lit(None).cast(t).alias(c) for c, t in ORDER_TYPES.items()])
+    path = scratch_dir(spark, "csv-files")
+    csv_io.write_order_csv(orders, path)
+    assert spark.read.text(path).groupBy(F.input_file_name()).count().where("count <= 100").count() == 10
