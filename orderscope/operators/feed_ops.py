@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderscope.functions.joins import join_dimension
 from orderscope.functions.periods import literal_rows
+from orderscope.operators.orders import spread_orders
 from orderscope.schema import ORDER_COLUMNS
 from orderscope.session import shared_dir
 from orderscope.sources.feed import valid_feed_rows
@@ -116,7 +117,7 @@ def upsert_feed_into_orders(orders: DataFrame, parsed: DataFrame) -> DataFrame:
     """One row per order id of the order table and the valid feed: the
     latest arrived feed version where the feed has one, else the table's row."""
     latest = latest_feed_versions(parsed)
-    kept = orders.select(*ORDER_COLUMNS).join(latest.select("order_id"), "order_id", "left_anti").distinct()
+    kept = spread_orders(orders.select(*ORDER_COLUMNS)).join(latest.select("order_id"), "order_id", "left_anti").distinct()
     return kept.unionByName(latest)
 
 

@@ -3,6 +3,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from orderscope.operators import feed_ops
+from orderscope.operators.orders import spread_orders
 from orderscope.plans import feed as feed_jobs
 from orderscope.plans import run_reports, storage
 from orderscope.plans.exports import export_order_csv
@@ -266,3 +267,10 @@ def test_a_backlog_takes_few_passes(spark):
     ledger = feed_jobs.loaded_ledger(spark, root)
     assert sorted(r.file_name for r in ledger.collect()) == [r[0] for r in rows]
     assert ledger.select("batch").distinct().count() == 5
+
+
+def test_merge_spreads_a_table_of_one_large_file(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(feed_ops, "spread_orders", lambda orders: spread_orders(orders, 100), raising=False)
+    parsed = feed.parse_feed_lines(order_feed_lines(spark, tables_dir))
+    merged = feed_ops.upsert_feed_into_orders(order_records(spark, tables_dir), parsed)
+    assert "REPARTITION_BY_NUM" in merged._jdf.queryExecution().executedPlan().toString()
