@@ -330,3 +330,9 @@ def test_pipeline_stages(spark, tables_dir):
     packed = corpus_pipeline.run(spark, tables_dir)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
     assert packed.count() > 0
+
+
+def test_mix_sends_no_growing_table_to_every_task(docs):
+    plan = mixing.mixed_amounts(mixing.draw_mix(docs))._jdf.queryExecution().executedPlan().toString()
+    copied = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert not [line for line in copied if "block#" in line or "row#" in line or "run#" in line]
