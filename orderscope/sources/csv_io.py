@@ -33,31 +33,30 @@ def _price_text(c: Column) -> Column:
     return F.when(shortest.contains("E"), plain).otherwise(shortest)
 
 
-def _text_field(c: Column) -> Column:
+def _csv_field(c: Column) -> Column:
     needs_quotes = (
         c.contains(",") | c.contains('"') | c.contains("\r") | c.contains("\n") | (c == F.lit(NULL_TOKEN))
     )
     quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(needs_quotes, quoted).otherwise(c)
+    return F.coalesce(F.when(needs_quotes, quoted).otherwise(c), F.lit(NULL_TOKEN))
 
 
-def field_text(name: str) -> Column:
+def _plain_text(name: str) -> Column:
     c = F.col(name)
     kind = ORDER_TYPES[name].typeName()
-    if kind in ("long", "integer"):
-        text = c.cast("string")
-    elif kind == "double":
-        text = _price_text(c)
-    elif kind == "timestamp_ntz":
-        text = iso_timestamp(c)
-    else:
-        text = _text_field(c)
-    return F.coalesce(text, F.lit(NULL_TOKEN))
+    if kind == "double":
+        return _price_text(c)
+    if kind == "timestamp_ntz":
+        return iso_timestamp(c)
+    return c.cast("string")
 
 
 def order_csv_lines(orders: DataFrame) -> DataFrame:
     """One ``line`` per order row in the headerless CSV form."""
-    return orders.select(F.concat_ws(",", *[field_text(c) for c in ORDER_COLUMNS]).alias("line"))
+    # One rule for all fields of an array: spelled out for each column, the generated
+    # code would be too long for the JVM to compile.
+    fields = F.transform(F.array(*map(_plain_text, ORDER_COLUMNS)), _csv_field)
+    return orders.select(F.concat_ws(",", fields).alias("line"))
 
 
 def write_order_csv(orders: DataFrame, path: str) -> None:

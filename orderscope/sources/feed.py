@@ -64,77 +64,55 @@ def _convert(name: str, text: Column) -> Column:
     if kind == "double":
         return F.when(text.rlike(DECIMAL), text.try_cast("double"))
     if kind == "timestamp_ntz":
-        def part(a: int, n: int) -> Column:
-            return F.substring(text, a, n).cast("int")
-
-        base = F.try_make_timestamp_ntz(
-            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
-        )
-        ok = text.rlike(ISO_MILLIS) & (part(18, 2) < 60)
-        return F.when(ok, F.timestamp_add("MILLISECOND", part(21, 3), base))
+        return F.when(text.rlike(ISO_MILLIS), F.substring(text, 1, 23).try_cast(t))
     return text
 
 
+def _fields(s: Column) -> Column:
+    """The fields of a well-formed line, unquoted; NULL for the unquoted token ``null``."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), s), F.lit(FIELD_AFTER_COMMA), 1)
+    # Most lines hold no quotes, and then every comma separates fields.
+    raw = F.when(s.contains('"'), quoted).otherwise(F.split(s, ",", -1))
+    return F.transform(raw, lambda f: F.when(f != F.lit(NULL_TOKEN), _unquote(f)))
+
+
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Every landed line with its typed order columns (NULL where invalid),
     lineage (file_name, line_no, received_at), ``reason`` and
     ``column_name``; ``reason`` is NULL for valid lines."""
-    s = lines.select(
-        "file_name", "line_no", "received_at", strip_line(F.col("line")).alias("_s")
-    )
-    s = s.select(
-        "*",
-        F.col("_s").rlike(WELL_FORMED).alias("_ok"),
-        F.regexp_extract_all(F.concat(F.lit(","), F.col("_s")), F.lit(FIELD_AFTER_COMMA), 1).alias("_raw"),
-    )
-    # Tokenise once per line.  The token arrays come out of a one-row
-    # generator, which predicates (such as a filter on the verdict) cannot be
-    # pushed through, so the regular expressions are not copied into every
-    # expression that reads a field.
-    n = len(ORDER_COLUMNS)
-    raw = [F.get(F.col("_raw"), i) for i in range(n)]
+    lineage = ["file_name", "line_no", "received_at"]
+    s = lines.select(*lineage, strip_line(F.col("line")).alias("_s"))
+    # Tokenise and convert once per line.  Both come out of one-row generators,
+    # which predicates (such as a filter on the verdict) cannot be pushed through,
+    # so neither is copied into every expression that reads a field.  Small steps
+    # also keep the generated code short enough for the JVM to compile.
     tokens = F.struct(
         F.col("_s").alias("_s"),
-        F.col("_ok").alias("_ok"),
-        F.size("_raw").alias("_n"),
-        *[_unquote(r).alias(f"_t{i}") for i, r in enumerate(raw)],
-        *[F.coalesce(r == F.lit(NULL_TOKEN), F.lit(False)).alias(f"_z{i}") for i, r in enumerate(raw)],
+        (~F.col("_s").contains('"') | F.col("_s").rlike(WELL_FORMED)).alias("_ok"),
+        _fields(F.col("_s")).alias("_t"),
     )
-    s = s.select("file_name", "line_no", "received_at", F.inline(F.array(tokens)))
-    typed = []
-    checks = []
-    for i, name in enumerate(ORDER_COLUMNS):
-        text = F.col(f"_t{i}")
-        is_null = F.col(f"_z{i}")
-        value = _convert(name, text)
-        typed.append(F.when(~is_null, value).alias(name))
-        bad = ~is_null & value.isNull()
-        check = F.when(bad, F.struct(F.lit("bad_value").alias("r"), F.lit(name).alias("c")))
-        if name in REQUIRED_COLUMNS:
-            check = check.when(
-                is_null, F.struct(F.lit("missing_required").alias("r"), F.lit(name).alias("c"))
-            )
-        checks.append(check)
-    is_header = F.col("_ok") & (F.col("_n") == n)
-    for i, name in enumerate(ORDER_COLUMNS):
-        is_header = is_header & (F.col(f"_t{i}") == F.lit(name))
-    structural = (
-        F.when(F.col("_s") == "", F.struct(F.lit("empty").alias("r"), F.lit(None).cast("string").alias("c")))
-        .when(is_header, F.struct(F.lit("header").alias("r"), F.lit(None).cast("string").alias("c")))
-        .when(
-            ~F.col("_ok") | (F.col("_n") != n),
-            F.struct(F.lit("field_count").alias("r"), F.lit(None).cast("string").alias("c")),
-        )
+    s = s.select(*lineage, F.inline(F.array(tokens)))
+    text = {name: F.get("_t", F.lit(i)) for i, name in enumerate(ORDER_COLUMNS)}
+    values = F.struct(*[_convert(name, text[name]).alias(name) for name in ORDER_COLUMNS])
+    s = s.select(*lineage, "_s", "_ok", "_t", F.inline(F.array(values)))
+
+    def verdict(reason: str, column: str | None = None) -> Column:
+        return F.struct(F.lit(reason).alias("r"), F.lit(column).cast("string").alias("c"))
+
+    is_header = F.col("_ok") & (F.col("_t") == F.array(*map(F.lit, ORDER_COLUMNS)))
+    found = (
+        F.when(F.col("_s") == "", verdict("empty"))
+        .when(is_header, verdict("header"))
+        .when(~F.col("_ok") | (F.size("_t") != len(ORDER_COLUMNS)), verdict("field_count"))
+        .when(F.col("_t").isNull(), verdict("bad_value", ORDER_COLUMNS[0]))
     )
-    verdict = F.coalesce(structural, *checks)
-    out = s.select("file_name", "line_no", "received_at", *typed, verdict.alias("_v"))
-    return out.select(
-        *ORDER_COLUMNS,
-        "file_name",
-        "line_no",
-        "received_at",
-        F.col("_v.r").alias("reason"),
-        F.col("_v.c").alias("column_name"),
+    for name in ORDER_COLUMNS:
+        if ORDER_TYPES[name].typeName() != "string":
+            found = found.when(text[name].isNotNull() & F.col(name).isNull(), verdict("bad_value", name))
+        if name in REQUIRED_COLUMNS:
+            found = found.when(text[name].isNull(), verdict("missing_required", name))
+    return s.select(*ORDER_COLUMNS, *lineage, found.alias("_v")).select(
+        *ORDER_COLUMNS, *lineage, F.col("_v.r").alias("reason"), F.col("_v.c").alias("column_name")
     )
 
 

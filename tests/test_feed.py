@@ -1,10 +1,13 @@
+import re
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from orderscope.schema import ORDER_COLUMNS, ORDER_TYPES
 from orderscope.session import scratch_dir
 from orderscope.sources import csv_io, feed
-from orderscope.sources.tables import order_feed_lines
+from orderscope.sources.tables import order_feed_lines, order_records
 from tests.feed_rules import check_line
 
 
@@ -91,3 +94,28 @@ def test_csv_files_have_bounded_length(spark, monkeypatch):
     path = scratch_dir(spark, "csv-files")
     csv_io.write_order_csv(orders, path)
     assert spark.read.text(path).groupBy(F.input_file_name()).count().where("count <= 100").count() == 10
+
+
+def test_order_csv_code_is_short_enough_to_compile(spark, tables_dir, capsys):
+    # The JVM interprets methods over 8000 bytes, which takes several times as long.
+    orders = order_records(spark, tables_dir)
+    for df in (csv_io.order_csv_lines(orders), feed.load_order_feed(order_feed_lines(spark, tables_dir))):
+        df.explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) <= 8000
+
+
+def test_field_texts_with_and_without_quotes(spark):
+    # Made-up lines: the same order with and without quotes around its fields.
+    plain = "7,1,null,2,Pen,Office,card,3,1.5,2020-02-29T23:59:59.007Z,,Oslo,a.example,7,Y,N/A"
+    quoted = ",".join(f if f == "null" else f'"{f}"' for f in plain.split(","))
+    lines = spark.createDataFrame(
+        [("f", i, line, None) for i, line in enumerate([plain, quoted, plain + ",", plain.replace("null", '"null"'), None])],
+        "file_name string, line_no long, line string, received_at timestamp_ntz",
+    )
+    rows = {r.line_no: r for r in feed.parse_feed_lines(lines).collect()}
+    order = (7, 1, None, 2, "Pen", "Office", "card", 3, 1.5, datetime(2020, 2, 29, 23, 59, 59, 7000), "", "Oslo", "a.example", 7, "Y", "N/A")
+    assert rows[0][:16] == rows[1][:16] == order and rows[0].reason is rows[1].reason is None
+    assert rows[2].reason == "field_count"
+    assert rows[3].customer_name == "null" and rows[3].reason is None
+    assert (rows[4].reason, rows[4].column_name) == ("bad_value", "order_id")
