@@ -249,6 +249,26 @@ def test_search_equals_brute_force(docs, rows, empty):
     assert search.search_documents(empty, queries).count() == 0
 
 
+def test_search_reads_documents_as_often_for_many_blocks_of_queries(spark, docs):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    given = docs.select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")
+    queries = docs.where("doc_id % 5 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    found, reads = [], []
+    for query_words in (100, 1_000_000):
+        before = read.value
+        hits = search.search_documents(given, queries, k=4, query_words=query_words)
+        found.append(sorted(map(tuple, hits.collect())))
+        reads.append(read.value - before)
+    assert found[0] == found[1]
+    assert reads[0] == reads[1]
+
+
 def _encoded(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "number long, body string").coalesce(2)
     return language_model.encode_documents(docs, default_tokenizer(), "number", "body")
