@@ -184,6 +184,24 @@ def test_word_forms_share_work_but_not_ids(tokenizer):
     assert got == [ids_of(tokenizer, t) for t in texts]
 
 
+def test_words_of_small_letters_skip_the_steps_before_the_vocabulary(tokenizer):
+    encoder, asked = WordEncoder(default_tokenizer()), []
+
+    class Recorded:
+        model = encoder.tokenizer.model
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recorded()
+    letters = "abcdefghijklmnopqrstuvwxyzßàáâäæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(5000)]
+    texts = [" ".join(words[i : i + 9]) for i in range(0, len(words), 9)] + [" \n", "÷ 7 Été"]
+    assert [ids.tolist() for ids in encoder.encode_all([t.encode() for t in texts])] == [ids_of(tokenizer, t) for t in texts]
+    assert sorted(asked) == ["", "7", "Été", "÷"]
+
+
 def test_best_fit_equals_plain_search():
     sizes, room, want = np.array([rng.randint(1, 50) for _ in range(400)]), [], {}
     for i in np.argsort(-sizes, kind="stable"):
