@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -287,6 +288,19 @@ def test_search_reads_documents_as_often_for_many_blocks_of_queries(spark, docs)
     assert reads[0] == reads[1]
 
 
+def test_a_shard_is_indexed_without_copies_of_all_its_postings():
+    made = np.random.default_rng(3)
+    tracemalloc.start()
+    try:
+        postings = [(np.arange(50_000, dtype=np.int32) % 16_384, np.sort(made.integers(0, 5000, 50_000, np.int32)), made.random(50_000)) for _ in range(12)]
+        want = sum(weight[term == 7].sum() for _, term, weight in postings)
+        shard = search.ShardIndex(postings, 16_384, 5000)
+        assert tracemalloc.get_traced_memory()[1] < 40 * 600_000
+    finally:
+        tracemalloc.stop()
+    assert math.isclose(shard.rare_scores(np.array([7]), np.array([1])).sum(), want)
+
+
 def _encoded(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "number long, body string").coalesce(2)
     return language_model.encode_documents(docs, default_tokenizer(), "number", "body")
