@@ -117,7 +117,10 @@ def upsert_feed_into_orders(orders: DataFrame, parsed: DataFrame) -> DataFrame:
     """One row per order id of the order table and the valid feed: the
     latest arrived feed version where the feed has one, else the table's row."""
     latest = latest_feed_versions(parsed)
-    kept = spread_orders(orders.select(*ORDER_COLUMNS)).join(latest.select("order_id"), "order_id", "left_anti").distinct()
+    in_feed = valid_feed_rows(parsed).select("order_id", F.lit(True).alias("in_feed"))
+    # Not an anti join: Spark would move that below the spreading and shuffle the whole table for each of the two.
+    marked = spread_orders(orders.select(*ORDER_COLUMNS)).distinct().join(in_feed, "order_id", "left")
+    kept = marked.where(F.col("in_feed").isNull()).select(*ORDER_COLUMNS)
     return kept.unionByName(latest)
 
 

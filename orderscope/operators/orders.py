@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from orderscope.schema import ORDER_COLUMNS
 
-# Rows that a task may have to hold at once when it looks for repeats.
-ROWS_PER_TASK = 500_000
+# Rows that a task may have to hold at once when it looks for repeats, and again when it then sorts them for a join.
+ROWS_PER_TASK = 250_000
 
 
 def spread_orders(orders: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

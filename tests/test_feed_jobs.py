@@ -1,5 +1,6 @@
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderscope.operators import feed_ops
@@ -7,7 +8,7 @@ from orderscope.operators.orders import spread_orders
 from orderscope.plans import feed as feed_jobs
 from orderscope.plans import run_reports, storage
 from orderscope.plans.exports import export_order_csv
-from orderscope.schema import ORDER_COLUMNS, ORDER_SCHEMA
+from orderscope.schema import FEED_ROW_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
 from orderscope.session import scratch_dir
 from orderscope.sources import feed
 from orderscope.sources.csv_io import csv_scan, order_csv_lines, read_order_csv, write_order_csv
@@ -15,6 +16,8 @@ from orderscope.sources.tables import order_feed_lines, order_records
 from tests.feed_rules import check_line
 from tests.oracle import rows_equal
 
+NOON = datetime(2022, 3, 1, 12)
+
 
 def _rows(df, cols=None):
     cols = cols or df.columns
@@ -274,3 +277,31 @@ def test_merge_spreads_a_table_of_one_large_file(spark, tables_dir, monkeypatch)
     parsed = feed.parse_feed_lines(order_feed_lines(spark, tables_dir))
     merged = feed_ops.upsert_feed_into_orders(order_records(spark, tables_dir), parsed)
     assert "REPARTITION_BY_NUM" in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merge_shuffles_the_order_table_once(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(feed_ops, "spread_orders", lambda orders: spread_orders(orders, 100))
+    parsed = feed.parse_feed_lines(order_feed_lines(spark, tables_dir))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = feed_ops.upsert_feed_into_orders(order_records(spark, tables_dir), parsed)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The order table, the ids in the feed and the feed's latest rows.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def _order(order_id, **values):
+    """An order row made up for the tests."""
+    return tuple((dict.fromkeys(ORDER_COLUMNS) | {"order_id": order_id, "qty": 1, "product_price": 2.0} | values).values())
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 100])
+def test_merge_keeps_rows_that_differ(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(feed_ops, "spread_orders", lambda orders: spread_orders(orders, rows_per_task))
+    rows = [_order(1), _order(1), _order(2, city="Lyon"), _order(2, country="Lyon"), _order(None), _order(3), _order(3, city="")]
+    lines = [(*_order(order_id, qty=qty), "a.csv", qty, NOON) for order_id, qty in ((3, 5), (3, 6), (4, 7))]
+    parsed = spark.createDataFrame(lines, FEED_ROW_SCHEMA).withColumn("reason", F.lit(None).cast("string"))
+    merged = feed_ops.upsert_feed_into_orders(spark.createDataFrame(rows, ORDER_SCHEMA), parsed)
+    assert _rows(merged) == sorted([_order(1), *rows[2:5], _order(3, qty=6), _order(4, qty=7)], key=repr)
