@@ -7,12 +7,14 @@ received_at, then file_name.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.joins import join_dimension
 from orderscope.functions.periods import literal_rows
-from orderscope.operators.orders import spread_orders
+from orderscope.operators.orders import comparable_rows, spread_orders
 from orderscope.schema import ORDER_COLUMNS
 from orderscope.session import shared_dir
 from orderscope.sources.feed import valid_feed_rows
@@ -103,24 +105,25 @@ def feed_order_versions(orders: DataFrame, parsed: DataFrame) -> DataFrame:
     return per_order.where((F.col("feed_lines") >= 1) & (F.col("versions") >= 2))
 
 
-def latest_feed_versions(parsed: DataFrame) -> DataFrame:
-    """The latest arrived valid row of each order id in the feed: greatest
-    (received_at, file_name, line_no).  ``max_by`` aggregates partially
+def latest_feed_versions(parsed: DataFrame, columns: Iterable[str] = ORDER_COLUMNS) -> DataFrame:
+    """The given columns of the latest arrived valid row of each order id in the
+    feed: greatest (received_at, file_name, line_no).  ``max_by`` aggregates partially
     before the shuffle, so an order restated many times stays cheap."""
     feed = valid_feed_rows(parsed)
     key = F.struct("received_at", "file_name", "line_no")
-    row = F.struct(*ORDER_COLUMNS)
+    row = F.struct(*columns)
     return feed.groupBy("order_id").agg(F.max_by(row, key).alias("r")).select("r.*")
 
 
-def upsert_feed_into_orders(orders: DataFrame, parsed: DataFrame) -> DataFrame:
+def upsert_feed_into_orders(orders: DataFrame, parsed: DataFrame, columns: Iterable[str] = ORDER_COLUMNS) -> DataFrame:
     """One row per order id of the order table and the valid feed: the
-    latest arrived feed version where the feed has one, else the table's row."""
-    latest = latest_feed_versions(parsed)
+    latest arrived feed version where the feed has one, else the table's row.
+    A job that needs only some ``columns`` of these rows shuffles less by naming them."""
+    latest = latest_feed_versions(parsed, columns)
     in_feed = valid_feed_rows(parsed).select("order_id", F.lit(True).alias("in_feed"))
     # Not an anti join: Spark would move that below the spreading and shuffle the whole table for each of the two.
-    marked = spread_orders(orders.select(*ORDER_COLUMNS)).distinct().join(in_feed, "order_id", "left")
-    kept = marked.where(F.col("in_feed").isNull()).select(*ORDER_COLUMNS)
+    marked = spread_orders(comparable_rows(orders, columns)).distinct().join(in_feed, "order_id", "left")
+    kept = marked.where(F.col("in_feed").isNull()).select(*columns)
     return kept.unionByName(latest)
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderscope.schema import ORDER_COLUMNS
 
@@ -19,6 +22,16 @@ def spread_orders(orders: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Data
     return orders.repartition(parts, "order_id") if parts > 1 else orders
 
 
+def comparable_rows(orders: DataFrame, columns: Iterable[str] = ORDER_COLUMNS) -> DataFrame:
+    """The order id and the given columns.  A hash stands in for the columns left
+    out, so that rows of one order that differ only there still differ."""
+    left_out = [c for c in ORDER_COLUMNS if c not in ("order_id", *columns)]
+    kept = [c for c in ORDER_COLUMNS if c not in left_out]
+    # xxhash64 skips NULLs; which fields are missing has to count too.
+    parts = [part for c in left_out for part in (F.col(c), F.col(c).isNull())]
+    return orders.select(*kept, *([F.xxhash64(*parts).alias("left_out")] if parts else []))
+
+
 def order_dedup(orders: DataFrame) -> DataFrame:
     """One row per distinct row of the order table (all 16 columns, NULLs
     equal); exact repeats collapse, rows that differ anywhere are kept."""

@@ -305,3 +305,5 @@ def test_merge_keeps_rows_that_differ(spark, monkeypatch, rows_per_task):
     parsed = spark.createDataFrame(lines, FEED_ROW_SCHEMA).withColumn("reason", F.lit(None).cast("string"))
     merged = feed_ops.upsert_feed_into_orders(spark.createDataFrame(rows, ORDER_SCHEMA), parsed)
     assert _rows(merged) == sorted([_order(1), *rows[2:5], _order(3, qty=6), _order(4, qty=7)], key=repr)
+    few = feed_ops.upsert_feed_into_orders(spark.createDataFrame(rows, ORDER_SCHEMA), parsed, ("qty", "product_price"))
+    assert _rows(few) == _rows(merged, ("qty", "product_price"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderscope.functions.predicates import ntz_literal
 from orderscope.operators import baselines, locations, payments, recommend
 from orderscope.operators.dimensions import REPAIR_ORDERS_FROM_DIMENSIONS_SQL
+from orderscope.operators.orders import comparable_rows, order_dedup
 from orderscope.plans import feed as feed_jobs
 from orderscope.plans import models as model_jobs
 from orderscope.plans import warehouse
@@ -77,6 +78,16 @@ def test_baseline_leaves_out_the_day_itself_and_what_is_older(spark):
     assert [tuple(r)[2:] for r in got.collect()] == [(2, 1, 0.5, 3, 1 / 3, 0.5 - 1 / 3)]
 
 
+def test_repeats_are_told_apart_by_columns_left_out(spark):
+    rows = [{"city": "Lyon"}, {"city": "Lyon"}, {"country": "Lyon"}, {"city": ""}, {"city": None}, {"order_id": None}, {"order_id": None}]
+    rows += [{"order_id": 2, "product_price": price} for price in (0.0, -0.0, float("nan"), float("nan"))]
+    orders = orders_of(spark, [{"order_id": 1} | row for row in rows])
+    for columns in (("qty",), ("order_id", "city"), ("product_price", "datetime")):
+        few, whole = comparable_rows(orders, columns).distinct().select(*columns), order_dedup(orders).select(*columns)
+        assert sorted(map(str, few.collect())) == sorted(map(str, whole.collect()))
+    assert comparable_rows(orders, ("qty",)).distinct().count() == 7
+
+
 TOTALS = """
 SELECT strftime(datetime, '%Y-%m') AS period, product_category, COUNT(*), SUM(qty)::BIGINT,
        COALESCE(SUM(qty * product_price) FILTER (txn_success = 'Y'), 0)
