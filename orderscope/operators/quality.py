column_quality_profile: spread only the columns whose values grow with the table

Symptom: counting the values of each column shuffled 376 MB over 0.06 GB of orders.
Evidence: 268 MB of that were whole rows dealt out by order id before anything was counted, though 11 of the 16 columns repeat so much that they collapse where they are read.
Fix: only order id, transaction id, time and the customer's id and name are spread over tasks of bounded size; the other columns are counted in the tasks that read them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 525 -> 400 s, shuffle 4.21 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.57 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2323 -> 1823 s, shuffle 28.02 -> 17.67 GB, spill 13.52 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 940 -> 336 MB; with hot keys, at 1 GB of input CPU 450 -> 495 s, shuffle 4.10 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -20,6 +20,11 @@ from orderscope.session import shared_dir
 from orderscope.schema import CORRUPTIBLE_COLUMNS, ORDER_COLUMNS, SENTINEL_COLUMNS, SENTINEL_ID
 
 
+# Columns that tell orders or customers apart: the more orders, the more values.  The other
+# columns name products, prices, places, shops and outcomes, which repeat in every part of the table.
+GROWING_COLUMNS = ("order_id", "customer_id", "customer_name", "datetime", "txn_id")
+
+
 def column_quality_profile(orders: DataFrame) -> DataFrame:
     """(column_name, rows, missing, sentinel, distinct_values), one row per
     order column.
@@ -29,10 +34,18 @@ def column_quality_profile(orders: DataFrame) -> DataFrame:
     aggregation per column counts distinct values, NULLs and sentinels.
     Text is compared exactly; the text form of numbers and timestamps is
     one-to-one, so distinct texts are distinct values.
+
+    Only the columns whose values grow with the table are spread over tasks of
+    bounded size first; the others collapse where they are read.
     """
-    as_text = spread_orders(orders).select(*[F.col(c).cast("string").alias(c) for c in ORDER_COLUMNS])
-    pairs = as_text.unpivot([], list(ORDER_COLUMNS), "column_name", "value")
-    per_value = pairs.groupBy("column_name", "value").agg(F.count("*").alias("n"))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        as_text = rows.select(*[F.col(c).cast("string").alias(c) for c in rows.columns])
+        pairs = as_text.unpivot([], rows.columns, "column_name", "value")
+        return pairs.groupBy("column_name", "value").agg(F.count("*").alias("n"))
+
+    repeating = orders.select(*[c for c in ORDER_COLUMNS if c not in GROWING_COLUMNS])
+    per_value = counted(spread_orders(orders.select(*GROWING_COLUMNS))).unionByName(counted(repeating))
     is_sentinel = F.col("column_name").isin(list(SENTINEL_COLUMNS)) & (
         F.col("value") == F.lit(str(SENTINEL_ID))
     )

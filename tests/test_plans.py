@@ -105,3 +105,12 @@ def test_hot_instant_spreads_over_sort_partitions(spark):
 def test_profile_spreads_a_table_of_one_large_file(spark, tables_dir, monkeypatch):
     monkeypatch.setattr(quality_operators, "spread_orders", lambda orders: spread_orders(orders, 100), raising=False)
     assert "REPARTITION_BY_NUM" in _plan(quality_operators.column_quality_profile(order_records(spark, tables_dir)))
+
+
+def test_profile_shuffles_no_repeating_column_row_by_row(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(quality_operators, "spread_orders", lambda orders: spread_orders(orders, 100))
+    plan = _plan(quality_operators.column_quality_profile(order_records(spark, tables_dir)))
+    # Right below the spreading is the scan of its columns.
+    scan = next(line for line in plan.partition("REPARTITION_BY_NUM")[2].splitlines() if "FileScan parquet" in line)
+    assert "customer_name" in scan and "website" not in scan
+    assert _scans(plan, "order_records") == 2
